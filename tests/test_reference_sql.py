@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundrecon.operators import quotes, reconcile
+from fundrecon.operators import performance, positions, quotes, reconcile
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -19,6 +19,26 @@ CASES = {
     "reconciliation_status": (reconcile.run_reconciliation_status, reconcile.RECONCILIATION_STATUS_SQL),
     "position_periods": (reconcile.run_position_periods, reconcile.POSITION_PERIODS_SQL),
     "fund_instruments": (reconcile.run_fund_instruments, reconcile.FUND_INSTRUMENTS_SQL),
+    "monthly_fund_pl": (performance.run_monthly_fund_pl, performance.MONTHLY_FUND_PL_SQL),
+    "cumulative_fund_pl": (performance.run_cumulative_fund_pl, performance.CUMULATIVE_FUND_PL_SQL),
+    "fund_rank_by_date": (performance.run_fund_rank_by_date, performance.FUND_RANK_BY_DATE_SQL),
+    "best_fund_monthly": (performance.run_best_fund_monthly, performance.BEST_FUND_MONTHLY_SQL),
+    "fund_win_counts": (performance.run_fund_win_counts, performance.FUND_WIN_COUNTS_SQL),
+    "best_fund_all_time": (performance.run_best_fund_all_time, performance.BEST_FUND_ALL_TIME_SQL),
+    "monthly_top_fund_view": (performance.run_monthly_top_fund_view, performance.MONTHLY_TOP_FUND_VIEW_SQL),
+    "fund_pl_change": (performance.run_fund_pl_change, performance.FUND_PL_CHANGE_SQL),
+    "dedupe_funds_report": (positions.run_dedupe_funds_report, positions.DEDUPE_FUNDS_REPORT_SQL),
+    "duplicate_position_loads": (positions.run_duplicate_position_loads, positions.DUPLICATE_POSITION_LOADS_SQL),
+    "missing_position_files": (positions.run_missing_position_files, positions.MISSING_POSITION_FILES_SQL),
+    "market_value_mismatch": (positions.run_market_value_mismatch, positions.MARKET_VALUE_MISMATCH_SQL),
+    "fund_market_value": (positions.run_fund_market_value, positions.FUND_MARKET_VALUE_SQL),
+    "asset_class_exposure": (positions.run_asset_class_exposure, positions.ASSET_CLASS_EXPOSURE_SQL),
+    "instrument_name_conflicts": (positions.run_instrument_name_conflicts, positions.INSTRUMENT_NAME_CONFLICTS_SQL),
+    "bond_symbol_isin_mismatch": (positions.run_bond_symbol_isin_mismatch, positions.BOND_SYMBOL_ISIN_MISMATCH_SQL),
+    "security_master": (positions.run_security_master, positions.SECURITY_MASTER_SQL),
+    "fund_names": (positions.run_fund_names, positions.FUND_NAMES_SQL),
+    "instrument_history": (positions.run_instrument_history, positions.INSTRUMENT_HISTORY_SQL),
+    "holding_changes": (positions.run_holding_changes, positions.HOLDING_CHANGES_SQL),
 }
 
 
