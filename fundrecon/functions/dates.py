@@ -56,6 +56,6 @@ def date_from_digit_runs(runs: Column) -> Column:
             F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string")),
             "yyyy-M-d"),
     )
-    one = F.try_to_date(runs.getItem(0), "yyyyMMdd")
+    one = F.when(F.length(runs.getItem(0)) == 8, F.try_to_date(runs.getItem(0), "yyyyMMdd"))
     return (F.when(F.size(runs) == 1, one)
             .when(F.size(runs) == 3, three))

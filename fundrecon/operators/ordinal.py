@@ -1,22 +1,40 @@
 """Global 1-based row numbers without funnelling all rows into one task.
 
 A window with no partition (``row_number().over(Window.orderBy(...))``) moves
-every row into a single task. Instead the frame is range-partitioned by the
-order (a distributed sort), each partition's size is counted, and rows are
-numbered from their partition's offset, which is Spark's ``zipWithIndex``.
-The sort's shuffle output is reused by the counting job and the numbering
-job, so both see the same partitions.
+every row into a single task. Here the frame is range-partitioned by the order
+and sorted within partitions (a distributed sort), each row takes its
+position inside its partition, and each partition is offset by the sizes of
+the partitions before it. Only one small row per partition is combined
+centrally. The sorted frame is checkpointed to the session's checkpoint
+folder so that the counts and the rows come from the same materialised
+partitions, and so that the numbering survives the loss of an executor.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from fundrecon.session import checkpoint_dir
 
-def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordinal") -> DataFrame:
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+
+
+def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordinal",
+                        partitions: int | None = None) -> DataFrame:
     """``df`` plus an int column ``name``: the row's 1-based position in ``order``."""
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.IntegerType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                    .withColumn("_mid", F.monotonically_increasing_id())
+                    .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+                    .checkpoint(eager=True))
+    sizes = sorted_parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    return (sorted_parts.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .drop("_mid", "_part", "_local", "_offset"))

@@ -3,6 +3,7 @@
 import pytest
 
 from fundrecon.operators import performance, positions, quotes, reconcile
+from fundrecon.sources import position_files
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -39,6 +40,12 @@ CASES = {
     "fund_names": (positions.run_fund_names, positions.FUND_NAMES_SQL),
     "instrument_history": (positions.run_instrument_history, positions.INSTRUMENT_HISTORY_SQL),
     "holding_changes": (positions.run_holding_changes, positions.HOLDING_CHANGES_SQL),
+    "file_fund_match": (position_files.run_file_fund_match, position_files.FILE_FUND_MATCH_SQL),
+    "file_report_date": (position_files.run_file_report_date, position_files.FILE_REPORT_DATE_SQL),
+    "parse_position_lines": (position_files.run_parse_position_lines, position_files.PARSE_POSITION_LINES_SQL),
+    "ingest_position_files": (position_files.run_ingest_position_files, position_files.INGEST_POSITION_FILES_SQL),
+    "reject_position_files": (position_files.run_reject_position_files, position_files.REJECT_POSITION_FILES_SQL),
+    "upsert_position_files": (position_files.run_upsert_position_files, position_files.UPSERT_POSITION_FILES_SQL),
 }
 
 
