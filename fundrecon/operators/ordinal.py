@@ -36,5 +36,24 @@ def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "o
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     return (sorted_parts.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-            .drop("_mid", "_part", "_local", "_offset"))
+            .select(*df.columns, (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name)))
+
+
+def with_ordinal_within(df: DataFrame, group: list[str], bucket: str, order: list[str],
+                        name: str = "ordinal") -> DataFrame:
+    """1-based position of each row within ``group``, ordered by ``bucket`` then ``order``.
+
+    Two-level numbering: rows are numbered inside each ``(group, bucket)``
+    (a window partition bounded by one bucket value) and shifted by the row
+    counts of the group's earlier buckets, which come from a small table with
+    one row per bucket. A large group is therefore spread over many tasks.
+    """
+    keys = [*group, bucket]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    running = Window.orderBy(bucket) if not group else Window.partitionBy(*group).orderBy(bucket)
+    offsets = sizes.select(*keys, (F.sum("_bucket_rows").over(running.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)) - F.col("_bucket_rows")).alias("_bucket_offset"))
+    inner = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (df.withColumn("_in_bucket", inner)
+            .join(offsets, keys, "left")
+            .select(*df.columns, (F.col("_bucket_offset") + F.col("_in_bucket")).cast("int").alias(name)))

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from fundrecon.functions.identifiers import isin_valid, sedol_valid
 from fundrecon.functions.money import exact
-from fundrecon.operators.ordinal import with_global_ordinal
+from fundrecon.operators.ordinal import with_global_ordinal, with_ordinal_within
 from fundrecon.operators.quotes import BONDS
 from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
 
@@ -143,13 +143,7 @@ def instrument_history(funds_report: DataFrame, symbol: str = "KVT") -> DataFram
     """
     rows = (funds_report.where(F.col("symbol") == symbol)
             .select("id", "fund", "financial_type", "datetime", "price", "quantity", "market_value"))
-    per_date = rows.groupBy("datetime").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_date.select(
-        "datetime", (F.sum("_n").over(Window.orderBy("datetime")) - F.col("_n")).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("datetime").orderBy("fund", "id"))
-    return (rows.withColumn("_k", within).join(offsets, "datetime")
-            .select("id", "fund", "financial_type", "datetime", "price", "quantity", "market_value",
-                    (F.col("_offset") + F.col("_k")).cast("int").alias("seq")))
+    return with_ordinal_within(rows, [], "datetime", ["fund", "id"], "seq")
 
 
 def holding_changes(funds_report: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def classify_files(lines: DataFrame, fund_list: DataFrame,
                         reason.alias("reason"))
 
 
-def parse_lines(data_lines: DataFrame) -> DataFrame:
+def parse_lines(data_lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Split data lines as CSV (double-quote quoting) into the typed position fields.
 
     Needs ``line`` and ``id_kind``; the fourth field fills ``sedol`` or
@@ -150,7 +150,7 @@ def parse_lines(data_lines: DataFrame) -> DataFrame:
         "isin": F.when(F.col("id_kind") == "ISIN", text("code")),
         **{c: text(c).try_cast("double") for c in NUMERIC_FIELDS},
     }
-    keep = [c for c in data_lines.columns if c not in ("line", "id_kind")]
+    keep = [c for c in data_lines.columns if c not in ("line", "id_kind")] + (["line"] if keep_line else [])
     return parsed.select(*keep, *[v.alias(k) for k, v in fields.items()])
 
 
@@ -166,12 +166,13 @@ def parse_position_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(data_lines_of(lines, kinds)).select("file_path", "line_no", *POSITION_FIELDS)
 
 
-def accepted_position_rows(lines: DataFrame, classified: DataFrame) -> DataFrame:
+def accepted_position_rows(lines: DataFrame, classified: DataFrame, keep_line: bool = False) -> DataFrame:
     """Rows of every loadable file: file_path, line_no, fund, fields, datetime."""
     ok = (classified.where(F.col("reason").isNull())
           .select("file_path", "fund", F.col("report_date").alias("datetime"), "id_kind"))
-    rows = parse_lines(data_lines_of(lines, ok))
-    return rows.select("file_path", "line_no", "fund", *POSITION_FIELDS, "datetime")
+    rows = parse_lines(data_lines_of(lines, ok), keep_line)
+    return rows.select("file_path", "line_no", "fund", *POSITION_FIELDS, "datetime",
+                       *(["line"] if keep_line else []))
 
 
 def ingest_position_files(lines: DataFrame, fund_list: DataFrame, funds_report: DataFrame) -> DataFrame:
@@ -193,11 +194,11 @@ def upsert_position_files(lines: DataFrame, fund_list: DataFrame, funds_report:
     the largest stored id, numbered by file path and line.
     """
     classified = classify_files(lines, fund_list, None)
-    new_rows = accepted_position_rows(lines, classified)
+    new_rows = accepted_position_rows(lines, classified, keep_line=True)
     delivered = new_rows.select("fund", "datetime").distinct()
     kept = funds_report.join(delivered, ["fund", "datetime"], "left_anti")
     start = funds_report.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = with_global_ordinal(new_rows, ["file_path", "line_no"], "_k")
+    numbered = with_global_ordinal(new_rows, ["file_path", "line_no", "line"], "_k")
     fresh = numbered.withColumn("id", (start + F.col("_k")).cast("bigint"))
     return kept.select(*FUNDS_REPORT_COLUMNS).unionByName(fresh.select(*FUNDS_REPORT_COLUMNS))
 
@@ -280,7 +281,7 @@ FILE_REPORT_DATE_SQL = f"SELECT file_path, report_date, digit_runs FROM ({FILE_C
 REJECT_POSITION_FILES_SQL = f"SELECT file_path, reason FROM ({FILE_CLASSIFICATION_SQL}) WHERE reason IS NOT NULL"
 
 _SPLIT_LINES = """
-SELECT file_path, line_no, id_kind, fund, report_date,
+SELECT file_path, line_no, line, id_kind, fund, report_date,
        list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
                       lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS v
 FROM (SELECT DISTINCT file_path, line_no, line FROM position_file_lines)
@@ -295,19 +296,19 @@ SELECT file_path, line_no::INT AS line_no, fund,
        CASE WHEN id_kind = 'ISIN' THEN nullif(v[4], '') END AS isin,
        TRY_CAST(v[5] AS DOUBLE) AS price, TRY_CAST(v[6] AS DOUBLE) AS quantity,
        TRY_CAST(v[7] AS DOUBLE) AS realised_pl, TRY_CAST(v[8] AS DOUBLE) AS market_value,
-       report_date AS datetime
+       report_date AS datetime, line
 FROM ({split})
 """
 
 PARSE_POSITION_LINES_SQL = (
-    "SELECT * EXCLUDE (fund, datetime) FROM ("
+    "SELECT * EXCLUDE (fund, datetime, line) FROM ("
     + _TYPED_FIELDS.format(split=_SPLIT_LINES.format(
         files=f"SELECT file_path, id_kind, NULL AS fund, NULL AS report_date FROM ({FILE_CLASSIFICATION_SQL}) "
               "WHERE id_kind IS NOT NULL"))
     + ")")
 
-INGEST_POSITION_FILES_SQL = _TYPED_FIELDS.format(split=_SPLIT_LINES.format(
-    files=f"SELECT file_path, id_kind, fund, report_date FROM ({FILE_CLASSIFICATION_SQL}) WHERE reason IS NULL"))
+INGEST_POSITION_FILES_SQL = "SELECT * EXCLUDE (line) FROM (" + _TYPED_FIELDS.format(split=_SPLIT_LINES.format(
+    files=f"SELECT file_path, id_kind, fund, report_date FROM ({FILE_CLASSIFICATION_SQL}) WHERE reason IS NULL")) + ")"
 
 UPSERT_POSITION_FILES_SQL = f"""
 WITH c AS (SELECT * FROM ({FILE_CLASSIFICATION_SQL})
@@ -318,7 +319,7 @@ SELECT id, fund, financial_type, symbol, security_name, sedol, isin, price, quan
        market_value, datetime
 FROM funds_report r WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.fund = r.fund AND d.datetime = r.datetime)
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM funds_report) + row_number() OVER (ORDER BY file_path, line_no),
+SELECT (SELECT coalesce(max(id), 0) FROM funds_report) + row_number() OVER (ORDER BY file_path, line_no, line),
        fund, financial_type, symbol, security_name, sedol, isin, price, quantity, realised_pl,
        market_value, datetime
 FROM n

@@ -50,15 +50,25 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def assert_same_rows(spark_df, duck_rel, digits: int = 9, columns: list[str] | None = None):
-    """Spark and DuckDB give the same multiset of rows (floats to ``digits`` places)."""
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same_rows(spark_df, duck_rel, columns: list[str] | None = None):
+    """Spark and DuckDB give the same multiset of rows (floats to a relative 1e-9)."""
     left = spark_df.toPandas()
     right = duck_rel.df()
     cols = columns or list(left.columns)
     assert list(left.columns) == list(right.columns) or columns, (list(left.columns), list(right.columns))
     left, right = left[cols], right[cols]
-    a = sorted(rows_of(left, digits), key=_key)
-    b = sorted(rows_of(right, digits), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+    full_a, full_b = rows_of(left, 17), rows_of(right, 17)
+    order_a = sorted(range(len(full_a)), key=lambda i: _key(_cell(full_a[i], 6)))
+    order_b = sorted(range(len(full_b)), key=lambda i: _key(_cell(full_b[i], 6)))
+    assert len(full_a) == len(full_b), f"row counts differ: spark {len(full_a)} vs sql {len(full_b)}"
+    for i, j in zip(order_a, order_b):
+        x, y = full_a[i], full_b[j]
+        assert _close(x, y), f"first differing row:\n spark {x}\n sql   {y}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundrecon.operators import performance, positions, quotes, reconcile
+from fundrecon.operators import dependencies, performance, positions, quotes, reconcile
 from fundrecon.sources import position_files
 from tests.compare import assert_same_rows
 
@@ -46,6 +46,13 @@ CASES = {
     "ingest_position_files": (position_files.run_ingest_position_files, position_files.INGEST_POSITION_FILES_SQL),
     "reject_position_files": (position_files.run_reject_position_files, position_files.REJECT_POSITION_FILES_SQL),
     "upsert_position_files": (position_files.run_upsert_position_files, position_files.UPSERT_POSITION_FILES_SQL),
+    "named_rules": (dependencies.run_named_rules, dependencies.NAMED_RULES_SQL),
+    "dependents_by_step": (dependencies.run_dependents_by_step, dependencies.DEPENDENTS_BY_STEP_SQL),
+    "prerequisite_ids": (dependencies.run_prerequisite_ids, dependencies.PREREQUISITE_IDS_SQL),
+    "rule_dispatch_order": (dependencies.run_rule_dispatch_order, dependencies.RULE_DISPATCH_ORDER_SQL),
+    "dedupe_step_catalog": (dependencies.run_dedupe_step_catalog, dependencies.DEDUPE_STEP_CATALOG_SQL),
+    "step_run_durations": (dependencies.run_step_run_durations, dependencies.STEP_RUN_DURATIONS_SQL),
+    "ready_steps": (dependencies.run_ready_steps, dependencies.READY_STEPS_SQL),
 }
 
 
