@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundrecon.operators import dependencies, performance, positions, quotes, reconcile
+from fundrecon.operators import breaks, dependencies, performance, positions, quotes, reconcile
 from fundrecon.sources import position_files
 from tests.compare import assert_same_rows
 
@@ -53,6 +53,10 @@ CASES = {
     "dedupe_step_catalog": (dependencies.run_dedupe_step_catalog, dependencies.DEDUPE_STEP_CATALOG_SQL),
     "step_run_durations": (dependencies.run_step_run_durations, dependencies.STEP_RUN_DURATIONS_SQL),
     "ready_steps": (dependencies.run_ready_steps, dependencies.READY_STEPS_SQL),
+    "price_break_summary": (breaks.run_price_break_summary, breaks.PRICE_BREAK_SUMMARY_SQL),
+    "largest_price_breaks": (breaks.run_largest_price_breaks, breaks.LARGEST_PRICE_BREAKS_SQL),
+    "persistent_price_breaks": (breaks.run_persistent_price_breaks, breaks.PERSISTENT_PRICE_BREAKS_SQL),
+    "price_break_outliers": (breaks.run_price_break_outliers, breaks.PRICE_BREAK_OUTLIERS_SQL),
 }
 
 
