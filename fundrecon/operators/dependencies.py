@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundrecon.operators.graph import peel, shortest_reach
+from fundrecon.operators.graph import checkpointed, peel, shortest_reach
 from fundrecon.operators.ordinal import with_ordinal_within
 from fundrecon.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def _on_cycle(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     inner = (edges.join(nodes.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_semi")
              .join(nodes, [UNIT, "node"], "left_semi"))
     acyclic = peel(nodes, inner).select(UNIT, "node")
-    rest = nodes.join(acyclic, [UNIT, "node"], "left_anti")
+    rest = checkpointed(nodes.join(acyclic, [UNIT, "node"], "left_anti"))
     rest_edges = (inner.join(rest, [UNIT, "node"], "left_semi")
                   .join(rest.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_semi"))
     reach = shortest_reach(rest_edges.select(UNIT, F.col("node").alias("src"), F.col("prereq").alias("dst")),
@@ -114,13 +114,13 @@ def invalid_dependencies(dependency_rule: DataFrame, prog_name: DataFrame) -> Da
     'unknown_prerequisite' (waits directly for a value that is no step of its
     unit), 'cycle' (reaches itself through waits) or 'blocked'.
     """
-    steps = steps_of(dependency_rule)
-    edges = waits(dependency_rule)
+    steps = checkpointed(steps_of(dependency_rule))
+    edges = checkpointed(waits(dependency_rule))
     names = prog_name.select(UNIT, F.col("step_seq_id").alias("node")).distinct()
     unnamed = steps.join(names, [UNIT, "node"], "left_anti").withColumn("reason", F.lit("unnamed"))
 
     levelled = peel(steps, edges).select(UNIT, "node")
-    stuck = steps.join(levelled, [UNIT, "node"], "left_anti")
+    stuck = checkpointed(steps.join(levelled, [UNIT, "node"], "left_anti"))
     unknown = (edges.join(steps.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_anti")
                .select(UNIT, "node").distinct())
     stuck_unknown = stuck.join(unknown, [UNIT, "node"], "left_semi")

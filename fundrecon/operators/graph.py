@@ -21,7 +21,7 @@ from fundrecon.session import checkpoint_dir
 GRAPH = "unit_nbr"
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -53,7 +53,7 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
         state = state.join(weights.select(*keys, "weight"), keys, "left")
     else:
         state = state.withColumn("weight", F.lit(0.0))
-    state = _cut(state.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0))))
+    state = checkpointed(state.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0))))
 
     def resolved(s: DataFrame) -> DataFrame:
         return s.where(F.col("_missing") == 0).select(
@@ -71,7 +71,7 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
                              [GRAPH, "prereq"])
                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("_l").alias("_ml"),
                                        F.max("_f").alias("_mf")))
-        pending = _cut(pending.join(reached, keys, "left").select(
+        pending = checkpointed(pending.join(reached, keys, "left").select(
             *keys, (F.col("_missing") - F.coalesce("_n", F.lit(0))).alias("_missing"),
             F.greatest("_best_level", F.coalesce("_ml", F.lit(0))).alias("_best_level"),
             F.greatest("_best_finish", F.coalesce("_mf", F.lit(0.0))).alias("_best_finish"),
@@ -95,7 +95,7 @@ def shortest_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     listed as its own node only when it lies on a cycle.
     """
     steps = edges.select(GRAPH, "src", "dst").distinct()
-    frontier = _cut(starts.select(GRAPH, "origin", F.col("origin").alias("node")).distinct())
+    frontier = checkpointed(starts.select(GRAPH, "origin", F.col("origin").alias("node")).distinct())
     parts: list[DataFrame] = []
     distance = 0
     while not frontier.isEmpty():
@@ -107,7 +107,7 @@ def shortest_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
             for part in parts[1:]:
                 seen = seen.unionByName(part.select(GRAPH, "origin", "node"))
             nxt = nxt.join(seen, [GRAPH, "origin", "node"], "left_anti")
-        nxt = _cut(nxt.withColumn("distance", F.lit(distance)))
+        nxt = checkpointed(nxt.withColumn("distance", F.lit(distance)))
         parts.append(nxt)
         frontier = nxt.select(GRAPH, "origin", "node")
     if not parts:
