@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundrecon.operators.graph import checkpointed, peel, shortest_reach
+from fundrecon.operators.graph import peel, shortest_reach
+from fundrecon.session import checkpointed
 from fundrecon.operators.ordinal import with_ordinal_within
 from fundrecon.sources.tables import read_table
 

@@ -16,17 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundrecon.session import checkpoint_dir
+from fundrecon.session import checkpointed
 
 GRAPH = "unit_nbr"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
          max_rounds: int | None = None) -> DataFrame:
     """Topological levels: a node whose prerequisites all resolved gets 1 + their highest level.

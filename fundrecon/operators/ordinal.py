@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundrecon.session import checkpoint_dir
+from fundrecon.session import checkpointed
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -25,13 +25,12 @@ def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "o
                         partitions: int | None = None) -> DataFrame:
     """``df`` plus an int column ``name``: the row's 1-based position in ``order``."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                     .withColumn("_mid", F.monotonically_increasing_id())
                     .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-                    .checkpoint(eager=True))
+                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    sorted_parts = checkpointed(sorted_parts)
     sizes = sorted_parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))

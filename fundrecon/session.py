@@ -66,6 +66,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of the tables the jobs write (``fundrecon.warehouse.dir``).
 
@@ -87,3 +93,26 @@ def warehouse_dir(spark: SparkSession) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under ``root``."""
     return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

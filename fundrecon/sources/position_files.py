@@ -51,37 +51,53 @@ def landed_files(lines: DataFrame) -> DataFrame:
     return lines.select("file_path").distinct().withColumn("base_name", base_name(F.col("file_path")))
 
 
-def file_fund_match(files: DataFrame, fund_list: DataFrame) -> DataFrame:
-    """Registered funds whose name occurs in each file's base name, ignoring case.
+def fund_name_hits(files: DataFrame, fund_list: DataFrame) -> DataFrame:
+    """``file_path, fund_name``: registered names occurring in each base name, ignoring case.
 
-    Returns ``file_path, fund, match_count``: the upper-cased fund when exactly
-    one name matches, else null.
+    Each base name is cut into its substrings of the lengths that fund names
+    have, and the pieces are equi-joined to the upper-cased names. The list
+    of distinct name lengths is bounded by the longest name, so it is the only
+    thing read on the driver.
     """
     funds = fund_list.select(F.col("fund_name"), F.upper("fund_name").alias("key")).where(
         F.length("key") > 0)
-    # The distinct name lengths: at most the longest name's length, so this is
-    # a small, bounded list used to cut the base names.
     lengths = sorted(r[0] for r in funds.select(F.length("key")).distinct().collect())
+    if not lengths:
+        return files.select("file_path", F.lit(None).cast("string").alias("fund_name")).limit(0)
     upper_base = F.upper(F.col("base_name"))
-    if lengths:
-        cuts = F.flatten(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(upper_base), F.lit(1))),
-            lambda i: F.transform(F.array(*[F.lit(n) for n in lengths]),
-                                  lambda n: F.substring(upper_base, i, n))))
-    else:
-        cuts = F.array().cast("array<string>")
+    cuts = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(upper_base), F.lit(1))),
+        lambda i: F.transform(F.array(*[F.lit(n) for n in lengths]),
+                              lambda n: F.substring(upper_base, i, n))))
     pieces = (files.select("file_path", F.explode(F.array_distinct(cuts)).alias("key"))
               .where(F.length("key") > 0))
-    matches = (pieces.join(funds, "key")
+    return pieces.join(funds, "key").select("file_path", "fund_name").distinct()
+
+
+def file_fund_match(files: DataFrame, fund_list: DataFrame) -> DataFrame:
+    """Registered funds whose name occurs in each file's base name, ignoring case.
+
+    Returns ``file_path, fund, match_count``: the upper-cased fund when exactly
+    one name matches, else null.
+    """
+    matches = (fund_name_hits(files, fund_list)
                .groupBy("file_path")
-               .agg(F.count_distinct("fund_name").alias("match_count"),
-                    F.min("key").alias("only_key")))
+               .agg(F.count(F.lit(1)).alias("match_count"), F.upper(F.min("fund_name")).alias("only")))
     return (files.join(matches, "file_path", "left")
               .select("file_path",
-                      F.when(F.col("match_count") == 1, F.col("only_key")).alias("fund"),
+                      F.when(F.col("match_count") == 1, F.col("only")).alias("fund"),
                       F.coalesce(F.col("match_count"), F.lit(0)).cast("int").alias("match_count")))
 
 
+def silent_funds(fund_list: DataFrame, funds_report: DataFrame, lines: DataFrame) -> DataFrame:
+    """Registered funds with no loaded positions and no landed file naming them."""
+    landed = fund_name_hits(landed_files(lines), fund_list).select("fund_name")
+    loaded = funds_report.select(F.col("fund").alias("_fund")).distinct()
+    return (fund_list.join(landed, "fund_name", "left_anti")
+            .join(loaded, F.upper(F.col("fund_name")) == F.col("_fund"), "left_anti")
+            .select("fund_name", "registered_on"))
+
+
 def file_report_date(files: DataFrame) -> DataFrame:
     """Report date from the digit runs of each base name (see ``date_from_digit_runs``)."""
     runs = digit_runs(F.col("base_name"))
@@ -215,6 +231,11 @@ def run_file_fund_match(spark: SparkSession, root: str) -> DataFrame:
     return file_fund_match(landed_files(lines), funds)
 
 
+def run_silent_funds(spark: SparkSession, root: str) -> DataFrame:
+    lines, funds, loaded = _inputs(spark, root)
+    return silent_funds(funds, loaded, lines)
+
+
 def run_file_report_date(spark: SparkSession, root: str) -> DataFrame:
     lines, _, _ = _inputs(spark, root)
     return file_report_date(landed_files(lines))
@@ -274,6 +295,13 @@ SELECT f.file_path, fm.fund, fm.match_count, dt.report_date, dt.digit_runs, hk.i
 FROM files f JOIN fm USING (file_path) JOIN dt USING (file_path) LEFT JOIN hk USING (file_path)
 """
 
+SILENT_FUNDS_SQL = """
+SELECT fund_name, registered_on FROM fund_list f
+WHERE NOT EXISTS (SELECT 1 FROM funds_report r WHERE r.fund = upper(f.fund_name))
+  AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT file_path FROM position_file_lines) l
+                  WHERE contains(upper(regexp_extract(l.file_path, '[^/]*$')), upper(f.fund_name)))
+"""
+
 FILE_FUND_MATCH_SQL = f"SELECT file_path, fund, match_count FROM ({FILE_CLASSIFICATION_SQL})"
 
 FILE_REPORT_DATE_SQL = f"SELECT file_path, report_date, digit_runs FROM ({FILE_CLASSIFICATION_SQL})"

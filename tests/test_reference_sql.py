@@ -3,7 +3,7 @@
 import pytest
 
 from fundrecon.operators import breaks, dependencies, performance, positions, quotes, reconcile
-from fundrecon.sources import position_files
+from fundrecon.sources import position_files, reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -57,6 +57,8 @@ CASES = {
     "largest_price_breaks": (breaks.run_largest_price_breaks, breaks.LARGEST_PRICE_BREAKS_SQL),
     "persistent_price_breaks": (breaks.run_persistent_price_breaks, breaks.PERSISTENT_PRICE_BREAKS_SQL),
     "price_break_outliers": (breaks.run_price_break_outliers, breaks.PRICE_BREAK_OUTLIERS_SQL),
+    "silent_funds": (position_files.run_silent_funds, position_files.SILENT_FUNDS_SQL),
+    "report_index": (reports.run_report_index, reports.REPORT_INDEX_SQL),
 }
 
 
