@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundrecon.functions.dates import format_report_date
 from fundrecon.operators.quotes import MONTH_KEYS
-from fundrecon.operators.reconcile import reconcilable_positions
+from fundrecon.operators.reconcile import PRICE_RECONCILIATION_SQL, reconcilable_positions
 from fundrecon.streaming.latest import read_latest, stream_checkpoint, write_batch
 from fundrecon.streaming.month_end import month_end_updates, quote_stream
 
@@ -66,3 +66,7 @@ def read_price_breaks(spark: SparkSession, output: str) -> DataFrame:
     same batches.
     """
     return read_latest(spark, output, BREAK_SCHEMA, MONTH_KEYS).select(*BREAK_COLUMNS)
+
+
+#: After every quote has arrived the stream holds the batch reconciliation (no run stamp).
+STREAMING_PRICE_BREAKS_SQL = f"SELECT * EXCLUDE (last_updated) FROM ({PRICE_RECONCILIATION_SQL})"

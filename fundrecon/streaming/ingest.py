@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fundrecon.session import list_dir
-from fundrecon.sources.position_files import POSITION_FIELDS, accepted_position_rows, classify_files
+from fundrecon.sources.position_files import (INGEST_POSITION_FILES_SQL, POSITION_FIELDS, accepted_position_rows,
+                                             classify_files)
 from fundrecon.sources.tables import SCHEMAS
 from fundrecon.streaming.latest import BATCH, read_latest, stream_checkpoint, write_batch
 
@@ -96,3 +97,7 @@ def read_ingested_rows(spark: SparkSession, output: str) -> DataFrame:
     rows = spark.read.schema(T.StructType(row_schema.fields + [T.StructField(BATCH, T.LongType())])) \
         .parquet(paths["rows"])
     return rows.join(accepted.select("file_path", BATCH), ["file_path", BATCH], "left_semi").select(*ROW_COLUMNS)
+
+
+#: After every line has arrived the stream holds the batch load of the landed files.
+STREAMING_POSITION_INGEST_SQL = INGEST_POSITION_FILES_SQL

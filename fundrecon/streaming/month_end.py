@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fundrecon.operators.quotes import FEEDS, MONTH_KEYS, conform_feed
+from fundrecon.operators.quotes import FEEDS, MONTH_END_PRICES_SQL, MONTH_KEYS, conform_feed
 from fundrecon.sources.tables import SCHEMAS
 from fundrecon.streaming.latest import read_latest, stream_checkpoint, write_batch
 
@@ -71,3 +71,7 @@ def start_month_end_prices(spark: SparkSession, sources: dict[str, str], output:
 def read_month_end_prices(spark: SparkSession, output: str) -> DataFrame:
     """Current month-end prices: the newest pick of every instrument and month."""
     return read_latest(spark, output, MONTH_END_SCHEMA, MONTH_KEYS)
+
+
+#: After every quote has arrived the stream holds exactly the batch month-end prices.
+STREAMING_MONTH_END_PRICES_SQL = MONTH_END_PRICES_SQL
