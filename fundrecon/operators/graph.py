@@ -37,7 +37,7 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
     previous round.
     """
     keys = [GRAPH, "node"]
-    deps = edges.select(GRAPH, "node", "prereq").distinct()
+    deps = checkpointed(edges.select(GRAPH, "node", "prereq").distinct())
     indegree = deps.groupBy(*keys).agg(F.count(F.lit(1)).alias("_missing"))
     state = (nodes.select(*keys).distinct()
              .join(indegree, keys, "left")
@@ -47,7 +47,8 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
         state = state.join(weights.select(*keys, "weight"), keys, "left")
     else:
         state = state.withColumn("weight", F.lit(0.0))
-    state = checkpointed(state.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0))))
+    state = checkpointed(state.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)))
+                         .withColumn("_pending", F.lit(True)))
 
     def resolved(s: DataFrame) -> DataFrame:
         return s.where(F.col("_missing") == 0).select(
@@ -60,16 +61,19 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
     rounds = 0
     while not frontier.isEmpty() and (max_rounds is None or rounds < max_rounds):
         rounds += 1
-        reached = (deps.join(frontier.select(GRAPH, F.col("node").alias("prereq"),
-                                             F.col("level").alias("_l"), F.col("finish").alias("_f")),
-                             [GRAPH, "prereq"])
-                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("_l").alias("_ml"),
-                                       F.max("_f").alias("_mf")))
-        pending = checkpointed(pending.join(reached, keys, "left").select(
-            *keys, (F.col("_missing") - F.coalesce("_n", F.lit(0))).alias("_missing"),
-            F.greatest("_best_level", F.coalesce("_ml", F.lit(0))).alias("_best_level"),
-            F.greatest("_best_finish", F.coalesce("_mf", F.lit(0.0))).alias("_best_finish"),
-            "weight"))
+        # Each edge leaving a newly resolved node lowers its waiting node's count by one.
+        # Stacking these decrements under the pending rows and grouping once gives the
+        # new state with a single shuffle per round.
+        reached = deps.join(frontier.select(GRAPH, F.col("node").alias("prereq"), "level", "finish"),
+                            [GRAPH, "prereq"]).select(
+            *keys, F.lit(-1).alias("_missing"), F.col("level").alias("_best_level"),
+            F.col("finish").alias("_best_finish"), F.lit(0.0).alias("weight"), F.lit(False).alias("_pending"))
+        pending = checkpointed(
+            pending.unionByName(reached).groupBy(*keys)
+            .agg(F.sum("_missing").cast("int").alias("_missing"), F.max("_best_level").alias("_best_level"),
+                 F.max("_best_finish").alias("_best_finish"), F.max("weight").alias("weight"),
+                 F.max("_pending").alias("_pending"))
+            .where(F.col("_pending")))
         frontier = resolved(pending)
         pending = pending.where(F.col("_missing") > 0)
         done.append(frontier)
@@ -88,7 +92,7 @@ def shortest_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     from an origin in one or more steps, with the fewest steps. An origin is
     listed as its own node only when it lies on a cycle.
     """
-    steps = edges.select(GRAPH, "src", "dst").distinct()
+    steps = checkpointed(edges.select(GRAPH, "src", "dst").distinct())
     frontier = checkpointed(starts.select(GRAPH, "origin", F.col("origin").alias("node")).distinct())
     parts: list[DataFrame] = []
     distance = 0
