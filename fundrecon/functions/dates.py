@@ -26,6 +26,11 @@ def format_report_date(d: Column) -> Column:
     return F.date_format(d, REPORT_DATE_FORMAT)
 
 
+def month_label(d: Column) -> Column:
+    """A date's month as ``04-2023``."""
+    return F.date_format(d, "MM-yyyy")
+
+
 def month_last_day(d: Column) -> Column:
     """Last calendar day of the month of ``d``."""
     return F.last_day(d)

@@ -146,6 +146,28 @@ def fund_pl_forecast(funds_report: DataFrame, min_points: int = 2) -> DataFrame:
         .otherwise(F.col("mean_pl")).alias("forecast_pl"))
 
 
+#: Names under which ``register_views`` publishes the fund rankings.
+VIEW_NAMES = {
+    "monthly_top_fund_view": "top_performing_funds_monthly",
+    "all_time_top_fund_view": "all_time_top_performing_fund",
+    "best_fund_monthly": "best_fund_monthly",
+    "best_fund_all_time": "best_fund_all_time",
+}
+
+
+def register_views(funds_report: DataFrame) -> dict[str, str]:
+    """Publish the rankings as temporary views (the monthly view feeding the all-time
+    view by name, as the reporting system defines them); returns view names."""
+    spark = funds_report.sparkSession
+    monthly_top_fund_view(funds_report).createOrReplaceTempView(VIEW_NAMES["monthly_top_fund_view"])
+    all_time_top_fund_view(spark.table(VIEW_NAMES["monthly_top_fund_view"])).createOrReplaceTempView(
+        VIEW_NAMES["all_time_top_fund_view"])
+    best_fund_monthly(funds_report).createOrReplaceTempView(VIEW_NAMES["best_fund_monthly"])
+    best_fund_all_time(spark.table(VIEW_NAMES["best_fund_monthly"])).createOrReplaceTempView(
+        VIEW_NAMES["best_fund_all_time"])
+    return dict(VIEW_NAMES)
+
+
 # ------------------------------------------------------------ reference SQL
 
 MONTHLY_FUND_PL_SQL = """

@@ -48,22 +48,24 @@ def position_periods(funds_report: DataFrame) -> DataFrame:
     return funds_report.withColumns({"year": F.year("datetime"), "month": F.month("datetime")})
 
 
-def reconcilable_positions(funds_report: DataFrame) -> DataFrame:
-    """Equity and bond positions keyed like month-end quotes."""
+def reconcilable_positions(funds_report: DataFrame, funds: list[str] | None = None) -> DataFrame:
+    """Equity and bond positions keyed like month-end quotes (optionally of some funds only)."""
+    if funds is not None:
+        funds_report = funds_report.where(F.col("fund").isin(*funds))
     return (funds_report.where(F.col("financial_type").isin(*RECONCILED_CLASSES))
             .select("id", "fund", F.col("financial_type").alias("security_type"), "security_name",
                     F.col("symbol").alias("instrument_id"), "price", "datetime",
                     F.year("datetime").alias("year"), F.month("datetime").alias("month")))
 
 
-def match_positions(funds_report: DataFrame, month_end: DataFrame) -> DataFrame:
+def match_positions(funds_report: DataFrame, month_end: DataFrame, funds: list[str] | None = None) -> DataFrame:
     """Positions joined to their month-end quote, with dates kept as dates.
 
     Columns: id, fund, security_type, security_name, instrument_id, price,
     datetime (position date), year, month, ref_date, ref_price, price_diff.
     """
     quotes = month_end.select(*MONTH_KEYS, "ref_date", "ref_price")
-    return (reconcilable_positions(funds_report).join(quotes, MONTH_KEYS, "inner")
+    return (reconcilable_positions(funds_report, funds).join(quotes, MONTH_KEYS, "inner")
             .withColumn("price_diff", F.col("price") - F.col("ref_price")))
 
 
@@ -76,10 +78,11 @@ def reconciliation_rows(matched: DataFrame, run_ts: datetime | None = None) -> D
         F.lit(run_ts_text(run_ts)).alias("last_updated"))
 
 
-def price_reconciliation(funds_report: DataFrame, quotes: DataFrame,
-                         run_ts: datetime | None = None) -> DataFrame:
-    """Every equity and bond position against its month-end reference price."""
-    return reconciliation_rows(match_positions(funds_report, month_end_prices(quotes)), run_ts)
+def price_reconciliation(funds_report: DataFrame, quotes: DataFrame, run_ts: datetime | None = None,
+                         funds: list[str] | None = None) -> DataFrame:
+    """Every equity and bond position (of all funds, or of ``funds``) against its
+    month-end reference price."""
+    return reconciliation_rows(match_positions(funds_report, month_end_prices(quotes), funds), run_ts)
 
 
 def quoted_instruments(quotes: DataFrame) -> DataFrame:

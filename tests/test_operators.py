@@ -203,3 +203,26 @@ def test_top_quoted_instruments(spark, tables):
         heavy = g[g["count"] > 0.01 * total]
         if len(heavy) <= 10:
             assert set(heavy["instrument_id"]) <= set(mine)
+
+
+def test_month_label(spark):
+    from fundrecon.functions.dates import month_label
+    df = spark.createDataFrame([(dt.date(2023, 4, 30),), (None,)], "d date")
+    assert [r.m for r in df.select(month_label(F.col("d")).alias("m")).collect()] == ["04-2023", None]
+
+
+def test_views_read_back(spark, tables):
+    fr = read_table(spark, tables, "funds_report")
+    names = performance.register_views(fr)
+    assert sorted(spark.table(names["best_fund_monthly"]).collect()) == sorted(
+        performance.best_fund_monthly(fr).collect())
+    assert spark.table(names["all_time_top_fund_view"]).count() <= 1
+
+
+def test_reconciliation_of_one_fund(spark, tables):
+    from fundrecon.operators.reconcile import price_reconciliation
+    fr = read_table(spark, tables, "funds_report")
+    q = quotes.read_quotes(spark, tables)
+    whole = price_reconciliation(fr, q)
+    one = price_reconciliation(fr, q, funds=["BRANNOCH"])
+    assert one.count() == whole.where("fund = 'BRANNOCH'").count() > 0
