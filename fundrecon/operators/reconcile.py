@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundrecon.functions.dates import format_report_date
-from fundrecon.operators.quotes import (BONDS, EQUITIES, MONTH_KEYS, CONFORMED_QUOTES_SQL,
-                                        MONTH_END_PRICES_SQL, month_end_prices, read_quotes)
+from fundrecon.operators.quotes import (BONDS, CONFORMED_QUOTES_SQL, EQUITIES, MONTH_END_PRICES_SQL, MONTH_KEYS,
+                                        RESTATED_MONTH_END_PRICES_SQL, month_end_prices, read_quotes)
 from fundrecon.sources.tables import read_table
 
 #: Asset classes that are reconciled; cash is never priced.
@@ -121,6 +121,23 @@ def reconciliation_status(funds_report: DataFrame, quotes: DataFrame) -> DataFra
                     .otherwise(F.lit("Incomplete")).alias("status")))
 
 
+def restated_reconciliation(funds_report: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Re-reconcile the fund-months whose month-end price changed after month close.
+
+    For every position of a restated instrument-month: the price, the
+    month-end price known at close (null if there was none) and the final
+    one, with the break against each. Only restated months are joined, so the
+    work follows the late quotes, not the whole history.
+    """
+    from fundrecon.operators.quotes import restated_month_end_prices
+    restated = restated_month_end_prices(quotes)
+    return (reconcilable_positions(funds_report).join(restated, MONTH_KEYS)
+            .select("id", "fund", "security_type", "instrument_id", "datetime", "price",
+                    "close_price", "final_price", "final_date",
+                    (F.col("price") - F.col("close_price")).alias("diff_at_close"),
+                    (F.col("price") - F.col("final_price")).alias("diff_final")))
+
+
 def fund_instruments(funds_report: DataFrame) -> DataFrame:
     """Distinct instruments per fund and class, numbered in symbol order."""
     distinct = (funds_report.where(F.col("financial_type").isin(*RECONCILED_CLASSES))
@@ -177,6 +194,16 @@ UNION ALL
 SELECT NULL, CASE WHEN bool_and(ok) THEN 'Complete' ELSE 'Incomplete' END FROM f
 """
 
+RESTATED_RECONCILIATION_SQL = f"""
+WITH r AS ({RESTATED_MONTH_END_PRICES_SQL})
+SELECT p.id, p.fund, p.financial_type AS security_type, p.symbol AS instrument_id, p.datetime, p.price,
+       r.close_price, r.final_price, r.final_date, p.price - r.close_price AS diff_at_close,
+       p.price - r.final_price AS diff_final
+FROM funds_report p JOIN r ON r.security_type = p.financial_type AND r.instrument_id = p.symbol
+ AND r.year = year(p.datetime) AND r.month = month(p.datetime)
+WHERE p.financial_type IN ('Equities', 'Government Bond')
+"""
+
 FUND_INSTRUMENTS_SQL = """
 SELECT fund, financial_type, symbol,
        row_number() OVER (PARTITION BY fund, financial_type ORDER BY symbol)::INT AS ordinal
@@ -203,5 +230,9 @@ def run_position_periods(spark: SparkSession, root: str) -> DataFrame:
     return position_periods(read_table(spark, root, "funds_report"))
 
 
+def run_restated_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return restated_reconciliation(read_table(spark, root, "funds_report"), read_quotes(spark, root))
+
+
 def run_fund_instruments(spark: SparkSession, root: str) -> DataFrame:
     return fund_instruments(read_table(spark, root, "funds_report"))

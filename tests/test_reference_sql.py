@@ -20,6 +20,7 @@ CASES = {
     "reconciliation_status": (reconcile.run_reconciliation_status, reconcile.RECONCILIATION_STATUS_SQL),
     "position_periods": (reconcile.run_position_periods, reconcile.POSITION_PERIODS_SQL),
     "fund_instruments": (reconcile.run_fund_instruments, reconcile.FUND_INSTRUMENTS_SQL),
+    "restated_reconciliation": (reconcile.run_restated_reconciliation, reconcile.RESTATED_RECONCILIATION_SQL),
     "monthly_fund_pl": (performance.run_monthly_fund_pl, performance.MONTHLY_FUND_PL_SQL),
     "cumulative_fund_pl": (performance.run_cumulative_fund_pl, performance.CUMULATIVE_FUND_PL_SQL),
     "fund_rank_by_date": (performance.run_fund_rank_by_date, performance.FUND_RANK_BY_DATE_SQL),
