@@ -114,7 +114,7 @@ def approx_break_quantiles(matched: DataFrame, quantiles=(0.5, 0.9, 0.99),
               .groupBy("security_type")
               .agg(F.percentile_approx(_abs_diff(), qs, accuracy).alias("_v")))
     return sketch.select("security_type", F.posexplode("_v").alias("_i", "value")).select(
-        "security_type", qs.getItem(F.col("_i")).alias("q"), "value")
+        "security_type", qs[F.col("_i")].alias("q"), "value")
 
 
 def break_anomaly_model(matched: DataFrame, score_from: date | None = None,

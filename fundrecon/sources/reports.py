@@ -70,17 +70,23 @@ def export_folder(root: str, run_ts: datetime | None) -> str:
     return table_path(root, f"reconciliation_{run_stamp(run_ts)}")
 
 
-def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None) -> str:
+def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None,
+                   tasks: int | None = None) -> str:
     """Write one CSV report per fund, class and instrument; returns the export folder.
 
-    A run's folder that already holds a committed export is kept as it is, so
-    rerunning the same run after a stop does not write twice.
+    Reports are spread over ``tasks`` writer tasks (default: the session's
+    shuffle partitions). The count is explicit so that adaptive execution does
+    not merge the small report partitions into a few tasks that would then
+    open every report file one after another. A run's folder that already
+    holds a committed export is kept as it is, so rerunning the same run after
+    a stop does not write twice.
     """
     spark = matched.sparkSession
     folder = export_folder(root, run_ts)
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not committed(spark, folder):
         (report_rows(matched)
-         .repartition(*REPORT_KEYS)
+         .repartition(n, *REPORT_KEYS)
          .sortWithinPartitions(*REPORT_KEYS, "row_number")
          .write.mode("append").option("header", True)
          .partitionBy(*REPORT_KEYS).csv(folder))

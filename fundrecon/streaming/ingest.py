@@ -24,11 +24,20 @@ from fundrecon.sources.position_files import (INGEST_POSITION_FILES_SQL, POSITIO
 from fundrecon.sources.tables import SCHEMAS
 from fundrecon.streaming.latest import BATCH, read_latest, stream_checkpoint, write_batch
 
+#: Staged lines are partitioned by a hash bucket of their file path, so a
+#: micro-batch re-reads only the buckets of the files it touched.
+FILE_BUCKET = "file_bucket"
+FILE_BUCKETS = 16
+
 ROW_COLUMNS = ["file_path", "line_no", "fund", *POSITION_FIELDS, "datetime"]
 VERDICT_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
                                T.StructField("reason", T.StringType())])
 
 
+def file_bucket():
+    return F.pmod(F.xxhash64("file_path"), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def _row_schema() -> T.StructType:
     base = {f.name: f for f in SCHEMAS["funds_report"].fields}
     fields = [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -46,15 +55,24 @@ def process_lines_batch(batch: DataFrame, batch_id: int, output: str, fund_list:
     """Stage one micro-batch of lines and re-evaluate the files it touched."""
     spark = batch.sparkSession
     paths = _paths(output)
-    write_batch(batch.select("file_path", "line_no", "line"), paths["lines"], batch_id)
-    staged = (spark.read.schema(SCHEMAS["position_file_lines"]).parquet(paths["lines"])
-              .select("file_path", "line_no", "line"))
-    touched = batch.select("file_path").distinct()
-    lines = staged.join(touched, "file_path", "left_semi")
-    verdicts = classify_files(lines, fund_list, funds_report)
-    write_batch(verdicts.select("file_path", "reason"), paths["verdicts"], batch_id)
-    rows = accepted_position_rows(lines, verdicts)
-    write_batch(rows.select(*ROW_COLUMNS), paths["rows"], batch_id)
+    batch = batch.select("file_path", "line_no", "line").withColumn(FILE_BUCKET, file_bucket()).persist()
+    try:
+        write_batch(batch, paths["lines"], batch_id, partition_by=[FILE_BUCKET])
+        staged_schema = T.StructType(SCHEMAS["position_file_lines"].fields
+                                     + [T.StructField(FILE_BUCKET, T.IntegerType())])
+        staged = spark.read.schema(staged_schema).parquet(paths["lines"])
+        touched = batch.select(FILE_BUCKET, "file_path").distinct()
+        # The bucket join prunes the staged partitions to the touched buckets; the
+        # file join then keeps the touched files' lines.
+        lines = (staged.join(touched.select(FILE_BUCKET).distinct(), FILE_BUCKET, "left_semi")
+                 .join(touched, [FILE_BUCKET, "file_path"], "left_semi")
+                 .select("file_path", "line_no", "line"))
+        verdicts = classify_files(lines, fund_list, funds_report)
+        write_batch(verdicts.select("file_path", "reason"), paths["verdicts"], batch_id)
+        rows = accepted_position_rows(lines, verdicts)
+        write_batch(rows.select(*ROW_COLUMNS), paths["rows"], batch_id)
+    finally:
+        batch.unpersist()
 
 
 def start_position_ingest(spark: SparkSession, lines_dir: str, fund_list: DataFrame, funds_report: DataFrame,

@@ -11,7 +11,7 @@ from fundrecon.session import checkpoint_dir, committed, list_dir, table_path
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``<root>/batch_id=<id>`` once (the id is
     kept in the folder name, which readers see as a column).
 
@@ -22,7 +22,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     target = f"{root.rstrip('/')}/{BATCH}={batch_id}"
     if committed(spark, target):
         return
-    df.drop(BATCH).write.mode("append").parquet(target)
+    writer = df.drop(BATCH).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: list[str]) -> DataFrame:
