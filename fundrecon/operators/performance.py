@@ -118,6 +118,32 @@ def fund_pl_change(funds_report: DataFrame) -> DataFrame:
             .withColumn("change", F.col("total_pl") - F.col("prev_total_pl")))
 
 
+def _dated_totals(funds_report: DataFrame) -> DataFrame:
+    """Non-null monthly totals with their month index ``t`` (year * 12 + month)."""
+    return (monthly_fund_pl(funds_report).where(F.col("total_pl_exact").isNotNull())
+            .select("fund", "datetime",
+                    F.col("total_pl_exact").cast("double").alias("y"),
+                    (F.year("datetime") * 12 + F.month("datetime") - 1).cast("double").alias("t")))
+
+
+def _trend_fit(dated: DataFrame) -> DataFrame:
+    """Least-squares trend of ``y`` over ``t`` per fund, with the mean as fallback."""
+    return dated.groupBy("fund").agg(
+        F.count(F.lit(1)).alias("history_points"),
+        F.max("datetime").alias("last_date"),
+        F.max("t").alias("last_t"),
+        F.avg("y").alias("mean_pl"),
+        F.regr_slope("y", "t").alias("slope"),
+        F.regr_intercept("y", "t").alias("intercept"))
+
+
+def _trend_at(t, min_points: int):
+    """The fitted trend evaluated at month index ``t`` (the mean for short histories)."""
+    trend = F.col("intercept") + F.col("slope") * t
+    return (F.when((F.col("history_points") >= min_points) & F.col("slope").isNotNull(), trend)
+            .otherwise(F.col("mean_pl")))
+
+
 def fund_pl_forecast(funds_report: DataFrame, min_points: int = 2) -> DataFrame:
     """Next-month equity P/L per fund from a least-squares trend over its history.
 
@@ -126,24 +152,38 @@ def fund_pl_forecast(funds_report: DataFrame, min_points: int = 2) -> DataFrame:
     fund, and evaluated at the month after the fund's last report. Funds with
     fewer than ``min_points`` dated totals get the mean as forecast.
     """
-    monthly = (monthly_fund_pl(funds_report).where(F.col("total_pl_exact").isNotNull())
-               .select("fund", "datetime",
-                       F.col("total_pl_exact").cast("double").alias("y"),
-                       (F.year("datetime") * 12 + F.month("datetime") - 1).cast("double").alias("t")))
-    fit = monthly.groupBy("fund").agg(
-        F.count(F.lit(1)).alias("history_points"),
-        F.max("datetime").alias("last_date"),
-        F.max("t").alias("last_t"),
-        F.avg("y").alias("mean_pl"),
-        F.regr_slope("y", "t").alias("slope"),
-        F.regr_intercept("y", "t").alias("intercept"))
-    trend = F.col("intercept") + F.col("slope") * (F.col("last_t") + 1)
+    fit = _trend_fit(_dated_totals(funds_report))
     return fit.select(
         "fund", "last_date",
         F.last_day(F.add_months("last_date", 1)).alias("forecast_date"),
         "history_points", "mean_pl", "slope",
-        F.when((F.col("history_points") >= min_points) & F.col("slope").isNotNull(), trend)
-        .otherwise(F.col("mean_pl")).alias("forecast_pl"))
+        _trend_at(F.col("last_t") + 1, min_points).alias("forecast_pl"))
+
+
+def fund_pl_forecast_backtest(funds_report: DataFrame, min_points: int = 2) -> DataFrame:
+    """Held-out accuracy of ``fund_pl_forecast``: each fund's latest dated total is
+    forecast from the totals before it and compared with what was reported.
+
+    One row per fund: the held-out date, the number of earlier points, the
+    trend forecast, the actual total, their error, and the same for the plain
+    mean of the earlier points as a baseline. A fund with a single dated total
+    has nothing to learn from and keeps null forecasts. The per-fund rows are
+    small (one per report date), so the split is a window over each fund's dates.
+    """
+    dated = _dated_totals(funds_report).withColumn(
+        "_holdout", F.col("datetime") == F.max("datetime").over(Window.partitionBy("fund")))
+    held = dated.where("_holdout").select("fund", F.col("datetime").alias("holdout_date"),
+                                          F.col("t").alias("holdout_t"), F.col("y").alias("actual_pl"))
+    fit = _trend_fit(dated.where(~F.col("_holdout")))
+    forecast = _trend_at(F.col("holdout_t"), min_points)
+    return (held.join(fit, "fund", "left")
+            .select("fund", "holdout_date",
+                    F.coalesce("history_points", F.lit(0)).alias("train_points"),
+                    forecast.alias("forecast_pl"), "actual_pl",
+                    (forecast - F.col("actual_pl")).alias("error"),
+                    F.abs(forecast - F.col("actual_pl")).alias("abs_error"),
+                    F.col("mean_pl").alias("baseline_pl"),
+                    F.abs(F.col("mean_pl") - F.col("actual_pl")).alias("baseline_abs_error")))
 
 
 #: Names under which ``register_views`` publishes the fund rankings.
@@ -217,6 +257,21 @@ SELECT rank, datetime, fund, round(t, 2)::DECIMAL(38,2) AS total_pl FROM (
   FROM ({_MONTHLY_EXACT})) WHERE rank = 10
 """
 
+FUND_PL_FORECAST_BACKTEST_SQL = f"""
+WITH d AS (SELECT fund, datetime, t::DOUBLE AS y, (year(datetime) * 12 + month(datetime) - 1)::DOUBLE AS x,
+                  datetime = max(datetime) OVER (PARTITION BY fund) AS holdout
+           FROM ({_MONTHLY_EXACT}) WHERE t IS NOT NULL),
+fit AS (SELECT fund, count(*) AS n, avg(y) AS mean_pl, regr_slope(y, x) AS slope, regr_intercept(y, x) AS icpt
+        FROM d WHERE NOT holdout GROUP BY fund),
+f AS (SELECT h.fund, h.datetime AS holdout_date, coalesce(fit.n, 0) AS train_points,
+             CASE WHEN fit.n >= 2 AND fit.slope IS NOT NULL THEN fit.icpt + fit.slope * h.x ELSE fit.mean_pl END AS fc,
+             h.y AS actual_pl, fit.mean_pl
+      FROM d h LEFT JOIN fit USING (fund) WHERE h.holdout)
+SELECT fund, holdout_date, train_points, fc AS forecast_pl, actual_pl, fc - actual_pl AS error,
+       abs(fc - actual_pl) AS abs_error, mean_pl AS baseline_pl, abs(mean_pl - actual_pl) AS baseline_abs_error
+FROM f
+"""
+
 FUND_PL_CHANGE_SQL = f"""
 SELECT fund, datetime, t::DOUBLE AS total_pl,
        lag(datetime) OVER w AS prev_datetime, lag(t::DOUBLE) OVER w AS prev_total_pl,
@@ -269,3 +324,7 @@ def run_fund_pl_change(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fund_pl_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fund_pl_forecast(_positions(spark, root))
+
+
+def run_fund_pl_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return fund_pl_forecast_backtest(_positions(spark, root))

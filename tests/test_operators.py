@@ -145,6 +145,40 @@ def test_fund_pl_forecast_matches_least_squares(spark, tables):
         assert got[fund].history_points == len(g)
 
 
+def test_forecast_backtest_holds_out_last_date(spark):
+    # Made-up positions: a straight-line fund, a noisy fund with a null total
+    # and a repeated date row, and a fund with a single report date.
+    rows = []
+    for i, pl in enumerate([100.0, 110.0, 120.0, 130.0]):
+        rows.append(("line", dt.date(2023, 1 + i, 28), pl))
+    for i, pl in enumerate([5.0, None, -3.0, 8.0, 1.0]):
+        rows.append(("noisy", dt.date(2023, 1 + i, 28), pl))
+    rows.append(("noisy", dt.date(2023, 1, 28), 2.0))
+    rows.append(("single", dt.date(2023, 6, 30), 42.0))
+    fr = spark.createDataFrame([(f, "Equities", d, pl) for f, d, pl in rows],
+                               "fund string, financial_type string, datetime date, realised_pl double")
+    got = {r.fund: r for r in performance.fund_pl_forecast_backtest(fr).collect()}
+    assert set(got) == {"line", "noisy", "single"}
+    # A straight line is forecast exactly from its first three months.
+    assert got["line"].holdout_date == dt.date(2023, 4, 28)
+    assert got["line"].train_points == 3
+    assert got["line"].forecast_pl == pytest.approx(130.0)
+    assert got["line"].abs_error == pytest.approx(0.0, abs=1e-9)
+    assert got["line"].baseline_abs_error == pytest.approx(20.0)
+    # Noisy fund: the null total is skipped and the repeated date summed.
+    t = np.array([0.0, 2.0, 3.0])
+    y = np.array([7.0, -3.0, 8.0])
+    slope, intercept = np.polyfit(t, y, 1)
+    want = intercept + slope * 4.0
+    assert got["noisy"].train_points == 3
+    assert got["noisy"].forecast_pl == pytest.approx(want)
+    assert got["noisy"].error == pytest.approx(want - 1.0)
+    assert got["noisy"].baseline_pl == pytest.approx(y.mean())
+    # Nothing to learn from a single date: the row stays, without forecasts.
+    assert got["single"].train_points == 0
+    assert got["single"].forecast_pl is None and got["single"].actual_pl == 42.0
+
+
 def test_anomaly_model_matches_pandas(spark, tables):
     matched = read_matched(spark, tables)
     got = breaks.break_anomaly_model(matched).toPandas()

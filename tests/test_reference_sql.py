@@ -29,6 +29,8 @@ CASES = {
     "best_fund_all_time": (performance.run_best_fund_all_time, performance.BEST_FUND_ALL_TIME_SQL),
     "monthly_top_fund_view": (performance.run_monthly_top_fund_view, performance.MONTHLY_TOP_FUND_VIEW_SQL),
     "fund_pl_change": (performance.run_fund_pl_change, performance.FUND_PL_CHANGE_SQL),
+    "fund_pl_forecast_backtest": (performance.run_fund_pl_forecast_backtest,
+                                  performance.FUND_PL_FORECAST_BACKTEST_SQL),
     "dedupe_funds_report": (positions.run_dedupe_funds_report, positions.DEDUPE_FUNDS_REPORT_SQL),
     "duplicate_position_loads": (positions.run_duplicate_position_loads, positions.DUPLICATE_POSITION_LOADS_SQL),
     "missing_position_files": (positions.run_missing_position_files, positions.MISSING_POSITION_FILES_SQL),
