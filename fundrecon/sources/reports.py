@@ -94,8 +94,16 @@ def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every exported row read back, with its report keys."""
-    return (spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(folder)
+    """Every exported row read back, with its report keys.
+
+    The report folders sit at a fixed depth (one level per report key), so
+    they are addressed with one wildcard per level: the thousands of matched
+    folders are then listed by a distributed job instead of one recursive
+    walk on the driver. ``basePath`` keeps the keys as columns.
+    """
+    leaves = "/".join("*" for _ in REPORT_KEYS)
+    return (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("basePath", folder)
+            .csv(f"{folder.rstrip('/')}/{leaves}")
             .select(*REPORT_KEYS, *EXPORT_COLUMNS))
 
 

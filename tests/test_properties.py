@@ -5,7 +5,7 @@ import csv
 import datetime as dt
 import re
 
-from hypothesis import given, settings, strategies as st
+from hypothesis import example, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from fundrecon.functions.dates import date_from_digit_runs, digit_runs
@@ -60,7 +60,7 @@ def _python_report_date(base: str):
         if len(runs) == 3:
             m, d, y = sorted(int(r) for r in runs)
             return dt.date(y, m, d)
-    except ValueError:
+    except (ValueError, OverflowError):
         return None
     return None
 
@@ -71,6 +71,7 @@ name_parts = st.lists(st.one_of(st.integers(0, 40000).map(str), st.sampled_from(
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(name_parts.map("".join), min_size=20, max_size=40))
+@example(["400004000040000_1_2", "99999999999999999999_3_4", "12_31_2023", "20230431"] * 5)
 def test_report_date_agrees_with_python(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "base_name string")
     got = [r.d for r in df.select(date_from_digit_runs(digit_runs(F.col("base_name"))).alias("d")).collect()]
