@@ -12,6 +12,7 @@ from fundrecon.functions.dates import date_from_digit_runs, digit_runs
 from fundrecon.operators import performance, quotes, reconcile
 from fundrecon.sources import position_files as pf
 from fundrecon.sources.tables import read_table
+from tests.conftest import data_dir
 from tests.test_reference_sql import CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -45,7 +46,7 @@ def test_repartitioning_changes_nothing(spark, tables):
 
 
 def test_plans_have_no_python_or_cross_products(spark):
-    folder = __import__("tests.conftest", fromlist=["data_dir"]).data_dir("sf0.001")
+    folder = data_dir("sf0.001")
     for name, (job, _) in CASES.items():
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         for node in PYTHON_NODES + CROSS_NODES:
