@@ -32,6 +32,11 @@ FILE_BUCKETS = 16
 ROW_COLUMNS = ["file_path", "line_no", "fund", *POSITION_FIELDS, "datetime"]
 VERDICT_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
                                T.StructField("reason", T.StringType())])
+#: What a batch stores per file: the verdict and what parsing the file needs.
+VERDICT_FILE_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("fund", T.StringType()),
+    T.StructField("report_date", T.DateType()), T.StructField("id_kind", T.StringType()),
+    T.StructField("reason", T.StringType())])
 
 
 def file_bucket():
@@ -56,6 +61,7 @@ def process_lines_batch(batch: DataFrame, batch_id: int, output: str, fund_list:
     spark = batch.sparkSession
     paths = _paths(output)
     batch = batch.select("file_path", "line_no", "line").withColumn(FILE_BUCKET, file_bucket()).persist()
+    lines = None
     try:
         write_batch(batch, paths["lines"], batch_id, partition_by=[FILE_BUCKET])
         staged_schema = T.StructType(SCHEMAS["position_file_lines"].fields
@@ -66,13 +72,21 @@ def process_lines_batch(batch: DataFrame, batch_id: int, output: str, fund_list:
         # file join then keeps the touched files' lines.
         lines = (staged.join(touched.select(FILE_BUCKET).distinct(), FILE_BUCKET, "left_semi")
                  .join(touched, [FILE_BUCKET, "file_path"], "left_semi")
-                 .select("file_path", "line_no", "line"))
+                 .select("file_path", "line_no", "line")).persist()
         verdicts = classify_files(lines, fund_list, funds_report)
-        write_batch(verdicts.select("file_path", "reason"), paths["verdicts"], batch_id)
-        rows = accepted_position_rows(lines, verdicts)
+        write_batch(verdicts.select("file_path", "fund", "report_date", "id_kind", "reason"),
+                    paths["verdicts"], batch_id)
+        # The committed verdicts of this batch (also those of an earlier attempt
+        # when the batch is replayed) drive the parsing: the classification and
+        # its check against every stored fund-month run once per batch.
+        committed_verdicts = spark.read.schema(VERDICT_FILE_SCHEMA).parquet(
+            f"{paths['verdicts']}/{BATCH}={batch_id}")
+        rows = accepted_position_rows(lines, committed_verdicts)
         write_batch(rows.select(*ROW_COLUMNS), paths["rows"], batch_id)
     finally:
         batch.unpersist()
+        if lines is not None:
+            lines.unpersist()
 
 
 def start_position_ingest(spark: SparkSession, lines_dir: str, fund_list: DataFrame, funds_report: DataFrame,
