@@ -53,7 +53,12 @@ def named_rules(dependency_rule: DataFrame, prog_name: DataFrame) -> DataFrame:
 
 
 def dependents_by_step(dependency_rule: DataFrame) -> DataFrame:
-    """For every prerequisite (root marker included), the rules and steps waiting on it."""
+    """For every prerequisite (root marker included), the rules and steps waiting on it.
+
+    The list is the result itself: one array per prerequisite, as long as its
+    fan-in within one unit. Its sizes come from ``prerequisite_ids`` without
+    building any array, for callers that only need the counts.
+    """
     return (distinct_rules(dependency_rule)
             .groupBy(UNIT, "step_dep_id")
             .agg(F.array_sort(F.collect_list(F.struct("rule_id", "step_seq_id"))).alias("dependents"))
