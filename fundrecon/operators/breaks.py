@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from fundrecon.operators.ordinal import with_global_ordinal
 from fundrecon.operators.quotes import month_end_prices, read_quotes
 from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, match_positions
+from fundrecon.session import checkpointed
 from fundrecon.sources.tables import read_table
 
 INSTRUMENT = ["security_type", "instrument_id"]
@@ -91,8 +92,14 @@ def exact_group_median(values: DataFrame, group: list[str], value: str, name: st
 
 def price_break_outliers(matched: DataFrame, k: float = 5.0) -> DataFrame:
     """Reconciled rows whose break is more than ``k`` median absolute deviations from
-    the instrument's median break."""
-    diffs = matched.where(F.col("price_diff").isNotNull())
+    the instrument's median break.
+
+    The reconciled breaks feed four branches (median, deviations, their median
+    and the final filter), so they are materialised once in the checkpoint
+    folder instead of re-running the reconciliation for each.
+    """
+    diffs = checkpointed(matched.where(F.col("price_diff").isNotNull())
+                         .select(*INSTRUMENT, "fund", "datetime", "price_diff"))
     med = exact_group_median(diffs, INSTRUMENT, "price_diff", "m")
     dev = diffs.join(med, INSTRUMENT).withColumn("_dev", F.abs(F.col("price_diff") - F.col("m")))
     mad = exact_group_median(dev, INSTRUMENT, "_dev", "mad")
