@@ -113,3 +113,14 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, learned from the labels outside one fold of five."""
     return quality_scores(spark.read.parquet(parquet_path(folder, "documents")), quality_labels(spark, folder))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
+    evidence, curve = fit_quality(docs, labels)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(curve.score(evidence.features(texts_of(batch["text"]))) >= threshold))
+
+    return docs.mapInArrow(apply, docs.schema)
