@@ -45,13 +45,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def running_sums(data: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """Sums over every beginning of ``data``, from which ``span_hashes`` takes the hash of any span."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(codes[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans from ``starts`` up to ``ends``; equal bytes have equal hashes."""
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+
+
 def _window_words(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     gaps = np.concatenate(([True], _IS_SPACE[data], [True]))
     edges = np.flatnonzero(gaps[1:] != gaps[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts]), starts, ends
+    return span_hashes(running_sums(data, codes), starts, ends), starts, ends
 
 
 def hash_words(text: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
