@@ -6,7 +6,8 @@ inside it whose hash is smallest. Equal windows have equal anchors at equal
 offsets, so only windows around repeated anchors have to be compared.
 
 1. Anchors are counted over the corpus; each task adds up its own first.
-   Repeated ones are marked in a bitmap of fixed size.
+   Repeated ones, and those of them that stand in different text, are marked
+   in two bitmaps of fixed size.
 2. The run of windows of each marked anchor is listed with a hash of all its
    text. A run found twice is repeated as a whole, which settles copies.
 3. Different runs around one anchor meet once each, and their windows are
@@ -63,34 +64,48 @@ def _runs(data: np.ndarray, stops: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _anchor_counts(docs: DataFrame, length: int) -> DataFrame:
+    """``anchor, n, low, high``: occurrences of every anchor, and the extremes of its runs' hashes."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch["text"])
-            found = [np.empty(0, np.uint64)]
+            found = [(np.empty(0, np.uint64),) * 2]
             for a, b in slices_of(texts):
                 stops = np.cumsum([len(t) for t in texts[a:b]])
-                found.append(_runs(np.frombuffer(b"".join(texts[a:b]), np.uint8), stops, length)[0])
-            anchors, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch([pa.array(anchors.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+                found.append(_runs(np.frombuffer(b"".join(texts[a:b]), np.uint8), stops, length)[:2])
+            anchors, runs = map(np.concatenate, zip(*found))
+            order = np.lexsort((runs.view(np.int64), anchors))
+            anchors, runs = anchors[order].view(np.int64), runs[order].view(np.int64)
+            first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1]))[:len(anchors)])
+            last = np.concatenate((first[1:], [len(anchors)]))[:len(first)] - 1
+            yield pa.record_batch([pa.array(anchors[first]), pa.array(last - first + 1), pa.array(runs[first]),
+                                   pa.array(runs[last])], ["anchor", "n", "low", "high"])
 
-    return docs.select("text").mapInArrow(apply, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(apply, "anchor long, n long, low long, high long").groupBy("anchor").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _bitmap(anchors: DataFrame) -> np.ndarray:
-    """Bits of the given anchors, gathered as 64-bit words: at most ``2 ** (BITMAP_BITS - 6)`` of them."""
-    bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
-    words = (anchors.groupBy(F.shiftright(bit, 6).cast("int").alias("place"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))"))
-                  .alias("bits")).toPandas())
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
-    bitmap[words["place"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return bitmap
+def _bitmaps(anchors: DataFrame) -> np.ndarray:
+    """Bitmaps of the repeated anchors and of those with different runs.
 
-
-def _marked_runs(docs: DataFrame, bitmap, length: int) -> DataFrame:
-    """Runs around marked anchors; a task gives the text of equal runs only once."""
+    They are gathered as 64-bit words, of which there are at most
+    ``2 ** (BITMAP_BITS - 6)``.
+    """
+    top = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))")
+    words = (anchors.where("n > 1").groupBy(F.shiftright(top, 6).cast("int").alias("place"))
+             .agg(F.bit_or(bit).alias("repeated"),
+                  F.coalesce(F.bit_or(F.when(F.col("low") != F.col("high"), bit)), F.lit(0)).alias("different"))
+             .toPandas())
+    bitmaps = np.zeros((2, 1 << (BITMAP_BITS - 6)), dtype=np.uint64)
+    for bitmap, column in zip(bitmaps, ("repeated", "different")):
+        bitmap[words["place"].to_numpy(dtype=np.int64)] = words[column].to_numpy(dtype=np.int64).view(np.uint64)
+    return bitmaps
+
+
+def _marked_runs(docs: DataFrame, bitmaps, length: int) -> DataFrame:
+    """Runs around repeated anchors, with their text where runs differ; a task gives equal text only once."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, seen = bitmap.value, set()
+        (repeated, different), seen = bitmaps.value, set()
         for batch in batches:
             texts, ids, keys = texts_of(batch["text"]), batch["doc_id"].to_pylist(), batch["text_key"].to_pylist()
             for a, b in slices_of(texts):
@@ -98,13 +113,14 @@ def _marked_runs(docs: DataFrame, bitmap, length: int) -> DataFrame:
                 stops = np.cumsum([len(t) for t in texts[a:b]])
                 anchor, run, first, size, offset = _runs(np.frombuffer(joined, np.uint8), stops, length)
                 bit = anchor >> np.uint64(64 - BITMAP_BITS)
-                kept = np.flatnonzero((marked[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)))
-                                      & np.uint64(1))
+                place, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
+                kept = np.flatnonzero((repeated[place] >> shift) & np.uint64(1))
+                differs = ((different[place] >> shift) & np.uint64(1))[kept]
                 doc = np.searchsorted(stops, first[kept], side="right")
                 start = first[kept] - np.concatenate(([0], stops))[doc]
                 spans = []
-                for r, f, n in zip(run[kept].tolist(), first[kept].tolist(), size[kept].tolist()):
-                    spans.append(None if r in seen else joined[f:f + n + length - 1])
+                for r, f, n, d in zip(run[kept].tolist(), first[kept].tolist(), size[kept].tolist(), differs.tolist()):
+                    spans.append(joined[f:f + n + length - 1] if d and r not in seen else None)
                     seen.add(r)
                 if len(seen) > 2_000_000:
                     seen.clear()
@@ -191,9 +207,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    bitmap = spark.sparkContext.broadcast(_bitmap(_anchor_counts(docs, length).where("n > 1")))
+    bitmaps = spark.sparkContext.broadcast(_bitmaps(_anchor_counts(docs, length)))
     path = f"{checkpoint_dir(spark).rstrip('/')}/runs-{uuid.uuid4().hex}"
-    _marked_runs(keyed, bitmap, length).write.parquet(path)
+    _marked_runs(keyed, bitmaps, length).write.parquet(path)
     runs = spark.read.parquet(path)
     key = ["anchor", "run"]
     # Runs found twice are repeated from their first to their last window.
