@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+from datetime import datetime
 
 from fundrecon.session import build_session
 
@@ -22,12 +23,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "ignore"])
+    parser.add_argument("--run-time", type=datetime.fromisoformat,
+                        help="run time of jobs that stamp their results (default: now)")
     args = parser.parse_args(argv)
 
     module_name, _, func_name = args.job.partition(":")
     job = getattr(importlib.import_module(module_name), func_name)
     spark = build_session(app_name=f"fundrecon:{func_name}")
-    writer = job(spark, args.tables).write.mode(args.mode)
+    options = {"run_ts": args.run_time} if args.run_time else {}
+    writer = job(spark, args.tables, **options).write.mode(args.mode)
     if args.format == "csv":
         writer.option("header", True).csv(args.out)
     else:

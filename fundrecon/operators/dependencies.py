@@ -75,7 +75,7 @@ def rule_dispatch_order(dependency_rule: DataFrame, prog_name: DataFrame) -> Dat
     """The dispatch listing: rules per unit by prerequisite, then rule number, with names."""
     rules = distinct_rules(dependency_rule).join(step_names(prog_name), [UNIT, "step_seq_id"], "left")
     numbered = with_ordinal_within(rules, [UNIT], "step_dep_id", ["rule_id", "step_seq_id"], "seq")
-    return numbered.select(*RULE_COLUMNS, "step_prog_name", "seq")
+    return numbered.select(*RULE_COLUMNS, "step_prog_name", F.col("seq").cast("int"))
 
 
 def dedupe_step_catalog(dependency_rule: DataFrame, prog_name: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def invalid_dependencies(dependency_rule: DataFrame, prog_name: DataFrame) -> Da
                .select(UNIT, "node").distinct())
     stuck_unknown = stuck.join(unknown, [UNIT, "node"], "left_semi")
     others = stuck.join(unknown, [UNIT, "node"], "left_anti")
-    cyclic = _on_cycle(others, edges)
+    # A cycle may run through a step that also waits for an unknown one.
+    cyclic = _on_cycle(stuck, edges).join(others, [UNIT, "node"], "left_semi")
     labelled = (stuck_unknown.withColumn("reason", F.lit("unknown_prerequisite"))
                 .unionByName(cyclic.withColumn("reason", F.lit("cycle")))
                 .unionByName(others.join(cyclic, [UNIT, "node"], "left_anti")

@@ -21,8 +21,7 @@ from fundrecon.session import checkpointed
 GRAPH = "unit_nbr"
 
 
-def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
-         max_rounds: int | None = None) -> DataFrame:
+def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Topological levels: a node whose prerequisites all resolved gets 1 + their highest level.
 
     ``nodes``: ``unit_nbr, node``. ``edges``: ``unit_nbr, node, prereq``
@@ -58,9 +57,7 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None,
     frontier = resolved(state)
     pending = state.where(F.col("_missing") > 0)
     done = [frontier]
-    rounds = 0
-    while not frontier.isEmpty() and (max_rounds is None or rounds < max_rounds):
-        rounds += 1
+    while not frontier.isEmpty():
         # Each edge leaving a newly resolved node lowers its waiting node's count by one.
         # Stacking these decrements under the pending rows and grouping once gives the
         # new state with a single shuffle per round.

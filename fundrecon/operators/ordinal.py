@@ -23,7 +23,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the l
 
 def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordinal",
                         partitions: int | None = None) -> DataFrame:
-    """``df`` plus an int column ``name``: the row's 1-based position in ``order``."""
+    """``df`` plus a bigint column ``name``: the row's 1-based position in ``order``."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -35,7 +35,7 @@ def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "o
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     return (sorted_parts.join(F.broadcast(offsets), "_part")
-            .select(*df.columns, (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name)))
+            .select(*df.columns, (F.col("_offset") + F.col("_local") + 1).alias(name)))
 
 
 def with_ordinal_within(df: DataFrame, group: list[str], bucket: str, order: list[str],
@@ -55,4 +55,4 @@ def with_ordinal_within(df: DataFrame, group: list[str], bucket: str, order: lis
     inner = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (df.withColumn("_in_bucket", inner)
             .join(offsets, keys, "left")
-            .select(*df.columns, (F.col("_bucket_offset") + F.col("_in_bucket")).cast("int").alias(name)))
+            .select(*df.columns, (F.col("_bucket_offset") + F.col("_in_bucket")).alias(name)))

@@ -24,8 +24,9 @@ CONTENT_COLUMNS = [c for c in FUNDS_REPORT_COLUMNS if c != "id"]
 
 def dedupe_funds_report(funds_report: DataFrame) -> DataFrame:
     """One row per set of rows equal in every column but ``id``: the smallest id."""
-    return (funds_report.groupBy(*CONTENT_COLUMNS).agg(F.min("id").alias("id"))
-            .select(*FUNDS_REPORT_COLUMNS))
+    # Grouping reads -0.0 as 0.0, so the kept row's own values are carried along.
+    kept = F.min_by(F.struct(*FUNDS_REPORT_COLUMNS), "id").alias("kept")
+    return funds_report.groupBy(*CONTENT_COLUMNS).agg(kept).select("kept.*")
 
 
 def duplicate_position_loads(funds_report: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def fund_names(funds_report: DataFrame) -> DataFrame:
     """Distinct funds in name order, with their first and last report dates."""
     funds = funds_report.groupBy("fund").agg(F.min("datetime").alias("first_date"),
                                             F.max("datetime").alias("last_date"))
-    return with_global_ordinal(funds, ["fund"]).select("fund", "ordinal", "first_date", "last_date")
+    return with_global_ordinal(funds, ["fund"]).select(
+        "fund", F.col("ordinal").cast("int"), "first_date", "last_date")
 
 
 def instrument_history(funds_report: DataFrame, symbol: str = "KVT") -> DataFrame:
@@ -143,7 +145,7 @@ def instrument_history(funds_report: DataFrame, symbol: str = "KVT") -> DataFram
     """
     rows = (funds_report.where(F.col("symbol") == symbol)
             .select("id", "fund", "financial_type", "datetime", "price", "quantity", "market_value"))
-    return with_ordinal_within(rows, [], "datetime", ["fund", "id"], "seq")
+    return with_ordinal_within(rows, [], "datetime", ["fund", "id"], "seq").withColumn("seq", F.col("seq").cast("int"))
 
 
 def holding_changes(funds_report: DataFrame) -> DataFrame:

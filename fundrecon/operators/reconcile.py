@@ -11,7 +11,7 @@ skew-join rule because the month-end side is unique per key.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +25,21 @@ from fundrecon.sources.tables import read_table
 #: Asset classes that are reconciled; cash is never priced.
 RECONCILED_CLASSES = (EQUITIES, BONDS)
 
-#: Run time stamped on rows when the caller gives none, so that a rerun of the
-#: same job reproduces the same rows.
-DEFAULT_RUN_TS = datetime(2024, 1, 31, 18, 0, 0)
+#: The run time for which the reference SQL states the results.
+SQL_RUN_TIME = datetime(2024, 1, 31, 18, 0, 0)
 
 RECONCILIATION_COLUMNS = ["fund", "security_type", "security_name", "instrument_id", "ref_price",
                           "ref_datetime", "price", "datetime", "price_diff", "last_updated"]
 
 
 def run_ts_text(run_ts: datetime | None) -> str:
-    """The run time as stored in ``last_updated``."""
-    return (run_ts or DEFAULT_RUN_TS).strftime("%Y-%m-%d %H:%M:%S")
+    """The run time (default: now, in UTC) as stored in ``last_updated``."""
+    return (run_ts or datetime.now(timezone.utc)).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def run_stamp(run_ts: datetime | None) -> str:
-    """The run time as used in folder names and report labels."""
-    return (run_ts or DEFAULT_RUN_TS).strftime("%Y_%m_%d_%H%M%S")
+    """The run time (default: now, in UTC) as used in folder names and report labels."""
+    return (run_ts or datetime.now(timezone.utc)).strftime("%Y_%m_%d_%H%M%S")
 
 
 def position_periods(funds_report: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ PRICE_RECONCILIATION_SQL = f"""
 SELECT fund, security_type, security_name, instrument_id, ref_price,
        strftime(ref_date, '%Y-%b-%d') AS ref_datetime, price,
        strftime(datetime, '%Y-%b-%d') AS datetime, price_diff,
-       '{run_ts_text(None)}' AS last_updated
+       '{run_ts_text(SQL_RUN_TIME)}' AS last_updated
 FROM ({MATCHED_POSITIONS_SQL})
 """
 
@@ -214,8 +213,8 @@ FROM (SELECT DISTINCT fund, financial_type, symbol FROM funds_report
 
 # ---------------------------------------------------------------- table jobs
 
-def run_price_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return price_reconciliation(read_table(spark, root, "funds_report"), read_quotes(spark, root))
+def run_price_reconciliation(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    return price_reconciliation(read_table(spark, root, "funds_report"), read_quotes(spark, root), run_ts)
 
 
 def run_unmatched_positions(spark: SparkSession, root: str) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from fundrecon.operators.dependencies import dedupe_step_catalog
 from fundrecon.operators.ordinal import with_global_ordinal
 from fundrecon.session import checkpointed, list_dir, table_path, warehouse_dir
-from fundrecon.sources.position_files import accepted_position_rows, classify_files
+from fundrecon.sources.position_files import accepted_position_rows, classify_files, upsert_position_files
 from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
 from fundrecon.sources.warehouse import (append_rows, create_tables, read_warehouse_table,
-                                         write_new_version)
+                                         stored_positions, write_new_version)
 
 SUMMARY_SCHEMA = "step string, target string, rows bigint"
 LOG_SCHEMA = "file_path string, fund string, report_date date, reason string"
@@ -40,12 +40,12 @@ def load_step_catalogue(prog_name: DataFrame, dependency_rule: DataFrame, wareho
     scheduler tables are free of repeated seeding.
     """
     catalogue = dedupe_step_catalog(dependency_rule, prog_name)
-    rules = catalogue.select(F.lit(None).cast("bigint").alias("id"), "unit_nbr", "rule_id", "step_seq_id",
-                             "step_dep_id")
+    rules = with_global_ordinal(catalogue.select("unit_nbr", "rule_id", "step_seq_id", "step_dep_id"),
+                                ["unit_nbr", "rule_id", "step_seq_id", "step_dep_id"], "id")
     path = write_new_version(rules, warehouse, "dependency_rule")
     names = (catalogue.where(F.col("step_prog_name").isNotNull())
-             .select(F.lit(None).cast("bigint").alias("id"), "unit_nbr", "step_seq_id", "step_prog_name")
-             .distinct())
+             .select("unit_nbr", "step_seq_id", "step_prog_name").distinct())
+    names = with_global_ordinal(names, ["unit_nbr", "step_seq_id", "step_prog_name"], "id")
     write_new_version(names, warehouse, "prog_name")
     return dependency_rule.sparkSession.read.parquet(path).count()
 
@@ -53,24 +53,36 @@ def load_step_catalogue(prog_name: DataFrame, dependency_rule: DataFrame, wareho
 def ingest_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str) -> tuple[int, int]:
     """Append every new acceptable file to ``funds_report`` and quarantine the rest.
 
-    Returns (rows appended, files quarantined).
+    Files are noted before their rows are appended. If a load stops in between,
+    the next one first takes back what was written of those fund-months.
+    Quarantined files are judged again by every load, since their fund may
+    have been registered meanwhile. Returns (rows appended, files newly
+    quarantined).
     """
     spark = lines.sparkSession
-    seen = _log(spark, warehouse, "load_log").select("file_path").unionByName(
-        _log(spark, warehouse, "quarantine").select("file_path"))
-    new_lines = lines.join(seen, "file_path", "left_anti")
+    done = _log(spark, warehouse, "load_log").select("file_path")
+    new_lines = lines.join(done, "file_path", "left_anti")
     stored = read_warehouse_table(spark, warehouse, "funds_report")
+    unfinished = checkpointed(_log(spark, warehouse, "load_started").join(done, "file_path", "left_anti")
+                              .select("fund", F.col("report_date").alias("datetime")).distinct())
+    if not unfinished.isEmpty():
+        write_new_version(stored.join(unfinished, ["fund", "datetime"], "left_anti"), warehouse, "funds_report")
+        stored = read_warehouse_table(spark, warehouse, "funds_report")
     verdicts = checkpointed(classify_files(new_lines, fund_list, stored))
     rows = accepted_position_rows(new_lines, verdicts)
     start = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = with_global_ordinal(rows, ["file_path", "line_no", "symbol", "security_name"], "_k")
     fresh = numbered.withColumn("id", (start + F.col("_k")).cast("bigint")).select(*FUNDS_REPORT_COLUMNS)
     appended = fresh.count()
-    append_rows(fresh, warehouse, "funds_report")
     accepted = verdicts.where(F.col("reason").isNull()).select(
         "file_path", "fund", "report_date", F.lit(None).cast("string").alias("reason"))
+    accepted.write.mode("append").parquet(table_path(warehouse, "load_started"))
+    append_rows(fresh, warehouse, "funds_report")
     accepted.write.mode("append").parquet(table_path(warehouse, "load_log"))
-    rejected = verdicts.where(F.col("reason").isNotNull()).select("file_path", "fund", "report_date", "reason")
+    rejected = checkpointed(verdicts.where(F.col("reason").isNotNull())
+                            .select("file_path", "fund", "report_date", "reason")
+                            .join(_log(spark, warehouse, "quarantine"), ["file_path", "reason"], "left_anti")
+                            .select("file_path", "fund", "report_date", "reason"))
     quarantined = rejected.count()
     rejected.write.mode("append").parquet(table_path(warehouse, "quarantine"))
     return appended, quarantined
@@ -100,3 +112,17 @@ def run_warehouse_load_run(spark: SparkSession, root: str, warehouse: str | None
         spark, read_table(spark, root, "position_file_lines"), read_table(spark, root, "fund_list"),
         read_table(spark, root, "prog_name"), read_table(spark, root, "dependency_rule"),
         warehouse or warehouse_dir(spark), existing_positions=read_table(spark, root, "funds_report"))
+
+
+def run_upsert_landed_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the stored fund-months that landed files deliver, and quarantine the rejected files.
+
+    The result is a new version of the table, which readers see as a whole.
+    """
+    store, stored = stored_positions(spark, root, warehouse)
+    lines, funds = read_table(spark, root, "position_file_lines"), read_table(spark, root, "fund_list")
+    (classify_files(lines, funds, None).where(F.col("reason").isNotNull())
+     .select("file_path", "fund", "report_date", "reason")
+     .write.mode("append").parquet(table_path(store, "quarantine")))
+    write_new_version(upsert_position_files(lines, funds, stored), store, "funds_report")
+    return read_warehouse_table(spark, store, "funds_report")

@@ -9,7 +9,7 @@ what it wrote.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +19,25 @@ from fundrecon.operators.performance import (all_time_top_fund_view, best_fund_a
 from fundrecon.operators.quotes import month_end_prices, read_quotes
 from fundrecon.operators.reconcile import (match_positions, reconciliation_rows, reconciliation_status,
                                            run_stamp)
-from fundrecon.session import checkpointed, committed, table_path, warehouse_dir
+from fundrecon.session import checkpointed, table_path, warehouse_dir
 from fundrecon.sources.reports import export_reports
 from fundrecon.sources.tables import read_table
-from fundrecon.sources.warehouse import append_price_difference
+from fundrecon.sources.warehouse import append_price_difference, next_version
 
 SUMMARY_SCHEMA = "step string, target string, rows bigint"
 
 
-def _write_once(df: DataFrame, path: str) -> str:
-    """Write a run output unless this run already committed it."""
-    if not committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
-    return path
+def _write_output(df: DataFrame, path: str) -> str:
+    """Write a run output as the next version below ``path``."""
+    target = next_version(df.sparkSession, path)
+    df.write.parquet(target)
+    return target
 
 
 def fund_report_run(spark: SparkSession, funds_report: DataFrame, quotes: DataFrame, warehouse: str,
                     run_ts: datetime | None = None, write_history: bool = False) -> DataFrame:
     """Run the whole report for one run time; returns ``step, target, rows`` per output."""
+    run_ts = run_ts or datetime.now(timezone.utc)
     stamp = run_stamp(run_ts)
     run_root = table_path(warehouse, f"runs/{stamp}")
     matched = checkpointed(match_positions(funds_report, month_end_prices(quotes)))
@@ -45,7 +46,7 @@ def fund_report_run(spark: SparkSession, funds_report: DataFrame, quotes: DataFr
     folder = export_reports(matched, table_path(warehouse, "reports"), run_ts)
     summary.append(("reports", folder, matched.count()))
 
-    status_path = _write_once(reconciliation_status(funds_report, quotes), f"{run_root}/status")
+    status_path = _write_output(reconciliation_status(funds_report, quotes), f"{run_root}/status")
     status = spark.read.parquet(status_path)
     overall = status.where(F.col("fund").isNull()).select("status").first()
     summary.append(("status", overall.status if overall else "Complete",
@@ -57,10 +58,10 @@ def fund_report_run(spark: SparkSession, funds_report: DataFrame, quotes: DataFr
     else:
         summary.append(("price_difference", "disabled", 0))
 
-    monthly = _write_once(monthly_top_fund_view(funds_report), f"{run_root}/monthly_top_fund_view")
-    all_time = _write_once(all_time_top_fund_view(spark.read.parquet(monthly)), f"{run_root}/all_time_top_fund_view")
-    best = _write_once(best_fund_monthly(funds_report), f"{run_root}/best_fund_monthly")
-    best_all = _write_once(best_fund_all_time(spark.read.parquet(best)), f"{run_root}/best_fund_all_time")
+    monthly = _write_output(monthly_top_fund_view(funds_report), f"{run_root}/monthly_top_fund_view")
+    all_time = _write_output(all_time_top_fund_view(spark.read.parquet(monthly)), f"{run_root}/all_time_top_fund_view")
+    best = _write_output(best_fund_monthly(funds_report), f"{run_root}/best_fund_monthly")
+    best_all = _write_output(best_fund_all_time(spark.read.parquet(best)), f"{run_root}/best_fund_all_time")
     for name, path in (("monthly_top_fund_view", monthly), ("all_time_top_fund_view", all_time),
                        ("best_fund_monthly", best), ("best_fund_all_time", best_all)):
         summary.append((name, path, spark.read.parquet(path).count()))

@@ -211,7 +211,9 @@ def upsert_position_files(lines: DataFrame, fund_list: DataFrame, funds_report:
     """
     classified = classify_files(lines, fund_list, None)
     new_rows = accepted_position_rows(lines, classified, keep_line=True)
-    delivered = new_rows.select("fund", "datetime").distinct()
+    # An accepted file without data lines replaces its fund-month as well.
+    delivered = (classified.where(F.col("reason").isNull())
+                 .select("fund", F.col("report_date").alias("datetime")).distinct())
     kept = funds_report.join(delivered, ["fund", "datetime"], "left_anti")
     start = funds_report.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = with_global_ordinal(new_rows, ["file_path", "line_no", "line"], "_k")

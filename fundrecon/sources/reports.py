@@ -21,8 +21,9 @@ from pyspark.sql.window import Window
 from fundrecon.functions.dates import format_report_date
 from fundrecon.operators.breaks import read_matched
 from fundrecon.operators.quotes import EQUITIES
-from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, run_stamp
-from fundrecon.session import committed, table_path, warehouse_dir
+from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, SQL_RUN_TIME, run_stamp
+from fundrecon.session import table_path, warehouse_dir
+from fundrecon.sources.warehouse import next_version
 
 REPORT_KEYS = ["fund", "report_class", "instrument_id"]
 EXPORT_COLUMNS = ["row_number", "ref_price", "ref_datetime", "price", "datetime", "price_diff"]
@@ -55,11 +56,14 @@ def report_index(matched: DataFrame, run_ts: datetime | None = None) -> DataFram
     return per_report.select(*REPORT_KEYS, "security_name", label.alias("label"), title.alias("title"), "rows")
 
 
-def report_rows(matched: DataFrame) -> DataFrame:
-    """Reconciliation rows with their report keys and 1-based position in date order."""
+def report_rows(matched: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Reconciliation rows with their report keys and 1-based position in date order, dealt to ``tasks`` by report."""
     w = Window.partitionBy(*REPORT_KEYS).orderBy("datetime")
-    return (matched.withColumn("report_class", report_class(F.col("security_type")))
-            .withColumn("row_number", F.row_number().over(w))
+    keyed = matched.withColumn("report_class", report_class(F.col("security_type")))
+    if tasks:
+        # The window reuses this partitioning, and its explicit count keeps adaptive execution from merging it.
+        keyed = keyed.repartition(tasks, *REPORT_KEYS)
+    return (keyed.withColumn("row_number", F.row_number().over(w))
             .select(*REPORT_KEYS, "row_number", "ref_price",
                     format_report_date(F.col("ref_date")).alias("ref_datetime"), "price",
                     format_report_date(F.col("datetime")).alias("datetime"), "price_diff"))
@@ -75,21 +79,15 @@ def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None
     """Write one CSV report per fund, class and instrument; returns the export folder.
 
     Reports are spread over ``tasks`` writer tasks (default: the session's
-    shuffle partitions). The count is explicit so that adaptive execution does
-    not merge the small report partitions into a few tasks that would then
-    open every report file one after another. A run's folder that already
-    holds a committed export is kept as it is, so rerunning the same run after
-    a stop does not write twice.
+    shuffle partitions). Every export is a new version below the run's folder,
+    and readers take the newest one that was completed: a rerun exports the
+    present data, and what a stopped attempt left is never read.
     """
     spark = matched.sparkSession
-    folder = export_folder(root, run_ts)
+    folder = next_version(spark, export_folder(root, run_ts))
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if not committed(spark, folder):
-        (report_rows(matched)
-         .repartition(n, *REPORT_KEYS)
-         .sortWithinPartitions(*REPORT_KEYS, "row_number")
-         .write.mode("append").option("header", True)
-         .partitionBy(*REPORT_KEYS).csv(folder))
+    (report_rows(matched, n).sortWithinPartitions(*REPORT_KEYS, "row_number")
+     .write.option("header", True).partitionBy(*REPORT_KEYS).csv(folder))
     return folder
 
 
@@ -118,7 +116,7 @@ r AS (SELECT fund, report_class, instrument_id,
       FROM m GROUP BY ALL)
 SELECT fund, report_class, instrument_id, security_name,
        CASE WHEN report_class = 'Equities' THEN '[Equity]' ELSE '[Bond]' END || fund || '_' || instrument_id
-         || '_' || '{run_stamp(None)}' AS label,
+         || '_' || '{run_stamp(SQL_RUN_TIME)}' AS label,
        'Name: ' || security_name || CASE WHEN report_class = 'Equities' THEN ' (Equity)' ELSE ' (Govt. Bond)' END
          AS title,
        rows
@@ -131,8 +129,8 @@ REPORT_INDEX_SQL = _REPORT_INDEX_TEMPLATE.replace("{matched}", MATCHED_POSITIONS
 
 # ---------------------------------------------------------------- table jobs
 
-def run_report_index(spark: SparkSession, root: str) -> DataFrame:
-    return report_index(read_matched(spark, root))
+def run_report_index(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    return report_index(read_matched(spark, root), run_ts)
 
 
 def run_report_export(spark: SparkSession, root: str, out_root: str | None = None,

@@ -5,15 +5,16 @@ conditional updates and deletes, configured SQL sources and the
 Tables are Parquet folders under a warehouse root. Parquet has no in-place
 ``UPDATE``/``DELETE``, so a change is written as a new version of the table
 (``<table>/version=<n>``) and readers take the newest committed version; the
-version being read is never overwritten. Appends are made idempotent by a
-key that identifies the batch (a run time, a fund-month), checked before
-writing.
+version being read is never overwritten. The ``price_difference`` history keeps
+versions for each run time in the same way, so repeating a run replaces its
+rows and what a stopped attempt left is never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,10 @@ VERSION_PREFIX = "version="
 
 # ------------------------------------------------------------ table files
 
-#: Partition columns of the warehouse tables that are partitioned: positions by
-#: report date, the reconciliation history by run.
-PARTITIONING = {"funds_report": ["datetime"], "price_difference": ["last_updated"]}
+#: Partition columns of the warehouse tables that are partitioned.
+PARTITIONING = {"funds_report": ["datetime"]}
+#: The table that is kept by run.
+HISTORY = "price_difference"
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -44,6 +46,12 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     return done[-1] if done else None
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """Path of a version above all that were started under ``path``."""
+    taken = _versions(spark, path)
+    return f"{path}/{VERSION_PREFIX}{(taken[-1] if taken else 0) + 1}"
+
+
 def _write(df: DataFrame, name: str, path: str, mode: str) -> None:
     writer = df.write.mode(mode)
     if name in PARTITIONING:
@@ -77,7 +85,12 @@ def current_path(spark: SparkSession, warehouse: str, name: str) -> str:
 
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The newest version of a warehouse table."""
+    """The newest version of a warehouse table; of the history, that of every run."""
+    if name == HISTORY:
+        root = table_path(warehouse, f"{name}/runs")
+        newest = [(f"{root}/{run}", latest_version(spark, f"{root}/{run}")) for run in list_dir(spark, root)]
+        paths = [f"{path}/{VERSION_PREFIX}{n}" for path, n in newest if n is not None]
+        return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(current_path(spark, warehouse, name))
 
 
@@ -96,8 +109,7 @@ def write_new_version(df: DataFrame, warehouse: str, name: str) -> str:
     """
     spark = df.sparkSession
     path = table_path(warehouse, name)
-    taken = _versions(spark, path)
-    target = f"{path}/{VERSION_PREFIX}{(taken[-1] if taken else 0) + 1}"
+    target = next_version(spark, path)
     _write(conform(df, name), name, target, "errorifexists")
     return target
 
@@ -146,35 +158,36 @@ def delete_rows(df: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
     return df.where(~all_hold(conditions))
 
 
-def append_once(df: DataFrame, warehouse: str, name: str, batch_column: str, batch_value: str) -> bool:
-    """Append ``df`` to table ``name`` unless rows of this batch are already there.
+def insert_records(records: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Append caller-supplied records to table ``name``, conformed to its schema; returns them as stored.
 
-    ``batch_column = batch_value`` identifies the batch; a rerun after a stop
-    finds it and appends nothing. Returns whether rows were appended.
+    In tables with an ``id`` the records get new ones above the table's own
+    largest, in the order of their other columns.
     """
-    spark = df.sparkSession
-    present = (read_warehouse_table(spark, warehouse, name)
-               .where(F.col(batch_column) == batch_value).limit(1).count())
-    if present:
-        return False
-    append_rows(df, warehouse, name)
-    return True
+    from fundrecon.operators.ordinal import with_global_ordinal
+    rows = conform(records, name)
+    if "id" in rows.columns:
+        largest = read_warehouse_table(records.sparkSession, warehouse, name).agg(F.max("id")).first()[0] or 0
+        numbered = with_global_ordinal(rows.drop("id"), [c for c in rows.columns if c != "id"], "_k")
+        rows = conform(numbered.withColumn("id", F.col("_k") + largest).drop("_k"), name)
+    rows = checkpointed(rows)
+    append_rows(rows, warehouse, name)
+    return rows
 
 
 # ------------------------------------------------------------ price_difference history
 
-def append_price_difference(rows: DataFrame, warehouse: str, run_ts: datetime | None = None) -> DataFrame:
-    """Append one run's reconciliation rows to ``price_difference``; returns them read back.
+def append_price_difference(rows: DataFrame, warehouse: str, run_ts: datetime) -> DataFrame:
+    """Add one run's reconciliation rows to ``price_difference``; returns them read back.
 
-    The table is partitioned by ``last_updated`` (one folder per run), so a
-    run's rows are found, and a repeated run detected, without scanning the
-    history.
+    Each call writes the run anew as its next version. Readers take the newest
+    complete one, so a repeated run neither doubles rows nor returns old ones.
     """
-    from fundrecon.operators.reconcile import run_ts_text
+    from fundrecon.operators.reconcile import run_stamp
     spark = rows.sparkSession
-    stamp = run_ts_text(run_ts)
-    append_once(rows, warehouse, "price_difference", "last_updated", stamp)
-    return read_warehouse_table(spark, warehouse, "price_difference").where(F.col("last_updated") == stamp)
+    path = next_version(spark, table_path(warehouse, f"{HISTORY}/runs/{run_stamp(run_ts)}"))
+    conform(rows, HISTORY).write.parquet(path)
+    return spark.read.schema(SCHEMAS[HISTORY]).parquet(path)
 
 
 # ------------------------------------------------------------ configured sources
@@ -229,20 +242,30 @@ def _read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["funds_report"]).parquet(path).select(*FUNDS_REPORT_COLUMNS)
 
 
+def stored_positions(spark: SparkSession, root: str, warehouse: str | None) -> tuple[str, DataFrame]:
+    """The warehouse to change and its positions.
+
+    Without a ``warehouse`` a new one is made. One that has no positions yet
+    adopts those under ``root`` as its first version.
+    """
+    from fundrecon.session import warehouse_dir
+    store = warehouse or table_path(warehouse_dir(spark), f"stores/{uuid.uuid4().hex}")
+    if latest_version(spark, table_path(store, "funds_report")) is None:
+        write_new_version(read_table(spark, root, "funds_report"), store, "funds_report")
+    return store, read_warehouse_table(spark, store, "funds_report")
+
+
 def run_update_positions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Correct stored positions and write the result as a new table version."""
-    from fundrecon.session import warehouse_dir
-    wh = warehouse or warehouse_dir(spark)
-    changed = update_rows(read_table(spark, root, "funds_report"), CORRECTION_CONDITIONS, CORRECTION_ASSIGNMENTS)
-    return _read_back(spark, write_new_version(changed, wh, "funds_report"))
+    store, stored = stored_positions(spark, root, warehouse)
+    changed = update_rows(stored, CORRECTION_CONDITIONS, CORRECTION_ASSIGNMENTS)
+    return _read_back(spark, write_new_version(changed, store, "funds_report"))
 
 
 def run_delete_fund_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Remove a fund-month from the stored positions as a new table version."""
-    from fundrecon.session import warehouse_dir
-    wh = warehouse or warehouse_dir(spark)
-    kept = delete_rows(read_table(spark, root, "funds_report"), RELOAD_CONDITIONS)
-    return _read_back(spark, write_new_version(kept, wh, "funds_report"))
+    store, stored = stored_positions(spark, root, warehouse)
+    return _read_back(spark, write_new_version(delete_rows(stored, RELOAD_CONDITIONS), store, "funds_report"))
 
 
 def run_read_configured_query(spark: SparkSession, root: str) -> DataFrame:
@@ -256,34 +279,22 @@ def run_append_price_difference(spark: SparkSession, root: str, warehouse: str |
     from fundrecon.operators.quotes import read_quotes
     from fundrecon.operators.reconcile import price_reconciliation
     from fundrecon.session import warehouse_dir
-    wh = warehouse or warehouse_dir(spark)
+    run_ts = run_ts or datetime.now(timezone.utc)
     rows = price_reconciliation(read_table(spark, root, "funds_report"), read_quotes(spark, root), run_ts)
-    return append_price_difference(rows, wh, run_ts)
+    return append_price_difference(rows, warehouse or warehouse_dir(spark), run_ts)
 
 
 def run_insert_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Insert the typed rows of newly landed position files into the warehouse's
-    ``funds_report``, conformed to its schema with new ids; returns the inserted rows.
+    """Insert the rows of landed position files whose fund-month is not stored; returns the inserted rows.
 
-    New ids follow the largest id of the positions the rows were checked
-    against; rows whose ids are already in the table are not inserted again,
-    so a rerun after a stop inserts nothing twice.
+    Files are told apart by fund and month, so a file that lands later is
+    inserted then, and none is inserted twice.
     """
-    from fundrecon.operators.ordinal import with_global_ordinal
-    from fundrecon.session import warehouse_dir
     from fundrecon.sources.position_files import ingest_position_files
-    wh = warehouse or warehouse_dir(spark)
-    stored = read_table(spark, root, "funds_report")
+    store, stored = stored_positions(spark, root, warehouse)
     new = ingest_position_files(read_table(spark, root, "position_file_lines"),
                                 read_table(spark, root, "fund_list"), stored)
-    start = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = with_global_ordinal(new, ["file_path", "line_no", "symbol", "security_name"], "_k").withColumn(
-        "id", (start + F.col("_k")).cast("bigint"))
-    records = conform(numbered.drop("file_path", "line_no", "_k"), "funds_report")
-    present = read_warehouse_table(spark, wh, "funds_report").select("id")
-    fresh = checkpointed(records.join(present, "id", "left_anti"))
-    append_rows(fresh, wh, "funds_report")
-    return read_warehouse_table(spark, wh, "funds_report").join(numbered.select("id"), "id", "left_semi")
+    return insert_records(new.drop("file_path", "line_no"), store, "funds_report")
 
 
 # ------------------------------------------------------------ reference SQL

@@ -1,5 +1,7 @@
 """Each table job against the DuckDB statement that states what it returns."""
 
+from functools import partial
+
 import pytest
 
 from fundrecon.operators import breaks, dependencies, performance, positions, quotes, reconcile
@@ -15,7 +17,7 @@ CASES = {
     "stale_reference_prices": (quotes.run_stale_reference_prices, quotes.STALE_REFERENCE_PRICES_SQL),
     "quote_date_parse_failures": (quotes.run_quote_date_parse_failures, quotes.QUOTE_DATE_PARSE_FAILURES_SQL),
     "quote_feed_quality": (quotes.run_quote_feed_quality, quotes.QUOTE_FEED_QUALITY_SQL),
-    "price_reconciliation": (reconcile.run_price_reconciliation, reconcile.PRICE_RECONCILIATION_SQL),
+    "price_reconciliation": (partial(reconcile.run_price_reconciliation, run_ts=reconcile.SQL_RUN_TIME), reconcile.PRICE_RECONCILIATION_SQL),
     "unmatched_positions": (reconcile.run_unmatched_positions, reconcile.UNMATCHED_POSITIONS_SQL),
     "reconciliation_status": (reconcile.run_reconciliation_status, reconcile.RECONCILIATION_STATUS_SQL),
     "position_periods": (reconcile.run_position_periods, reconcile.POSITION_PERIODS_SQL),
@@ -61,7 +63,7 @@ CASES = {
     "persistent_price_breaks": (breaks.run_persistent_price_breaks, breaks.PERSISTENT_PRICE_BREAKS_SQL),
     "price_break_outliers": (breaks.run_price_break_outliers, breaks.PRICE_BREAK_OUTLIERS_SQL),
     "silent_funds": (position_files.run_silent_funds, position_files.SILENT_FUNDS_SQL),
-    "report_index": (reports.run_report_index, reports.REPORT_INDEX_SQL),
+    "report_index": (partial(reports.run_report_index, run_ts=reconcile.SQL_RUN_TIME), reports.REPORT_INDEX_SQL),
 }
 
 

@@ -1,6 +1,7 @@
 """Writes to the warehouse: versions, corrections, history appends, inserts and exports."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from fundrecon.operators.quotes import read_quotes
 from fundrecon.sources import reports, warehouse as wh
 from fundrecon.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 
 @pytest.fixture()
@@ -56,15 +58,16 @@ def test_update_and_delete_write_new_versions(spark, tables, store, duck_cache):
     expected = duck_cache(tables).sql(
         "SELECT * FROM funds_report WHERE NOT coalesce(fund = 'BRANNOCH' AND datetime = DATE '2023-06-30', FALSE)")
     assert_same_rows(deleted, expected)
-    assert wh.latest_version(spark, f"{store}/funds_report") == 2
+    assert wh.latest_version(spark, f"{store}/funds_report") == 3
 
 
 def test_price_difference_append_is_idempotent_per_run(spark, tables, store):
+    run_ts = dt.datetime(2024, 1, 31, 18, 0, 0)
     rows = price_reconciliation(read_table(spark, tables, "funds_report"), read_quotes(spark, tables))
-    first = wh.run_append_price_difference(spark, tables, store)
+    first = wh.run_append_price_difference(spark, tables, store, run_ts)
     n = first.count()
     assert n == rows.count() and n > 0
-    again = wh.run_append_price_difference(spark, tables, store)
+    again = wh.run_append_price_difference(spark, tables, store, run_ts)
     assert again.count() == n
     later = dt.datetime(2024, 2, 1, 9, 30, 0)
     other = wh.run_append_price_difference(spark, tables, store, run_ts=later)
@@ -78,8 +81,9 @@ def test_insert_rows_conforms_and_is_idempotent(spark, tables, store):
     first = wh.run_insert_rows(spark, tables, store)
     n = first.count()
     again = wh.run_insert_rows(spark, tables, store)
-    assert again.count() == n
-    assert wh.read_warehouse_table(spark, store, "funds_report").count() == n
+    assert n > 0 and again.count() == 0
+    stored = wh.read_warehouse_table(spark, store, "funds_report")
+    assert stored.count() == read_table(spark, tables, "funds_report").count() + n
     assert first.columns == SCHEMAS["funds_report"].fieldNames()
 
 
@@ -122,6 +126,32 @@ def test_report_export_round_trip(spark, tables, store):
         rows.sort()
         assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
         assert all(a[1] <= b[1] for a, b in zip(rows, rows[1:]))
-    # A rerun of the same run finds the committed export and writes nothing more.
-    reports.export_reports(matched, store, run_ts)
-    assert reports.read_reports(spark, folder).count() == back.count()
+    # A rerun of the same run exports the data of its own time, and spreads it over several tasks.
+    fund = matched.select("fund").first().fund
+    later = reports.export_reports(matched.where(F.col("fund") == fund), store, run_ts)
+    assert reports.read_reports(spark, later).count() == matched.where(F.col("fund") == fund).count()
+    assert reports.report_rows(matched, 8).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_changes_build_on_each_other(spark, store):
+    """Rows that were inserted survive an update and a deletion of other rows."""
+    root = data_dir("sf0.001")
+    inserted = {r.id for r in wh.run_insert_rows(spark, root, store).select("id").collect()}
+    wh.run_update_positions(spark, root, store)
+    deleted = wh.run_delete_fund_month(spark, root, store)
+    assert inserted <= {r.id for r in deleted.select("id").collect()}
+    given = read_table(spark, root, "funds_report")
+    gone = given.where("fund = 'BRANNOCH' AND datetime = DATE '2023-06-30'").count()
+    assert deleted.count() == given.count() + len(inserted) - gone
+
+
+def test_unfinished_run_is_not_read(spark, store):
+    """What a stopped attempt left behind neither shows nor blocks the next attempt."""
+    run_ts = dt.datetime(2024, 1, 31, 18, 0, 0)
+    rows = price_reconciliation(read_table(spark, data_dir("sf0.001"), "funds_report"),
+                                read_quotes(spark, data_dir("sf0.001")), run_ts)
+    path = f"{store}/price_difference/runs/2024_01_31_180000/version=1"
+    rows.write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")
+    assert wh.append_price_difference(rows, store, run_ts).count() == rows.count()
+    assert wh.read_warehouse_table(spark, store, "price_difference").count() == rows.count()
