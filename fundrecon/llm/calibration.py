@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundrecon.llm.words import mix
+
 
 def fold(id_col: str | Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its identifier's text, modulo ``folds``; a null identifier is in fold 0."""
@@ -29,6 +31,11 @@ def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def for_the_curve(ids: np.ndarray) -> np.ndarray:
+    """Which sample rows are kept for fitting the curve: a quarter, by a hash, since labels may follow the identifiers."""
+    return mix(np.asarray(ids, dtype=np.int64).view(np.uint64)) % np.uint64(4) == 0
+
+
 @dataclass
 class Logistic:
     """Logistic regression on standardised features and their squares."""

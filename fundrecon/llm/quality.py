@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.llm.calibration import Logistic, fold, labelled_sample
+from fundrecon.llm.calibration import Logistic, fold, for_the_curve, labelled_sample
 from fundrecon.llm.words import texts_of
 from fundrecon.sources.tables import parquet_path
 
@@ -82,7 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_P
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sample, "doc_id").toPandas()
     rows = rows.sort_values(["doc_id", "label"], ignore_index=True)
     texts = [(t or "").encode() for t in rows["text"]]
-    y, held = rows["label"].to_numpy(), np.arange(len(rows)) % 4 == 0
+    y, held = rows["label"].to_numpy(), for_the_curve(rows["doc_id"])
     evidence = CompressionEvidence.fit([t for t, h in zip(texts, held) if not h], y[~held])
     return evidence, Logistic.fit(evidence.features([t for t, h in zip(texts, held) if h]), y[held])
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.llm.calibration import Logistic, fold, labelled_sample
+from fundrecon.llm.calibration import Logistic, fold, for_the_curve, labelled_sample
 from fundrecon.llm.words import mix, texts_of, words_by_text
 from fundrecon.sources.tables import parquet_path
 
@@ -123,7 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
     ``docs``: ``doc_id, text``. ``labels``: ``doc_id, label`` (1 for toxic text).
     """
     rows = labelled_sample(labels, rows_per_class).toPandas()
-    held = rows["doc_id"] % 4 == 0
+    held = for_the_curve(rows["doc_id"])
     model = ToxicityModel.fit(docs, dict(zip(rows["doc_id"][~held].tolist(), rows["label"][~held].tolist())))
     classes = dict(zip(rows["doc_id"][held].tolist(), rows["label"][held].tolist()))
 
