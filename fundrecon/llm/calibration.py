@@ -17,6 +17,18 @@ def fold(id_col: str | Column, folds: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def hashed_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """Up to ``size`` rows, those with the smallest hashes of ``columns``.
+
+    Rows are first thinned to about twice that number by a bound on the hash,
+    so what the tasks hand over for the final choice does not grow with the table.
+    """
+    total, scale = rows.count(), 1 << 40
+    place = F.pmod(F.xxhash64(*columns, F.lit("sample")), F.lit(scale))
+    near = rows.where(place < int(scale * 2 * size / total)) if total > 2 * size else rows
+    return near.orderBy(place, *columns).limit(size)
+
+
 def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
     """Up to ``rows_per_class`` rows of each class of ``labels`` (``doc_id, label``), chosen by a hash.
 
@@ -26,8 +38,7 @@ def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
              .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("_other"))
              .where(F.col("label") == F.col("_other")).drop("_other"))
-    mixed = F.xxhash64("doc_id", F.lit("sample"))
-    parts = [clean.where(F.col("label") == c).orderBy(mixed, "doc_id").limit(rows_per_class) for c in (0, 1)]
+    parts = [hashed_sample(clean.where(F.col("label") == c), rows_per_class, "doc_id") for c in (0, 1)]
     return parts[0].unionByName(parts[1])
 
 

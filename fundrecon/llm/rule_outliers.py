@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundrecon.llm.calibration import hashed_sample
 from fundrecon.llm.words import texts_of, words_by_text
 from fundrecon.session import checkpointed
 from fundrecon.sources.tables import parquet_path
@@ -134,7 +135,7 @@ def base_failed() -> Column:
 
 def fit_forest(statistics: DataFrame, sample_rows: int = 20_000) -> Forest | None:
     """A forest fitted on ``sample_rows`` rows that pass the fixed rules, chosen by a hash of their id."""
-    rows = (statistics.where(~base_failed()).orderBy(F.xxhash64("doc_id", *COUNTS)).limit(sample_rows)
+    rows = (hashed_sample(statistics.where(~base_failed()), sample_rows, "doc_id", *COUNTS)
             .select(*COUNTS).toPandas().to_numpy())
     return Forest.fit(_shares(rows)) if len(rows) else None
 
