@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from fundrecon.operators.ordinal import with_global_ordinal
 from fundrecon.operators.quotes import month_end_prices, read_quotes
-from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, match_positions
+from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, match_positions, reconcilable_positions
 from fundrecon.session import checkpointed
 from fundrecon.sources.tables import read_table
 
@@ -61,6 +61,32 @@ def largest_price_breaks(matched: DataFrame, k: int = 10) -> DataFrame:
                     "rel_break"))
 
 
+def price_break_cause(matched: DataFrame, funds_report: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """For each break, whether the fund's or the reference price departs from what all funds report.
+
+    The consensus of an instrument-month is the median of the distinct prices
+    of its funds; with fewer than three funds the cause stays unclear.
+    """
+    key = ["security_type", "instrument_id", "year", "month"]
+    reported = (reconcilable_positions(funds_report).where(F.col("price").isNotNull())
+                .select(*key, "fund", "price").distinct()
+                .groupBy(*key, "fund").agg(F.collect_list("price").alias("prices"))
+                .groupBy(*key).agg(F.count(F.lit(1)).alias("funds"),
+                                   F.array_sort(F.flatten(F.collect_list("prices"))).alias("prices")))
+    n = F.size("prices")
+    middle = (F.get("prices", F.floor((n - 1) / 2).cast("int")) + F.get("prices", F.floor(n / 2).cast("int"))) / 2
+    broken = matched.where(_abs_diff() > F.lit(tolerance) * F.abs(F.col("ref_price")))
+
+    def agrees(price: str):
+        return F.abs(F.col(price) - F.col("consensus")) <= F.lit(tolerance) * F.abs(F.col("consensus"))
+
+    cause = (F.when(F.col("funds") < 3, "unclear").when(agrees("ref_price") & ~agrees("price"), "fund")
+             .when(agrees("price") & ~agrees("ref_price"), "reference").otherwise("unclear"))
+    return (broken.join(reported.select(*key, "funds", middle.alias("consensus")), key)
+            .select("id", "fund", "security_type", "instrument_id", "datetime", "price", "ref_price", "funds",
+                    "consensus", cause.alias("cause")))
+
+
 def persistent_price_breaks(matched: DataFrame, tolerance: float = 0.01, min_months: int = 3) -> DataFrame:
     """Holdings breaking in ``min_months`` or more consecutive calendar months (longest, earliest run)."""
     holding = ["fund", "security_type", "instrument_id"]
@@ -198,6 +224,21 @@ FROM d JOIN m USING (security_type, instrument_id) JOIN a USING (security_type,
 WHERE a.mad > 0 AND abs(d.price_diff - m.m) > 5 * a.mad
 """
 
+PRICE_BREAK_CAUSE_SQL = f"""
+WITH m AS ({MATCHED_POSITIONS_SQL}),
+d AS (SELECT DISTINCT financial_type, symbol, year(datetime) AS y, month(datetime) AS mo, fund, price
+      FROM funds_report WHERE price IS NOT NULL),
+c AS (SELECT financial_type, symbol, y, mo, count(DISTINCT fund) AS funds, median(price) AS c FROM d GROUP BY ALL),
+b AS (SELECT m.*, c.funds, c.c, abs(price - c) <= 0.01 * abs(c) AS fund_ok, abs(ref_price - c) <= 0.01 * abs(c) AS ref_ok
+      FROM m JOIN c ON c.financial_type = m.security_type AND c.symbol = m.instrument_id
+       AND c.y = year(m.datetime) AND c.mo = month(m.datetime)
+      WHERE abs(price_diff) > 0.01 * abs(ref_price))
+SELECT id, fund, security_type, instrument_id, datetime, price, ref_price, funds, c AS consensus,
+       CASE WHEN funds < 3 THEN 'unclear' WHEN ref_ok AND NOT fund_ok THEN 'fund'
+            WHEN fund_ok AND NOT ref_ok THEN 'reference' ELSE 'unclear' END AS cause
+FROM b
+"""
+
 
 # ---------------------------------------------------------------- table jobs
 
@@ -228,3 +269,8 @@ def run_approx_break_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_break_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return break_anomaly_model(read_matched(spark, root))
+
+
+def run_price_break_cause(spark: SparkSession, root: str) -> DataFrame:
+    positions = read_table(spark, root, "funds_report")
+    return price_break_cause(match_positions(positions, month_end_prices(read_quotes(spark, root))), positions)

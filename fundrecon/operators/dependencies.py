@@ -228,6 +228,26 @@ def step_run_durations(step_runs: DataFrame) -> DataFrame:
                  F.max(F.struct("started_at", "run_id", "status")).getField("status").alias("last_status")))
 
 
+def premature_step_starts(dependency_rule: DataFrame, step_runs: DataFrame) -> DataFrame:
+    """Steps that started before a step they wait for had succeeded in the same run.
+
+    ``dep_ended_at`` is null if the prerequisite never succeeded in that run.
+    Where its success has no end time the order is unknown and nothing is said.
+    """
+    run = ["run_id", UNIT]
+    succeeded = F.col("status") == SUCCEEDED
+    steps = step_runs.groupBy(*run, "step_seq_id").agg(
+        F.min("started_at").alias("started_at"), F.min(F.when(succeeded, F.col("ended_at"))).alias("dep_ended_at"),
+        F.bool_or(succeeded & F.col("ended_at").isNull()).alias("_end_unknown"))
+    ends = steps.select(*run, F.col("step_seq_id").alias("step_dep_id"), "dep_ended_at", "_end_unknown")
+    rules = dependency_rule.where(F.col("step_dep_id") != ROOT).select(UNIT, "step_seq_id", "step_dep_id").distinct()
+    early = F.col("dep_ended_at").isNull() | (F.col("dep_ended_at") > F.col("started_at"))
+    return (steps.select(*run, "step_seq_id", "started_at").join(rules, [UNIT, "step_seq_id"])
+            .join(ends, [*run, "step_dep_id"], "left")
+            .where(early & ~F.coalesce("_end_unknown", F.lit(False)))
+            .select(*run, "step_seq_id", "step_dep_id", "started_at", "dep_ended_at"))
+
+
 def unit_critical_path(dependency_rule: DataFrame, step_runs: DataFrame) -> DataFrame:
     """Longest chain of mean successful step durations per fully levelled unit."""
     steps = steps_of(dependency_rule)
@@ -292,6 +312,17 @@ SELECT unit_nbr, step_seq_id, count(*) AS attempts,
 FROM d GROUP BY unit_nbr, step_seq_id
 """
 
+PREMATURE_STEP_STARTS_SQL = """
+WITH s AS (SELECT run_id, unit_nbr, step_seq_id, min(started_at) AS started_at FROM step_runs GROUP BY ALL),
+r AS (SELECT DISTINCT unit_nbr, step_seq_id, step_dep_id FROM dependency_rule WHERE step_dep_id <> 0),
+e AS (SELECT run_id, unit_nbr, step_seq_id AS step_dep_id, min(ended_at) AS dep_ended_at,
+             bool_or(ended_at IS NULL) AS unknown
+      FROM step_runs WHERE status = 'SUCCEEDED' GROUP BY ALL)
+SELECT run_id, unit_nbr, step_seq_id, step_dep_id, started_at, dep_ended_at
+FROM s JOIN r USING (unit_nbr, step_seq_id) LEFT JOIN e USING (run_id, unit_nbr, step_dep_id)
+WHERE e.unknown IS NULL OR (NOT e.unknown AND dep_ended_at > started_at)
+"""
+
 READY_STEPS_SQL = """
 WITH rules AS (SELECT DISTINCT unit_nbr, step_seq_id, step_dep_id FROM dependency_rule),
 steps AS (SELECT DISTINCT unit_nbr, step_seq_id FROM rules),
@@ -369,3 +400,7 @@ def run_step_run_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_unit_critical_path(spark: SparkSession, root: str) -> DataFrame:
     return unit_critical_path(_rules(spark, root), read_table(spark, root, "step_runs"))
+
+
+def run_premature_step_starts(spark: SparkSession, root: str) -> DataFrame:
+    return premature_step_starts(_rules(spark, root), read_table(spark, root, "step_runs"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundrecon.functions.dates import date_from_digit_runs, digit_runs
+from fundrecon.functions.money import exact
 from fundrecon.operators.ordinal import with_global_ordinal
 from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
 
@@ -221,6 +222,35 @@ def upsert_position_files(lines: DataFrame, fund_list: DataFrame, funds_report:
     return kept.select(*FUNDS_REPORT_COLUMNS).unionByName(fresh.select(*FUNDS_REPORT_COLUMNS))
 
 
+def resent_file_changes(lines: DataFrame, fund_list: DataFrame, funds_report: DataFrame) -> DataFrame:
+    """Holdings that each re-sent file would add to, remove from or change in its loaded fund-month.
+
+    Both sides are stacked and grouped by their amounts, so repeated rows count
+    once; a holding differs if some amounts stand on one side only.
+    """
+    resent = (classify_files(lines, fund_list, funds_report).where(F.col("reason") == "already_loaded")
+              .withColumn("reason", F.lit(None).cast("string")))
+    row = ["file_path", "fund", "datetime", "financial_type", "symbol"]
+    # Adding zero turns -0.0 into 0.0.
+    amounts = [(F.col(c) + F.lit(0.0)).alias(c) for c in NUMERIC_FIELDS]
+    in_file = accepted_position_rows(lines, resent).select(*row, *amounts, F.lit(True).alias("new"))
+    loaded = (funds_report.join(resent.select("file_path", "fund", F.col("report_date").alias("datetime")),
+                                ["fund", "datetime"]).select(*row, *amounts, F.lit(False).alias("new")))
+    sides = in_file.unionByName(loaded).groupBy(*row, *NUMERIC_FIELDS).agg(
+        F.bool_or("new").alias("new"), F.bool_or(~F.col("new")).alias("old"))
+
+    def value(side: str) -> Column:
+        return F.sum(F.when(F.col(side), exact(F.col("market_value")))).cast("double")
+
+    return (sides.groupBy(*row)
+            .agg(F.bool_or("new").alias("_new"), F.bool_or("old").alias("_old"),
+                 F.bool_or(F.col("new") != F.col("old")).alias("_differs"),
+                 value("old").alias("loaded_value"), value("new").alias("file_value"))
+            .where("_differs")
+            .select(*row, F.when(~F.col("_old"), "added").when(~F.col("_new"), "removed").otherwise("changed")
+                    .alias("change"), "loaded_value", "file_value"))
+
+
 # ---------------------------------------------------------------- table jobs
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -260,6 +290,10 @@ def run_upsert_position_files(spark: SparkSession, root: str) -> DataFrame:
     return upsert_position_files(*_inputs(spark, root))
 
 
+def run_resent_file_changes(spark: SparkSession, root: str) -> DataFrame:
+    return resent_file_changes(*_inputs(spark, root))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements for the file rules. Lines are split with a regular
 # expression that yields each comma-led field (quoted or not).
@@ -354,3 +388,21 @@ SELECT (SELECT coalesce(max(id), 0) FROM funds_report) + row_number() OVER (ORDE
        market_value, datetime
 FROM n
 """
+
+RESENT_FILE_CHANGES_SQL = f"""
+WITH c AS (SELECT * FROM ({FILE_CLASSIFICATION_SQL}) WHERE reason = 'already_loaded'),
+n AS (SELECT DISTINCT file_path, fund, datetime, financial_type, symbol, price, quantity, realised_pl, market_value
+      FROM ({_TYPED_FIELDS.format(split=_SPLIT_LINES.format(files="SELECT file_path, id_kind, fund, report_date FROM c"))})),
+o AS (SELECT DISTINCT c.file_path, r.fund, r.datetime, financial_type, symbol, price, quantity, realised_pl, market_value
+      FROM funds_report r JOIN c ON c.fund = r.fund AND c.report_date = r.datetime),
+d AS (SELECT * FROM (SELECT * FROM n EXCEPT SELECT * FROM o) UNION ALL (SELECT * FROM o EXCEPT SELECT * FROM n)),
+h AS (SELECT DISTINCT file_path, fund, datetime, financial_type, symbol FROM d),
+nv AS (SELECT file_path, financial_type, symbol, sum(market_value) AS v, TRUE AS there FROM n GROUP BY ALL),
+ov AS (SELECT file_path, financial_type, symbol, sum(market_value) AS v, TRUE AS there FROM o GROUP BY ALL)
+SELECT h.*, CASE WHEN ov.there IS NULL THEN 'added' WHEN nv.there IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       ov.v AS loaded_value, nv.v AS file_value
+FROM h LEFT JOIN nv ON nv.file_path = h.file_path AND nv.financial_type IS NOT DISTINCT FROM h.financial_type
+                   AND nv.symbol IS NOT DISTINCT FROM h.symbol
+       LEFT JOIN ov ON ov.file_path = h.file_path AND ov.financial_type IS NOT DISTINCT FROM h.financial_type
+                   AND ov.symbol IS NOT DISTINCT FROM h.symbol
+"""

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from fundrecon.operators import breaks, dependencies, performance, positions, quotes, reconcile
+from fundrecon.operators import breaks, dependencies, performance, positions, quotes, reconcile, valuation
 from fundrecon.sources import position_files, reports
 from tests.compare import assert_same_rows
 
@@ -62,6 +62,13 @@ CASES = {
     "largest_price_breaks": (breaks.run_largest_price_breaks, breaks.LARGEST_PRICE_BREAKS_SQL),
     "persistent_price_breaks": (breaks.run_persistent_price_breaks, breaks.PERSISTENT_PRICE_BREAKS_SQL),
     "price_break_outliers": (breaks.run_price_break_outliers, breaks.PRICE_BREAK_OUTLIERS_SQL),
+    "price_break_cause": (breaks.run_price_break_cause, breaks.PRICE_BREAK_CAUSE_SQL),
+    "premature_step_starts": (dependencies.run_premature_step_starts, dependencies.PREMATURE_STEP_STARTS_SQL),
+    "resent_file_changes": (position_files.run_resent_file_changes, position_files.RESENT_FILE_CHANGES_SQL),
+    "fund_revaluation": (valuation.run_fund_revaluation, valuation.FUND_REVALUATION_SQL),
+    "fund_value_at_risk": (valuation.run_fund_value_at_risk, valuation.FUND_VALUE_AT_RISK_SQL),
+    "value_change_attribution": (valuation.run_value_change_attribution, valuation.VALUE_CHANGE_ATTRIBUTION_SQL),
+    "consolidated_exposure": (valuation.run_consolidated_exposure, valuation.CONSOLIDATED_EXPOSURE_SQL),
     "silent_funds": (position_files.run_silent_funds, position_files.SILENT_FUNDS_SQL),
     "report_index": (partial(reports.run_report_index, run_ts=reconcile.SQL_RUN_TIME), reports.REPORT_INDEX_SQL),
 }
