@@ -14,16 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundrecon.functions.dates import format_report_date
 from fundrecon.operators.dependencies import dedupe_step_catalog
 from fundrecon.operators.ordinal import with_global_ordinal
+from fundrecon.operators.quotes import month_end_prices
+from fundrecon.operators.reconcile import match_positions
 from fundrecon.session import checkpointed, list_dir, table_path, warehouse_dir
+from fundrecon.sources.landing import read_landed_files
 from fundrecon.sources.position_files import accepted_position_rows, classify_files, upsert_position_files
 from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
 from fundrecon.sources.warehouse import (append_rows, create_tables, read_warehouse_table,
                                          stored_positions, write_new_version)
 
 SUMMARY_SCHEMA = "step string, target string, rows bigint"
-LOG_SCHEMA = "file_path string, fund string, report_date date, reason string"
+#: ``first_id`` and ``last_id`` delimit a loaded file's rows in ``funds_report``; null for files without rows.
+LOG_SCHEMA = "file_path string, fund string, report_date date, reason string, first_id bigint, last_id bigint"
 
 
 def _log(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -72,10 +77,12 @@ def ingest_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str)
     rows = accepted_position_rows(new_lines, verdicts)
     start = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = with_global_ordinal(rows, ["file_path", "line_no", "symbol", "security_name"], "_k")
-    fresh = numbered.withColumn("id", (start + F.col("_k")).cast("bigint")).select(*FUNDS_REPORT_COLUMNS)
+    numbered = checkpointed(numbered.withColumn("id", (start + F.col("_k")).cast("bigint")))
+    fresh = numbered.select(*FUNDS_REPORT_COLUMNS)
     appended = fresh.count()
-    accepted = verdicts.where(F.col("reason").isNull()).select(
-        "file_path", "fund", "report_date", F.lit(None).cast("string").alias("reason"))
+    ids = numbered.groupBy("file_path").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    accepted = checkpointed(verdicts.where(F.col("reason").isNull()).join(ids, "file_path", "left").select(
+        "file_path", "fund", "report_date", F.lit(None).cast("string").alias("reason"), "first_id", "last_id"))
     accepted.write.mode("append").parquet(table_path(warehouse, "load_started"))
     append_rows(fresh, warehouse, "funds_report")
     accepted.write.mode("append").parquet(table_path(warehouse, "load_log"))
@@ -88,6 +95,25 @@ def ingest_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str)
     return appended, quarantined
 
 
+def reconcile_folder(folder: str, fund_list: DataFrame, quotes: DataFrame, warehouse: str) -> DataFrame:
+    """Load the CSV files under ``folder`` and reconcile all positions of ``warehouse`` that came from files.
+
+    Files are read by their own headers. Those loaded before are not loaded
+    again, rejected ones are quarantined with their reason. Each row tells its
+    file, as a path below ``folder``.
+    """
+    spark = fund_list.sparkSession
+    ingest_landed_files(read_landed_files(spark, folder, "*.[cC][sS][vV]", relative=True), fund_list, warehouse)
+    matched = match_positions(read_warehouse_table(spark, warehouse, "funds_report"), month_end_prices(quotes))
+    files = _log(spark, warehouse, "load_log").select(
+        "file_path", F.col("fund").alias("_fund"), F.col("report_date").alias("_date"), "first_id", "last_id")
+    return (matched.join(files, (F.col("fund") == F.col("_fund")) & (F.col("datetime") == F.col("_date"))
+                         & F.col("id").between(F.col("first_id"), F.col("last_id")))
+            .select("file_path", "fund", "security_type", "security_name", "instrument_id", "ref_price",
+                    format_report_date(F.col("ref_date")).alias("ref_datetime"), "price",
+                    format_report_date(F.col("datetime")).alias("datetime"), "price_diff"))
+
+
 def warehouse_load_run(spark: SparkSession, lines: DataFrame, fund_list: DataFrame, prog_name: DataFrame,
                        dependency_rule: DataFrame, warehouse: str,
                        existing_positions: DataFrame | None = None) -> DataFrame:

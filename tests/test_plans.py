@@ -1,12 +1,15 @@
 """The end-to-end jobs: warehouse load and reporting run."""
 
 import datetime as dt
+import os
 import tempfile
 
-from fundrecon.plans.loading import run_warehouse_load_run
+from fundrecon.operators.quotes import conform_quotes
+from fundrecon.plans.loading import reconcile_folder, run_warehouse_load_run
 from fundrecon.plans.reporting import run_fund_report_run
+from fundrecon.plans.upkeep import run_maintain_positions_table
 from fundrecon.sources.position_files import ingest_position_files, reject_position_files
-from fundrecon.sources.tables import read_table
+from fundrecon.sources.tables import SCHEMAS, read_table
 from fundrecon.sources.warehouse import read_warehouse_table
 
 
@@ -41,3 +44,49 @@ def test_reporting_run(spark, tables):
     again = _summary(run_fund_report_run(spark, tables, store, run_ts=run_ts))
     assert again["price_difference"][1] == out["price_difference"][1]
     assert read_warehouse_table(spark, store, "price_difference").count() == out["reports"][1]
+
+
+def test_upkeep_inserts_tidies_and_deduplicates(spark, tables):
+    store = tempfile.mkdtemp(prefix="upkeep-")
+    lines, funds, before = (read_table(spark, tables, t) for t in ("position_file_lines", "fund_list", "funds_report"))
+    out = run_maintain_positions_table(spark, tables, store)
+    content = [c for c in before.columns if c != "id"]
+
+    def plain(df):
+        """Distinct rows without id, names tidied by Python's own idea of white space."""
+        rows = df.select(*content).collect()
+        return {tuple(" ".join(v.split()) if c == "security_name" and v is not None else v
+                      for c, v in zip(content, r)) for r in rows}
+
+    expected = plain(before) | plain(ingest_position_files(lines, funds, before))
+    rows = out.collect()
+    assert len(rows) == len(expected) and {tuple(r[c] for c in content) for r in rows} == expected
+    assert len({r.id for r in rows}) == len(rows)
+    assert sorted(run_maintain_positions_table(spark, tables, store).collect(), key=lambda r: r.id) \
+        == sorted(rows, key=lambda r: r.id)
+
+
+def test_folder_of_csv_files_is_loaded_once_and_reconciled(spark, tables):
+    folder, store = tempfile.mkdtemp(prefix="csv files-"), tempfile.mkdtemp(prefix="folder-")
+    header = "FINANCIAL TYPE,SYMBOL,SECURITY NAME,{},PRICE,QUANTITY,REALISED P/L,MARKET VALUE"
+    # Files made up for this test: two of one fund and month, one of an unknown fund.
+    files = {"in/Alder.2023-06-30.csv": [header.format("SEDOL"), "Equities,AA,\"A, Inc\",,10,1,0,10", "CASH,USDCURR,CASH,,,,,5"],
+             "in/more/pos-ALDER.2023-06-30.CSV": [header.format("ISIN"), "Equities,AA,A,,12,1,0,12", "Equities,AA,A,,12,1,0,12"],
+             "in/Nobody.2023-06-30.csv": [header.format("ISIN"), "Equities,AA,A,,10,1,0,10"]}
+    for name, text in files.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("\n".join(text) + "\n")
+    funds = spark.createDataFrame([("Alder", dt.date(2020, 1, 1))], SCHEMAS["fund_list"])
+    quotes = conform_quotes(
+        spark.createDataFrame([("AA", "6/29/2023", 11.0, 1, dt.datetime(2023, 6, 30))], SCHEMAS["equity_prices"]),
+        spark.createDataFrame([], SCHEMAS["bond_prices"]))
+    for _ in range(2):
+        rows = reconcile_folder(folder, funds, quotes, store).collect()
+        assert sorted((r.file_path, r.security_name, r.price, r.price_diff, r.datetime) for r in rows) == [
+            ("in/Alder.2023-06-30.csv", "A, Inc", 10.0, -1.0, "2023-Jun-30"),
+            *[("in/more/pos-ALDER.2023-06-30.CSV", "A", 12.0, 1.0, "2023-Jun-30")] * 2]
+        assert read_warehouse_table(spark, store, "funds_report").count() == 4
+        assert [(r.file_path, r.reason) for r in spark.read.parquet(f"{store}/quarantine").collect()] == [
+            ("in/Nobody.2023-06-30.csv", "no_fund")]
