@@ -12,6 +12,8 @@ offsets, so only windows around repeated anchors have to be compared.
    text. A run found twice is repeated as a whole, which settles copies.
 3. Different runs around one anchor meet once each, and their windows are
    compared one offset at a time. This finds the exact ends of passages.
+   Around an anchor that is very common, windows instead of runs are dealt to
+   the tasks, so that no task has to hold all of its surroundings.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fundrecon.llm.words import mix, running_sums, slices_of, span_hashes, texts_of
 from fundrecon.session import checkpoint_dir
@@ -30,6 +33,8 @@ from fundrecon.sources.tables import parquet_path
 
 #: Bytes of an anchor, and the bitmap's size as a power of two. A full bitmap costs time, not correctness.
 ANCHOR_BYTES, BITMAP_BITS = 128, 27
+#: Occurrences of an anchor up to which its runs are compared in one task.
+GROUP_RUNS = 16_384
 #: Bits that hold a position while the smallest hash is looked for.
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -84,8 +89,8 @@ def _anchor_counts(docs: DataFrame, length: int) -> DataFrame:
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _bitmaps(anchors: DataFrame) -> np.ndarray:
-    """Bitmaps of the repeated anchors and of those with different runs.
+def _bitmaps(anchors: DataFrame, group_runs: int) -> np.ndarray:
+    """Bitmaps of the repeated anchors, of those with different runs, and of those with over ``group_runs`` runs.
 
     They are gathered as 64-bit words, of which there are at most
     ``2 ** (BITMAP_BITS - 6)``.
@@ -94,10 +99,11 @@ def _bitmaps(anchors: DataFrame) -> np.ndarray:
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))")
     words = (anchors.where("n > 1").groupBy(F.shiftright(top, 6).cast("int").alias("place"))
              .agg(F.bit_or(bit).alias("repeated"),
-                  F.coalesce(F.bit_or(F.when(F.col("low") != F.col("high"), bit)), F.lit(0)).alias("different"))
+                  F.coalesce(F.bit_or(F.when(F.col("low") != F.col("high"), bit)), F.lit(0)).alias("different"),
+                  F.coalesce(F.bit_or(F.when(F.col("n") > group_runs, bit)), F.lit(0)).alias("common"))
              .toPandas())
-    bitmaps = np.zeros((2, 1 << (BITMAP_BITS - 6)), dtype=np.uint64)
-    for bitmap, column in zip(bitmaps, ("repeated", "different")):
+    bitmaps = np.zeros((3, 1 << (BITMAP_BITS - 6)), dtype=np.uint64)
+    for bitmap, column in zip(bitmaps, ("repeated", "different", "common")):
         bitmap[words["place"].to_numpy(dtype=np.int64)] = words[column].to_numpy(dtype=np.int64).view(np.uint64)
     return bitmaps
 
@@ -105,7 +111,7 @@ def _bitmaps(anchors: DataFrame) -> np.ndarray:
 def _marked_runs(docs: DataFrame, bitmaps, length: int) -> DataFrame:
     """Runs around repeated anchors, with their text where runs differ; a task gives equal text only once."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (repeated, different), seen = bitmaps.value, set()
+        (repeated, different, common), seen = bitmaps.value, set()
         for batch in batches:
             texts, ids, keys = texts_of(batch["text"]), batch["doc_id"].to_pylist(), batch["text_key"].to_pylist()
             for a, b in slices_of(texts):
@@ -115,7 +121,7 @@ def _marked_runs(docs: DataFrame, bitmaps, length: int) -> DataFrame:
                 bit = anchor >> np.uint64(64 - BITMAP_BITS)
                 place, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
                 kept = np.flatnonzero((repeated[place] >> shift) & np.uint64(1))
-                differs = ((different[place] >> shift) & np.uint64(1))[kept]
+                differs, many = (((b[place] >> shift) & np.uint64(1))[kept] for b in (different, common))
                 doc = np.searchsorted(stops, first[kept], side="right")
                 start = first[kept] - np.concatenate(([0], stops))[doc]
                 spans = []
@@ -128,11 +134,17 @@ def _marked_runs(docs: DataFrame, bitmaps, length: int) -> DataFrame:
                     [pa.array([ids[a + d] for d in doc], pa.int64()), pa.array([keys[a + d] for d in doc], pa.int64()),
                      pa.array(start), pa.array(size[kept]), pa.array(offset[kept]),
                      pa.array(anchor[kept].view(np.int64)), pa.array(run[kept].view(np.int64)),
-                     pa.array(spans, pa.binary())],
-                    ["doc_id", "text_key", "start", "size", "offset", "anchor", "run", "span"])
+                     pa.array(many == 1), pa.array(spans, pa.binary())],
+                    ["doc_id", "text_key", "start", "size", "offset", "anchor", "run", "common", "span"])
 
     return docs.mapInArrow(apply, "doc_id long, text_key long, start long, size long, offset long, "
-                                  "anchor long, run long, span binary")
+                                  "anchor long, run long, common boolean, span binary")
+
+
+def _window_hashes(offset: int, size: int, span: bytes, length: int) -> np.ndarray:
+    """Hashes of a run's windows; equal ones have the same text and the anchor at the same place."""
+    at = np.arange(size)
+    return span_hashes(running_sums(np.frombuffer(span, np.uint8)), at, at + length) ^ mix((offset - at).astype(np.uint64))
 
 
 def _repeated_windows(runs: DataFrame, length: int) -> DataFrame:
@@ -143,11 +155,7 @@ def _repeated_windows(runs: DataFrame, length: int) -> DataFrame:
         def found() -> pa.RecordBatch:
             rows = []
             if len(group) > 1:
-                own = []
-                for offset, size, span in group.values():
-                    at = np.arange(size)
-                    hashes = span_hashes(running_sums(np.frombuffer(span, np.uint8)), at, at + length)
-                    own.append(hashes ^ mix((offset - at).astype(np.uint64)))
+                own = [_window_hashes(*run, length) for run in group.values()]
                 _, place, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
                 again, at = counts[place] > 1, 0
                 for run, hashes in zip(group, own):
@@ -166,11 +174,33 @@ def _repeated_windows(runs: DataFrame, length: int) -> DataFrame:
                 group.setdefault(run, (offset, size, span))
         yield found()
 
-    return (runs.where("span is not null").select("anchor", "run", "offset", "size", "span")
+    return (runs.where("span is not null and not common").select("anchor", "run", "offset", "size", "span")
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(apply, "anchor long, run long, low long, high long"))
 
 
+def _common_windows(runs: DataFrame, length: int) -> DataFrame:
+    """The same as ``_repeated_windows`` for very common anchors, whose windows are spread by their own hash."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(i, 512) for batch in batches for i in range(0, batch.num_rows, 512)):
+            sizes = part["size"].to_numpy()
+            hashes = [_window_hashes(*run, length) for run in zip(*(part[c].to_pylist() for c in ("offset", "size", "span")))]
+            yield pa.record_batch([pa.array(np.repeat(part["anchor"].to_numpy(), sizes)),
+                                   pa.array(np.repeat(part["run"].to_numpy(), sizes)),
+                                   pa.array(np.concatenate([np.arange(n) for n in sizes])),
+                                   pa.array(np.concatenate(hashes).view(np.int64))], ["anchor", "run", "at", "window"])
+
+    windows = (runs.where("span is not null and common").select("anchor", "run", "offset", "size", "span")
+               .mapInArrow(apply, "anchor long, run long, at long, window long"))
+    again = (windows.groupBy("anchor", "window").agg(F.min("run").alias("one"), F.max("run").alias("other"))
+             .where("one <> other").select("anchor", "window"))
+    # Neighbouring windows make one range: their places and their ranks grow alike.
+    rank = F.dense_rank().over(Window.partitionBy("anchor", "run").orderBy("at"))
+    return (windows.join(again, ["anchor", "window"]).withColumn("range", F.col("at") - rank)
+            .groupBy("anchor", "run", "range").agg(F.min("at").alias("low"), (F.max("at") + 1).alias("high"))
+            .drop("range"))
+
+
 def _cut(length: int):
     """Texts with their repeated windows to what is left of them."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +227,8 @@ def _cut(length: int):
     return apply
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
+                    group_runs: int = GROUP_RUNS) -> DataFrame:
     """Every row's text without the bytes of repeated passages.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` (``kept`` as bytes,
@@ -207,7 +238,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    bitmaps = spark.sparkContext.broadcast(_bitmaps(_anchor_counts(docs, length)))
+    bitmaps = spark.sparkContext.broadcast(_bitmaps(_anchor_counts(docs, length), group_runs))
     path = f"{checkpoint_dir(spark).rstrip('/')}/runs-{uuid.uuid4().hex}"
     _marked_runs(keyed, bitmaps, length).write.parquet(path)
     runs = spark.read.parquet(path)
@@ -216,7 +247,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole = (runs.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("high")).where("n > 1")
              .select(*key, F.lit(0).cast("long").alias("low"), "high"))
     windows = (runs.select("doc_id", "text_key", "start", *key).join(
-        whole.unionByName(_repeated_windows(runs, length)), key)
+        whole.unionByName(_repeated_windows(runs, length)).unionByName(_common_windows(runs, length)), key)
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(
             (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("windows"))
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "windows"))

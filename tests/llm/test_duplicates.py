@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from fundrecon.llm import exact_copies as ec, near_copies as nc, repeated_passages as rp
 
@@ -105,9 +106,10 @@ def _without_repeats(texts, length):
         yield doc, len(text), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum()), _sha(kept)
 
 
-def test_repeated_passages(docs, no_docs, texts):
+@pytest.mark.parametrize("group_runs", [rp.GROUP_RUNS, 1])
+def test_repeated_passages(docs, no_docs, texts, group_runs):
     want = sorted(_without_repeats([(i, t.encode()) for i, t in texts], 400), key=repr)
     got = sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, _sha(bytes(r.kept)))
-                  for r in rp.without_repeats(docs).collect()), key=repr)
+                  for r in rp.without_repeats(docs, group_runs=group_runs).collect()), key=repr)
     assert got == want and sum(r[2] for r in want) > 0
     assert rp.without_repeats(no_docs).count() == 0
