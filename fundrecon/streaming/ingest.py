@@ -22,7 +22,7 @@ from fundrecon.session import list_dir
 from fundrecon.sources.position_files import (INGEST_POSITION_FILES_SQL, POSITION_FIELDS, accepted_position_rows,
                                              classify_files)
 from fundrecon.sources.tables import SCHEMAS
-from fundrecon.streaming.latest import BATCH, read_latest, stream_checkpoint, write_batch
+from fundrecon.streaming.latest import BATCH, read_batches, read_latest, stream_checkpoint, write_batch
 
 #: Staged lines are partitioned by a hash bucket of their file path, so a
 #: micro-batch re-reads only the buckets of the files it touched.
@@ -74,13 +74,12 @@ def process_lines_batch(batch: DataFrame, batch_id: int, output: str, fund_list:
                  .join(touched, [FILE_BUCKET, "file_path"], "left_semi")
                  .select("file_path", "line_no", "line")).persist()
         verdicts = classify_files(lines, fund_list, funds_report)
-        write_batch(verdicts.select("file_path", "fund", "report_date", "id_kind", "reason"),
-                    paths["verdicts"], batch_id)
+        written = write_batch(verdicts.select("file_path", "fund", "report_date", "id_kind", "reason"),
+                              paths["verdicts"], batch_id)
         # The committed verdicts of this batch (also those of an earlier attempt
         # when the batch is replayed) drive the parsing: the classification and
         # its check against every stored fund-month run once per batch.
-        committed_verdicts = spark.read.schema(VERDICT_FILE_SCHEMA).parquet(
-            f"{paths['verdicts']}/{BATCH}={batch_id}")
+        committed_verdicts = spark.read.schema(VERDICT_FILE_SCHEMA).parquet(written)
         rows = accepted_position_rows(lines, committed_verdicts)
         write_batch(rows.select(*ROW_COLUMNS), paths["rows"], batch_id)
     finally:
@@ -117,17 +116,15 @@ def read_file_verdicts(spark: SparkSession, output: str) -> DataFrame:
 def read_ingested_rows(spark: SparkSession, output: str) -> DataFrame:
     """Rows of every file whose newest verdict accepts it, from that verdict's batch."""
     paths = _paths(output)
-    verdict_schema = T.StructType(VERDICT_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
     row_schema = _row_schema()
     if not list_dir(spark, paths["verdicts"]):
         return spark.createDataFrame([], row_schema)
-    verdicts = spark.read.schema(verdict_schema).parquet(paths["verdicts"])
+    verdicts = read_batches(spark, paths["verdicts"], VERDICT_SCHEMA)
     newest = verdicts.groupBy("file_path").agg(F.max(BATCH).alias(BATCH))
     accepted = verdicts.join(newest, ["file_path", BATCH], "left_semi").where(F.col("reason").isNull())
     if not list_dir(spark, paths["rows"]):
         return spark.createDataFrame([], row_schema)
-    rows = spark.read.schema(T.StructType(row_schema.fields + [T.StructField(BATCH, T.LongType())])) \
-        .parquet(paths["rows"])
+    rows = read_batches(spark, paths["rows"], row_schema)
     return rows.join(accepted.select("file_path", BATCH), ["file_path", BATCH], "left_semi").select(*ROW_COLUMNS)
 
 

@@ -10,6 +10,7 @@ from fundrecon.sources import position_files as pf
 from fundrecon.sources.tables import read_table
 from fundrecon.streaming.breaks import read_price_breaks, start_price_breaks
 from fundrecon.streaming.ingest import read_file_verdicts, read_ingested_rows, start_position_ingest
+from fundrecon.streaming.latest import read_latest, write_batch
 from fundrecon.streaming.month_end import read_month_end_prices, start_month_end_prices
 from tests.compare import assert_same_rows
 
@@ -81,3 +82,14 @@ def test_position_ingest_stream_matches_batch(spark, tables, duck_cache):
     assert_same_rows(read_ingested_rows(spark, out), duck_cache(tables).sql(pf.INGEST_POSITION_FILES_SQL))
     rejected = read_file_verdicts(spark, out).where("reason IS NOT NULL")
     assert_same_rows(rejected, duck_cache(tables).sql(pf.REJECT_POSITION_FILES_SQL))
+
+
+def test_replayed_batch_replaces_what_a_stopped_attempt_left(spark):
+    root = tempfile.mkdtemp(prefix="stream-replay-")
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    # An attempt that stopped while it committed: one row is there, the success marker is not.
+    batch.where("k = 'a'").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/batch_id=0/attempt=1")
+    for _ in range(2):
+        write_batch(batch, root, 0)
+        assert sorted(map(tuple, read_latest(spark, root, batch.schema, ["k"]).collect())) == [("a", 1), ("b", 2)]
