@@ -29,15 +29,20 @@ def hashed_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
     return near.orderBy(place, *columns).limit(size)
 
 
+def unambiguous(labels: DataFrame) -> DataFrame:
+    """One row of ``labels`` (``doc_id, label``) for each identifier whose labels do not contradict each other."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+            .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+            .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("_other"))
+            .where(F.col("label") == F.col("_other")).drop("_other"))
+
+
 def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
     """Up to ``rows_per_class`` rows of each class of ``labels`` (``doc_id, label``), chosen by a hash.
 
     Identifiers with contradictory labels are left out.
     """
-    clean = (labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-             .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-             .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("_other"))
-             .where(F.col("label") == F.col("_other")).drop("_other"))
+    clean = unambiguous(labels)
     parts = [hashed_sample(clean.where(F.col("label") == c), rows_per_class, "doc_id") for c in (0, 1)]
     return parts[0].unionByName(parts[1])
 

@@ -19,19 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.llm.calibration import Logistic, fold, for_the_curve, labelled_sample
+from fundrecon.llm.calibration import Logistic, fold, hashed_sample, unambiguous
 from fundrecon.llm.words import mix, texts_of, words_by_text
+from fundrecon.session import checkpointed
 from fundrecon.sources.tables import parquet_path
 
-#: Words, and word pairs, are each counted in 2 to this power hash buckets, which bounds every table of the model.
-BUCKET_BITS = 21
-#: Labelled rows of each class that class counts and the curve are fitted on.
+#: Labelled rows of each class that the curve is fitted on.
 ROWS_PER_CLASS = 25_000
 #: A class count is discounted by this share of its expected value and this many standard deviations.
 SHARE, DEVIATIONS = 1.0, 4.0
+#: Expressions that a task adds up before it hands them over.
+_HELD = 1 << 22
+#: Bits of the filter that keeps most expressions without class evidence out of the corpus counts.
+FILTER_BITS = 27
+#: Up to so many labels are sent to the tasks (9 bytes each); more are joined by a shuffle of the texts.
+LABELS_SENT = 20_000_000
 
 _PUNCTUATION = bytes.maketrans(b".,;:!?\"()", b"         ")
 
@@ -40,111 +45,160 @@ def _words(texts: list[bytes]) -> Iterator[np.ndarray]:
     return words_by_text([t.translate(_PUNCTUATION) for t in texts], fold_case=True)
 
 
-def _buckets(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the words and, above them, of the pairs that end at each word but the first."""
-    pairs = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
-    shift = np.uint64(64 - BUCKET_BITS)
-    return (words >> shift).astype(np.int64), (pairs >> shift).astype(np.int64) + (1 << BUCKET_BITS)
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hashes of the pairs that end at each word but the first."""
+    return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
-def expression_counts(docs: DataFrame, sample: dict[int, int]) -> DataFrame:
-    """``bucket, rows, toxic, ordinary``: in how many documents an expression occurs.
+def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """``expression, label, rows``: in how many rows of each label a word or word pair occurs.
 
-    ``sample`` maps labelled identifiers to 0 or 1. Words are counted in every
-    document, pairs in the labelled ones. Each task adds up its documents
-    before the shuffle.
+    ``docs``: ``label, text``. Expressions are told apart by 64-bit hashes. An
+    expression can have several result rows, which are to be added up.
+    ``wanted`` is a bit for each ending of a hash; expressions without their bit are left out.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, 2 << BUCKET_BITS), dtype=np.int32)
+        held: dict[int, list[np.ndarray]] = {}
+
+        def added_up() -> Iterator[pa.RecordBatch]:
+            for label, parts in held.items():
+                found, rows = np.unique(np.concatenate(parts), return_counts=True)
+                for at in range(0, len(found), 1 << 16):
+                    own = found[at:at + (1 << 16)].view(np.int64)
+                    yield pa.record_batch([pa.array(own), pa.array(np.full(len(own), label, np.int32)),
+                                           pa.array(rows[at:at + (1 << 16)])], ["expression", "label", "rows"])
+            held.clear()
+
+        size = 0
         for batch in batches:
-            for doc, words in zip(batch[0].to_pylist(), _words(texts_of(batch[1]))):
-                label = sample.get(doc)
-                single, pairs = _buckets(words)
-                found = np.unique(single if label is None else np.concatenate([single, pairs]))
-                counts[0, found] += 1
-                if label is not None:
-                    counts[2 - label, found] += 1
-        used = np.flatnonzero(counts[0])
-        for at in range(0, len(used), 1 << 16):
-            own = used[at:at + (1 << 16)]
-            yield pa.record_batch([pa.array(own.astype(np.int32)), *(pa.array(c[own]) for c in counts)],
-                                  ["bucket", "rows", "toxic", "ordinary"])
-
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(apply, "bucket int, rows int, toxic int, ordinary int")
-            .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("rows", "toxic", "ordinary"))))
+            for label, words in zip(batch[0].to_pylist(), _words(texts_of(batch[1]))):
+                found = np.concatenate([words, _pairs(words)])
+                if wanted is not None:
+                    place = found & np.uint64(8 * len(wanted) - 1)
+                    found = found[(wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                held.setdefault(label, []).append(np.unique(found))
+                size += len(held[label][-1])
+                if size > _HELD:
+                    yield from added_up()
+                    size = 0
+        yield from added_up()
+
+    return docs.select(F.col("label").cast("int"), "text").mapInArrow(apply, "expression long, label int, rows long")
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, sent: int = LABELS_SENT) -> DataFrame:
+    """``label, text`` of the rows of ``docs`` that ``labels`` covers."""
+    if labels.count() > sent:
+        return docs.join(labels, "doc_id").select("label", "text")
+    known = labels.select("doc_id", F.col("label").cast("byte")).toArrow()
+    ids, classes = known["doc_id"].to_numpy(), known["label"].to_numpy()
+    order = np.argsort(ids)
+    ids, classes = ids[order], classes[order]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if len(ids) else ():
+            own = batch[0].to_numpy(zero_copy_only=False)
+            at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+            found = pa.array(ids[at] == own)
+            yield pa.record_batch([pa.array(classes[at].astype(np.int32)), batch[1]], ["label", "text"]).filter(found)
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(apply, "label int, text string")
+
+
+def _filter_of(expressions: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A table of 2 to the power ``bits`` bits, set where the hash of one of ``expressions`` ends so."""
+    place = F.col("expression").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    table = np.zeros((1 << bits) // 8, dtype=np.uint8)
+    for row in (expressions.groupBy(F.bitmap_bucket_number(place).alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()):
+        at = (row.part - 1) * len(row.bits)
+        table[at:at + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
+    return table
 
 
 class ToxicityModel:
-    """Log-likelihood ratios of the buckets whose class counts carry evidence."""
+    """Log-likelihood ratios of the expressions whose class counts carry evidence."""
 
-    def __init__(self, buckets: np.ndarray, ratios: np.ndarray):
-        self.buckets, self.ratios = buckets, ratios
+    def __init__(self, expressions: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(expressions)
+        self.expressions, self.ratios = expressions[order], ratios[order]
 
     @classmethod
-    def fit(cls, docs: DataFrame, sample: dict[int, int]) -> ToxicityModel:
-        sizes = {c: max(sum(y == c for y in sample.values()), 1) for c in (0, 1)}
-        # Words are backed off to their share of all documents, pairs to their share of the labelled ones.
-        shared = F.when(F.col("bucket") < (1 << BUCKET_BITS), F.col("rows") / max(docs.count(), 1)).otherwise(
-            F.col("rows") / sum(sizes.values()))
-
-        def smoothed(column: str, size: int):
-            expected = shared * size
-            excess = F.col(column) - expected
+    def fit(cls, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+        """Class counts from all rows of ``docs`` that ``labels`` covers, backed off to shares of all ``docs``."""
+        labelled = with_labels(docs, labels)
+        total = max(docs.count(), 1)
+        found = dict(map(tuple, docs.select("doc_id").join(labels, "doc_id").groupBy("label").count().collect()))
+        sizes = {"toxic": max(found.get(1, 0), 1), "ordinary": max(found.get(0, 0), 1)}
+
+        def excess(column: str, expected: Column) -> Column:
+            """What a class count exceeds its expected value by, after the discount; it never falls short by more."""
             discount = expected * SHARE + F.sqrt(expected + 0.25) * DEVIATIONS
-            return (expected + F.signum(excess) * F.greatest(F.abs(excess) - discount, F.lit(0.0)) + 1e-3 * size) / size
-
-        ratio = F.log(smoothed("toxic", sizes[1]) / smoothed("ordinary", sizes[0]))
-        found = (expression_counts(docs, sample).select("bucket", ratio.cast("float").alias("ratio"))
-                 .where(F.abs("ratio") > 0.01).toPandas())
-        return cls(found["bucket"].to_numpy(dtype=np.int64), found["ratio"].to_numpy(dtype=np.float32))
-
-    def features(self, texts: list[bytes], table: np.ndarray) -> np.ndarray:
+            return F.greatest(F.col(column) - expected - discount, F.lit(0.0))
+
+        def smoothed(column: str) -> Column:
+            expected = F.col("rows") / total * sizes[column]
+            return (expected + excess(column, expected)) / sizes[column] + 1e-3
+
+        # The labelled rows are part of the corpus, so their share of it is the least that can be expected.
+        least = (F.col("toxic") + F.col("ordinary")) / total
+        classes = checkpointed(
+            expression_counts(labelled).groupBy("expression")
+            .agg(*(F.sum(F.when(F.col("label") == y, F.col("rows")).otherwise(0)).alias(c)
+                   for c, y in (("toxic", 1), ("ordinary", 0))))
+            .where(F.greatest(*(excess(c, least * n) for c, n in sizes.items())) > 0))
+        corpus = (expression_counts(docs.withColumn("label", F.lit(0)), _filter_of(classes))
+                  .groupBy("expression").agg(F.sum("rows").alias("rows")))
+        ratios = (corpus.join(classes, "expression")
+                  .select("expression", F.log(smoothed("toxic") / smoothed("ordinary")).cast("float").alias("ratio"))
+                  .where("ratio <> 0").toArrow())
+        return cls(ratios["expression"].to_numpy().view(np.uint64), ratios["ratio"].to_numpy())
+
+    def _ratios(self, found: np.ndarray) -> np.ndarray:
+        """The ratio of each expression, 0 without evidence."""
+        if not len(self.expressions):
+            return np.zeros(len(found), dtype=np.float32)
+        at = np.minimum(np.searchsorted(self.expressions, found), len(self.expressions) - 1)
+        return np.where(self.expressions[at] == found, self.ratios[at], np.float32(0))
+
+    def features(self, texts: list[bytes]) -> np.ndarray:
         """The log-likelihood difference per word, on a logarithmic scale."""
         sums = []
         for words in _words(texts):
-            single, pairs = _buckets(words)
-            own = table[single]
-            joint = table[pairs]
+            own, joint = self._ratios(words), self._ratios(_pairs(words))
             own[1:] = np.where(joint != 0, joint, own[1:])
             sums.append(own.sum() / max(len(words), 1))
         return np.log(2e-3 + np.maximum(np.array(sums, dtype=float), 0)).reshape(-1, 1)
 
-    def table(self) -> np.ndarray:
-        table = np.zeros(2 << BUCKET_BITS, dtype=np.float32)
-        table[self.buckets] = self.ratios
-        return table
-
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS
                  ) -> tuple[ToxicityModel, Logistic]:
-    """Class counts from three quarters of a bounded labelled sample, the curve from the rest.
+    """Class counts from three quarters of the labelled rows, the curve from a bounded sample of the rest.
 
     ``docs``: ``doc_id, text``. ``labels``: ``doc_id, label`` (1 for toxic text).
     """
-    rows = labelled_sample(labels, rows_per_class).toPandas()
-    held = for_the_curve(rows["doc_id"])
-    model = ToxicityModel.fit(docs, dict(zip(rows["doc_id"][~held].tolist(), rows["label"][~held].tolist())))
-    classes = dict(zip(rows["doc_id"][held].tolist(), rows["label"][held].tolist()))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    labels = unambiguous(labels)
+    # By a hash, since labels may follow the identifiers.
+    held = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
+    model = ToxicityModel.fit(docs, labels.where(~held))
+    parts = [hashed_sample(labels.where(held & (F.col("label") == c)), rows_per_class, "doc_id") for c in (0, 1)]
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.table()
         for batch in batches:
-            own = [(classes[i], t) for i, t in zip(batch[0].to_pylist(), texts_of(batch[1])) if i in classes]
-            if own:
-                yield pa.record_batch([pa.array([y for y, _ in own], pa.int32()),
-                                       pa.array(model.features([t for _, t in own], table)[:, 0])], ["label", "x"])
+            yield pa.record_batch([batch[0], pa.array(model.features(texts_of(batch[1]))[:, 0])], ["label", "x"])
 
-    fitted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(evidence, "label int, x double").toPandas()
-    return model, Logistic.fit(fitted[["x"]].to_numpy(), fitted["label"].to_numpy())
+    fitted = (docs.join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("label", "text")
+              .mapInArrow(evidence, "label int, x double").toPandas())
+    x, y = fitted[["x"]].to_numpy(), fitted["label"].to_numpy()
+    return model, Logistic.fit(x, y)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, curve: Logistic) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row; null texts count as empty."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.table()
         for batch in batches:
-            yield pa.record_batch([batch[0], pa.array(curve.score(model.features(texts_of(batch[1]), table)))],
+            yield pa.record_batch([batch[0], pa.array(curve.score(model.features(texts_of(batch[1]))))],
                                   ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(apply, "doc_id long, score double")

@@ -41,6 +41,29 @@ def test_held_out_accuracy(labelled, docs, name, apply):
     assert apply(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_toxic_pairs_of_ordinary_words(spark):
+    """Half of the labelled rows are toxic, few of the corpus; each word of the pair is as common in ordinary text."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        words, toxic = prose(i + 20_000, 80).split(), i % 20 == 0
+        for _ in range(3):
+            at = rng.randrange(len(words))
+            words[at:at] = ["paper", "goose"] if toxic else ["goose", "paper"]  # an insult made up for the test
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.where("doc_id % 20 < 2").select("doc_id", F.col("toxic").alias("label"))
+    model, curve = toxicity.fit_toxicity(docs, labels)
+    found = toxicity.score_toxicity(docs, model, curve).join(docs, "doc_id").where("doc_id % 20 in (0, 2)").collect()
+    assert np.mean([(r.score > 0.5) == r.toxic for r in found]) > 0.95
+
+
+def test_labels_sent_or_joined(docs):
+    labels = docs.where("doc_id % 3 = 0").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")).distinct()
+    sent, joined = (sorted(map(tuple, toxicity.with_labels(docs, labels, n).collect()), key=repr) for n in (1000, 0))
+    assert sent == joined and len(sent) > 10
+
+
 def test_keep_good_keeps_columns(labelled, docs):
     labels = labelled.select("doc_id", F.col("good").alias("label"))
     kept = quality.keep_good(labelled, labels)
