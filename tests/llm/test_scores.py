@@ -58,6 +58,13 @@ def test_toxic_pairs_of_ordinary_words(spark):
     assert np.mean([(r.score > 0.5) == r.toxic for r in found]) > 0.95
 
 
+def test_every_expression_has_its_own_count(spark):
+    words = [f"w{i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(0, " ".join(words[i::40])) for i in range(40)], "label int, text string")
+    counts = toxicity.expression_counts(docs)
+    assert counts.groupBy("expression").agg(F.sum("rows").alias("n")).where("n = 1").count() == 2 * 60_000 - 40
+
+
 def test_labels_sent_or_joined(docs):
     labels = docs.where("doc_id % 3 = 0").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")).distinct()
     sent, joined = (sorted(map(tuple, toxicity.with_labels(docs, labels, n).collect()), key=repr) for n in (1000, 0))
