@@ -66,21 +66,26 @@ class Logistic:
         return np.concatenate([np.ones((len(z), 1)), z, z ** 2], axis=1)
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 0.5, steps: int = 50) -> Logistic:
-        """Newton's method; without rows of both classes every score is the (smoothed) share of class 1."""
+    def fit(cls, x: np.ndarray, y: np.ndarray, row_weights: np.ndarray | None = None, penalty: float = 0.5,
+            steps: int = 50) -> Logistic:
+        """Newton's method; without rows of both classes every score is the (smoothed) share of class 1.
+
+        Only the proportions of ``row_weights`` matter.
+        """
         x = np.asarray(x, dtype=float)
+        counts = np.ones(len(y)) if row_weights is None else row_weights * (len(y) / max(row_weights.sum(), 1e-9))
         mean, scale = (x.mean(axis=0), x.std(axis=0) + 1e-9) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
         z = cls._design(x, mean, scale)
         weights = np.zeros(z.shape[1])
-        share = (np.sum(y) + 1) / (len(y) + 2)
+        share = (np.sum(counts * y) + 1) / (len(y) + 2)
         weights[0] = np.log(share / (1 - share))
         if 0 < np.sum(y) < len(y):
             ridge = penalty * np.eye(len(weights))
             ridge[0, 0] = 1e-6
             for _ in range(steps):
                 p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-                slope = z.T @ (p - y) + ridge @ weights
-                bend = (z * (p * (1 - p))[:, None]).T @ z + ridge
+                slope = z.T @ (counts * (p - y)) + ridge @ weights
+                bend = (z * (counts * p * (1 - p))[:, None]).T @ z + ridge
                 step = np.linalg.solve(bend, slope)
                 weights -= np.clip(step, -2, 2)
                 if np.abs(step).max() < 1e-8:

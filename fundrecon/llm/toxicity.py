@@ -191,7 +191,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
     fitted = (docs.join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("label", "text")
               .mapInArrow(evidence, "label int, x double").toPandas())
     x, y = fitted[["x"]].to_numpy(), fitted["label"].to_numpy()
-    return model, Logistic.fit(x, y)
+    # The sample's bound must not change the mix of the classes.
+    sizes = dict(map(tuple, labels.groupBy("label").count().collect()))
+    weights = np.array([sizes[c] / max(np.sum(y == c), 1) for c in y.tolist()], dtype=float)
+    return model, Logistic.fit(x, y, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, curve: Logistic) -> DataFrame:

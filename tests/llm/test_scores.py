@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundrecon.llm import mixing, quality, rule_outliers as ro, toxicity
+from fundrecon.llm.calibration import Logistic
 from tests.llm.conftest import prose
 
 INSULTS = ["grumblehead", "nitwitty", "oafling"]  # made up for the tests
@@ -71,6 +72,15 @@ def test_labels_sent_or_joined(docs):
     assert sent == joined and len(sent) > 10
 
 
+def test_row_weights_stand_for_repeated_rows():
+    x, y = np.random.default_rng(4).normal(size=(60, 1)), np.arange(60) % 2
+    x[:, 0] += y
+    times = np.where(y == 1, 1, 9)
+    repeated = Logistic.fit(np.repeat(x, times, axis=0), np.repeat(y, times), penalty=0)
+    weighted = Logistic.fit(x, y, times.astype(float), penalty=0)
+    assert np.allclose(weighted.score(x), repeated.score(x), atol=1e-4)
+
+
 def test_keep_good_keeps_columns(labelled, docs):
     labels = labelled.select("doc_id", F.col("good").alias("label"))
     kept = quality.keep_good(labelled, labels)
