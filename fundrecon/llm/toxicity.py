@@ -1,4 +1,4 @@
-"""Toxicity from class-conditional Kneser-Ney models of words and word pairs.
+"""Toxicity from the shares of toxic and ordinary documents that hold a word or word pair.
 
 As in Kneser-Ney smoothing, an expression counts once for each context it
 occurs in; the context is the document, so copied or repeated phrases do not
