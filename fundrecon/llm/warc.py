@@ -12,6 +12,7 @@ records that start inside its range; the last one is read past its end.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -107,18 +108,38 @@ class _Source:
             self.data, self.at = self.data[at - self.at:], at
 
 
+def _begins_record(member: bytes) -> bool:
+    """Whether the beginning of a member that cannot be unpacked as a whole is that of a WARC record."""
+    unpacker, out = zlib.decompressobj(31), b""
+    try:
+        for i in range(len(member)):
+            out += unpacker.decompress(member[i:i + 1])
+            if len(out) >= 5:
+                break
+    except zlib.error:
+        pass
+    return out.startswith(b"WARC/")
+
+
 def _unpack(source: _Source, at: int) -> tuple[bytes, int] | None:
-    """The WARC record whose member starts at ``at`` and where the member ends; None if there is none."""
+    """The WARC record whose member starts at ``at`` and where the member ends; None if there is none.
+
+    A record that is damaged or cut off is an error.
+    """
     unpacker, out, place, size = zlib.decompressobj(31), [], at, 1 << 12
+    head = b""
     while not unpacker.eof:
         source.until(place + 1)
         chunk = source.data[place - source.at:place - source.at + size]
         size = min(2 * size, _BLOCK)
-        if not chunk:
-            return None
+        head = head or chunk
         try:
+            if not chunk:
+                raise zlib.error("the file ends within the member")
             out.append(unpacker.decompress(chunk))
-        except zlib.error:
+        except zlib.error as e:
+            if _begins_record(head):
+                raise ValueError(f"the WARC record at byte {at} cannot be unpacked: {e}") from e
             return None
         place += len(chunk) - len(unpacker.unused_data)
         if len(out) == 1 and out[0] and not out[0].startswith(b"WARC/"[:len(out[0])]):
@@ -160,11 +181,16 @@ def _number(value: str | None) -> int | None:
 def _fields(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     h = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
+    payload = rest[:int(h.get("content-length", 0))]
+    if h.get("warc-type") == "revisit":
+        # The payload is in the record referred to.
+        digest = h.get("warc-payload-digest", "").removeprefix("sha256:")
+        size = int(h.get("x-payload-length", h.get("content-length", 0)))
+    else:
+        digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
     return {"page_id": _number(h.get("warc-record-id")), "url": h.get("warc-target-uri"),
             "record_type": h.get("warc-type"), "refers_to": _number(h.get("warc-refers-to")),
-            "payload_digest": h.get("warc-payload-digest", "").removeprefix("sha256:"),
-            "payload_bytes": int(h.get("x-payload-length", h.get("content-length", 0))),
-            "payload": rest[:int(h.get("content-length", 0))]}
+            "payload_digest": digest, "payload_bytes": size, "payload": payload}
 
 
 def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:

@@ -98,3 +98,23 @@ def test_false_magic_is_not_a_record():
     cuts = [0, 20, 90, len(data) // 2, len(data)]
     parts = [list(warc.records_in_range(io.BytesIO(data), a, b)) for a, b in zip(cuts, cuts[1:])]
     assert sum(parts, []) == [record] * 3
+
+
+def test_digest_and_length_are_those_of_the_payload():
+    # A header made up for the test that does not match its payload.
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha256:00\r\nX-Payload-Length: 9\r\n"
+              b"Content-Length: 3\r\n\r\nabc\r\n\r\n")
+    got = warc._fields(record)
+    assert (got["payload_digest"], got["payload_bytes"]) == (hashlib.sha256(b"abc").hexdigest(), 3)
+
+
+@pytest.mark.parametrize("size", [50, 60_000])
+def test_damaged_records_are_an_error(size):
+    # Damage made up for the test: one archive is cut off, one has a changed checksum.
+    noise = np.random.default_rng(2).integers(0, 256, size, dtype=np.uint8).tobytes()
+    packer = zlib.compressobj(wbits=31)
+    member = packer.compress(b"WARC/1.1\r\n\r\n" + noise) + packer.flush()
+    assert len(list(warc.records_in_range(io.BytesIO(member * 2), 0, 2 * len(member)))) == 2
+    for data in (member + member[:-20], member + member[:-8] + bytes(8)):
+        with pytest.raises(ValueError, match="cannot be unpacked"):
+            list(warc.records_in_range(io.BytesIO(data), 0, len(data)))
