@@ -23,7 +23,7 @@ from fundrecon.llm.calibration import Logistic, fold, for_the_curve, labelled_sa
 from fundrecon.llm.words import texts_of
 from fundrecon.sources.tables import parquet_path
 
-#: Labelled rows of each class that the classifier is fitted on, and bytes read of each for the dictionaries.
+#: Labelled rows of each class that the classifier is fitted on, and bytes of the pieces that dictionaries learn from.
 ROWS_PER_CLASS, SAMPLE_BYTES = 2500, 8000
 DICTIONARY_BYTES = 64 << 10
 
@@ -44,7 +44,8 @@ class CompressionEvidence:
     @classmethod
     def fit(cls, texts: list[bytes], labels: np.ndarray) -> CompressionEvidence:
         views = list(zip(*map(_views, texts)))
-        return cls([tuple(cls._dictionary([t[:SAMPLE_BYTES] for t, y in zip(view, labels) if y == c])
+        return cls([tuple(cls._dictionary([t[at:at + SAMPLE_BYTES] for t, y in zip(view, labels) if y == c
+                                           for at in range(0, max(len(t), 1), SAMPLE_BYTES)])
                           for c in (0, 1)) for view in views] if texts else [(b"", b"")] * 2)
 
     @staticmethod

@@ -81,6 +81,13 @@ def test_row_weights_stand_for_repeated_rows():
     assert np.allclose(weighted.score(x), repeated.score(x), atol=1e-4)
 
 
+def test_dictionaries_learn_from_whole_texts():
+    junk = b"#%|late junk|%#"  # made up for the test
+    texts = [prose(1, 3000).encode() + junk, prose(2, 3000).encode()]
+    (bad, good), _ = quality.CompressionEvidence.fit(texts, np.array([0, 1])).dictionaries
+    assert len(texts[0]) > 2 * quality.SAMPLE_BYTES and junk in bad and junk not in good
+
+
 def test_keep_good_keeps_columns(labelled, docs):
     labels = labelled.select("doc_id", F.col("good").alias("label"))
     kept = quality.keep_good(labelled, labels)
