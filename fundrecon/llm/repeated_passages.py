@@ -257,6 +257,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without passages of 400 bytes that occur twice; what is left is given by its SHA-256."""
+    """All documents without passages of 400 bytes that occur twice.
+
+    What is left comes with its SHA-256. In the text, bytes of a character that
+    a cut divided are shown by the replacement character.
+    """
     cut = without_repeats(spark.read.parquet(parquet_path(folder, "documents")))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

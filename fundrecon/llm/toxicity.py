@@ -1,4 +1,4 @@
-"""Toxicity from the shares of toxic and ordinary documents that hold a word or word pair.
+"""Toxicity from the shares of toxic and ordinary documents that hold a word, a word pair or the beginning of a word.
 
 As in Kneser-Ney smoothing, an expression counts once for each context it
 occurs in; the context is the document, so copied or repeated phrases do not
@@ -7,7 +7,8 @@ The toxic and the ordinary model each take the labelled counts, discount them
 by what sampling error explains, and fill the rest from the shared counts. Rare
 expressions therefore have equal likelihood in both models, and only
 expressions with class evidence tell the models apart. A word pair with
-evidence is used as such, otherwise its last word is.
+evidence is used as such, otherwise its last word is, and a word too rare for
+evidence of its own counts by its beginning, which it shares with other forms.
 
 A text's score is the difference of its two log-likelihoods per word, turned
 into a probability by a logistic curve fitted on other labelled rows.
@@ -32,7 +33,9 @@ ROWS_PER_CLASS = 25_000
 #: A class count is discounted by this share of its expected value and this many standard deviations.
 SHARE, DEVIATIONS = 1.0, 4.0
 #: Expressions that a task adds up before it hands them over.
-_HELD = 1 << 22
+_HELD = 1 << 20
+#: Bytes of a word's beginning.
+LEAD = 6
 #: Bits of the filter that keeps most expressions without class evidence out of the corpus counts.
 FILTER_BITS = 27
 #: Up to so many labels are sent to the tasks (9 bytes each); more are joined by a shuffle of the texts.
@@ -41,8 +44,11 @@ LABELS_SENT = 20_000_000
 _PUNCTUATION = bytes.maketrans(b".,;:!?\"()", b"         ")
 
 
-def _words(texts: list[bytes]) -> Iterator[np.ndarray]:
-    return words_by_text([t.translate(_PUNCTUATION) for t in texts], fold_case=True)
+def _words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text the hashes of its words, and of their beginnings (0 for words that are no longer)."""
+    plain = [t.translate(_PUNCTUATION) for t in texts]
+    for words, leads in zip(words_by_text(plain, fold_case=True), words_by_text(plain, fold_case=True, lead=LEAD)):
+        yield words, np.where(leads != words, mix(leads ^ np.uint64(0x94D049BB133111EB)), np.uint64(0))
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -51,7 +57,7 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 
 def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``expression, label, rows``: in how many rows of each label a word or word pair occurs.
+    """``expression, label, rows``: in how many rows of each label a word, word pair or beginning of a word occurs.
 
     ``docs``: ``label, text``. Expressions are told apart by 64-bit hashes. An
     expression can have several result rows, which are to be added up.
@@ -71,8 +77,8 @@ def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None) -> Data
 
         size = 0
         for batch in batches:
-            for label, words in zip(batch[0].to_pylist(), _words(texts_of(batch[1]))):
-                found = np.concatenate([words, _pairs(words)])
+            for label, (words, leads) in zip(batch[0].to_pylist(), _words(texts_of(batch[1]))):
+                found = np.concatenate([words, _pairs(words), leads[leads != 0]])
                 if wanted is not None:
                     place = found & np.uint64(8 * len(wanted) - 1)
                     found = found[(wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
@@ -164,8 +170,9 @@ class ToxicityModel:
     def features(self, texts: list[bytes]) -> np.ndarray:
         """The log-likelihood difference per word, on a logarithmic scale."""
         sums = []
-        for words in _words(texts):
-            own, joint = self._ratios(words), self._ratios(_pairs(words))
+        for words, leads in _words(texts):
+            own, joint, lead = self._ratios(words), self._ratios(_pairs(words)), self._ratios(leads)
+            own = np.where(own != 0, own, lead)
             own[1:] = np.where(joint != 0, joint, own[1:])
             sums.append(own.sum() / max(len(words), 1))
         return np.log(2e-3 + np.maximum(np.array(sums, dtype=float), 0)).reshape(-1, 1)

@@ -57,15 +57,20 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
 
 
-def _window_words(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _window_words(data: np.ndarray, codes: np.ndarray, lead: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     gaps = np.concatenate(([True], _IS_SPACE[data], [True]))
     edges = np.flatnonzero(gaps[1:] != gaps[:-1])
     starts, ends = edges[::2], edges[1::2]
-    return span_hashes(running_sums(data, codes), starts, ends), starts, ends
+    until = ends if lead is None else np.minimum(ends, starts + lead)
+    return span_hashes(running_sums(data, codes), starts, until), starts, ends
 
 
-def hash_words(text: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end offset of every word; ``fold_case`` reads A-Z as a-z."""
+def hash_words(text: bytes, fold_case: bool = False, lead: int | None = None
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end offset of every word.
+
+    ``fold_case`` reads A-Z as a-z. With ``lead`` only so many first bytes of a word are hashed.
+    """
     data = np.frombuffer(text, dtype=np.uint8)
     codes = _FOLDED_CODES if fold_case else _BYTE_CODES
     found: list[tuple[np.ndarray, ...]] = []
@@ -79,7 +84,7 @@ def hash_words(text: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.nda
                 spaces = np.flatnonzero(_IS_SPACE[data[end:end + WINDOW]]) + (end - at)
                 end += WINDOW
             end = at + int(spaces[-1]) + 1 if len(spaces) else len(data)
-        hashes, starts, ends = _window_words(data[at:end], codes)
+        hashes, starts, ends = _window_words(data[at:end], codes, lead)
         found.append((hashes, starts + at, ends + at))
         at = end
     if not found:
@@ -105,10 +110,10 @@ def slices_of(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def words_by_text(texts: list[bytes], fold_case: bool = False) -> Iterator[np.ndarray]:
+def words_by_text(texts: list[bytes], fold_case: bool = False, lead: int | None = None) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order. Short texts are hashed together."""
     for at, end in slices_of(texts):
-        hashes, starts, _ = hash_words(b"\n".join(texts[at:end]), fold_case)
+        hashes, starts, _ = hash_words(b"\n".join(texts[at:end]), fold_case, lead)
         lengths = np.fromiter((len(t) + 1 for t in texts[at:end]), np.int64, end - at)
         before = 0
         for cut in np.searchsorted(starts, np.cumsum(lengths)):
