@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundrecon.llm.calibration import Logistic, fold, hashed_sample, unambiguous
-from fundrecon.llm.words import mix, texts_of, words_by_text
+from fundrecon.llm.words import mix, parts_of, texts_of, words_by_text
 from fundrecon.session import checkpointed
 from fundrecon.sources.tables import parquet_path
 
@@ -56,11 +56,12 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
-def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None, labelled=None) -> DataFrame:
     """``expression, label, rows``: in how many rows of each label a word, word pair or beginning of a word occurs.
 
-    ``docs``: ``label, text``. Expressions are told apart by 64-bit hashes. An
-    expression can have several result rows, which are to be added up.
+    ``docs``: ``label, text``, or what ``labelled`` turns into them, batch by batch.
+    Expressions are told apart by 64-bit hashes. An expression can have several
+    result rows, which are to be added up.
     ``wanted`` is a bit for each ending of a hash; expressions without their bit are left out.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +77,7 @@ def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None) -> Data
             held.clear()
 
         size = 0
-        for batch in batches:
+        for batch in parts_of(labelled(batches) if labelled else batches):
             for label, (words, leads) in zip(batch[0].to_pylist(), _words(texts_of(batch[1]))):
                 found = np.concatenate([words, _pairs(words), leads[leads != 0]])
                 if wanted is not None:
@@ -89,26 +90,27 @@ def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None) -> Data
                     size = 0
         yield from added_up()
 
-    return docs.select(F.col("label").cast("int"), "text").mapInArrow(apply, "expression long, label int, rows long")
+    return docs.mapInArrow(apply, "expression long, label int, rows long")
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, sent: int = LABELS_SENT) -> DataFrame:
-    """``label, text`` of the rows of ``docs`` that ``labels`` covers."""
+def class_counts(docs: DataFrame, labels: DataFrame, sent: int = LABELS_SENT) -> DataFrame:
+    """``expression_counts`` of the rows of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) covers."""
     if labels.count() > sent:
-        return docs.join(labels, "doc_id").select("label", "text")
+        return expression_counts(docs.join(labels, "doc_id").select(F.col("label").cast("int"), "text"))
     known = labels.select("doc_id", F.col("label").cast("byte")).toArrow()
     ids, classes = known["doc_id"].to_numpy(), known["label"].to_numpy()
     order = np.argsort(ids)
     ids, classes = ids[order], classes[order]
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches if len(ids) else ():
             own = batch[0].to_numpy(zero_copy_only=False)
             at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
             found = pa.array(ids[at] == own)
             yield pa.record_batch([pa.array(classes[at].astype(np.int32)), batch[1]], ["label", "text"]).filter(found)
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(apply, "label int, text string")
+    # In the same step as the counting, so that a task needs one Python worker only.
+    return expression_counts(docs.where("doc_id is not null").select("doc_id", "text"), labelled=labelled)
 
 
 def _filter_of(expressions: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
@@ -132,7 +134,6 @@ class ToxicityModel:
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Class counts from all rows of ``docs`` that ``labels`` covers, backed off to shares of all ``docs``."""
-        labelled = with_labels(docs, labels)
         total = max(docs.count(), 1)
         found = dict(map(tuple, docs.select("doc_id").join(labels, "doc_id").groupBy("label").count().collect()))
         sizes = {"toxic": max(found.get(1, 0), 1), "ordinary": max(found.get(0, 0), 1)}
@@ -149,11 +150,11 @@ class ToxicityModel:
         # The labelled rows are part of the corpus, so their share of it is the least that can be expected.
         least = (F.col("toxic") + F.col("ordinary")) / total
         classes = checkpointed(
-            expression_counts(labelled).groupBy("expression")
+            class_counts(docs, labels).groupBy("expression")
             .agg(*(F.sum(F.when(F.col("label") == y, F.col("rows")).otherwise(0)).alias(c)
                    for c, y in (("toxic", 1), ("ordinary", 0))))
             .where(F.greatest(*(excess(c, least * n) for c, n in sizes.items())) > 0))
-        corpus = (expression_counts(docs.withColumn("label", F.lit(0)), _filter_of(classes))
+        corpus = (expression_counts(docs.select(F.lit(0).alias("label"), "text"), _filter_of(classes))
                   .groupBy("expression").agg(F.sum("rows").alias("rows")))
         ratios = (corpus.join(classes, "expression")
                   .select("expression", F.log(smoothed("toxic") / smoothed("ordinary")).cast("float").alias("ratio"))
@@ -192,7 +193,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
     parts = [hashed_sample(labels.where(held & (F.col("label") == c)), rows_per_class, "doc_id") for c in (0, 1)]
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches):
             yield pa.record_batch([batch[0], pa.array(model.features(texts_of(batch[1]))[:, 0])], ["label", "x"])
 
     fitted = (docs.join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("label", "text")
@@ -207,7 +208,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
 def score_toxicity(docs: DataFrame, model: ToxicityModel, curve: Logistic) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row; null texts count as empty."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches):
             yield pa.record_batch([batch[0], pa.array(curve.score(model.features(texts_of(batch[1]))))],
                                   ["doc_id", "score"])
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes of text hashed at once.
 WINDOW = 1 << 20
@@ -98,6 +99,13 @@ def texts_of(column) -> list[bytes]:
     return [x or b"" for x in column.cast("binary").to_pylist()]
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of up to ``rows`` rows, so that few texts are copied out of Arrow at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def slices_of(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts with up to ``WINDOW`` bytes together, or one longer text."""
     at = 0

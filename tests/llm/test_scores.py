@@ -68,8 +68,9 @@ def test_every_expression_has_its_own_count(spark):
 
 def test_labels_sent_or_joined(docs):
     labels = docs.where("doc_id % 3 = 0").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")).distinct()
-    sent, joined = (sorted(map(tuple, toxicity.with_labels(docs, labels, n).collect()), key=repr) for n in (1000, 0))
-    assert sent == joined and len(sent) > 10
+    sent, joined = (sorted(map(tuple, toxicity.class_counts(docs, labels, n).groupBy("expression", "label").sum("rows").collect()))
+                    for n in (1000, 0))
+    assert sent == joined and len(sent) > 10 and {label for _, label, _ in sent} == {0, 1}
 
 
 def test_row_weights_stand_for_repeated_rows():
