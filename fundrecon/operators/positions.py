@@ -23,9 +23,9 @@ CONTENT_COLUMNS = [c for c in FUNDS_REPORT_COLUMNS if c != "id"]
 
 
 def dedupe_funds_report(funds_report: DataFrame) -> DataFrame:
-    """One row per set of rows equal in every column but ``id``: the smallest id."""
+    """One row per set of rows equal in every column of the report but ``id``: the smallest id."""
     # Grouping reads -0.0 as 0.0, so the kept row's own values are carried along.
-    kept = F.min_by(F.struct(*FUNDS_REPORT_COLUMNS), "id").alias("kept")
+    kept = F.min_by(F.struct(*funds_report.columns), "id").alias("kept")
     return funds_report.groupBy(*CONTENT_COLUMNS).agg(kept).select("kept.*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from fundrecon.functions.dates import format_report_date
 from fundrecon.operators.quotes import (BONDS, CONFORMED_QUOTES_SQL, EQUITIES, MONTH_END_PRICES_SQL, MONTH_KEYS,
                                         RESTATED_MONTH_END_PRICES_SQL, month_end_prices, read_quotes)
-from fundrecon.sources.tables import read_table
+from fundrecon.sources.tables import SOURCE_FILE, read_table
 
 #: Asset classes that are reconciled; cash is never priced.
 RECONCILED_CLASSES = (EQUITIES, BONDS)
@@ -48,13 +48,17 @@ def position_periods(funds_report: DataFrame) -> DataFrame:
 
 
 def reconcilable_positions(funds_report: DataFrame, funds: list[str] | None = None) -> DataFrame:
-    """Equity and bond positions keyed like month-end quotes (optionally of some funds only)."""
+    """Equity and bond positions keyed like month-end quotes (optionally of some funds only).
+
+    The file a stored position came from is kept where it is known.
+    """
     if funds is not None:
         funds_report = funds_report.where(F.col("fund").isin(*funds))
     return (funds_report.where(F.col("financial_type").isin(*RECONCILED_CLASSES))
             .select("id", "fund", F.col("financial_type").alias("security_type"), "security_name",
                     F.col("symbol").alias("instrument_id"), "price", "datetime",
-                    F.year("datetime").alias("year"), F.month("datetime").alias("month")))
+                    F.year("datetime").alias("year"), F.month("datetime").alias("month"),
+                    *(c for c in funds_report.columns if c == SOURCE_FILE)))
 
 
 def match_positions(funds_report: DataFrame, month_end: DataFrame, funds: list[str] | None = None) -> DataFrame:

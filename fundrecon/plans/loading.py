@@ -1,12 +1,12 @@
 """The warehouse load: create the tables, load the step catalogue, and ingest
 every landed position file once.
 
-Landed files are classified against the warehouse's own ``funds_report``;
-accepted files are appended (partitioned by report date) with new ids and
-recorded in a load log, rejected files are quarantined with their reason. A
-file in the load log or the quarantine is never looked at again, so rerunning
-the load, or restarting it after a stop, adds no row twice. On its first run
-against an empty warehouse the load adopts an existing positions table.
+Landed files are classified against the warehouse's own ``funds_report``. Rows
+of accepted files are added with new ids and the name of their file, all or
+none; rejected files are quarantined with their reason. A file that has rows in
+the table or stands in the load log is not looked at again, so rerunning the
+load, or restarting it after a stop, adds no row twice. On its first run against
+an empty warehouse the load adopts an existing positions table.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from fundrecon.operators.reconcile import match_positions
 from fundrecon.session import checkpointed, list_dir, table_path, warehouse_dir
 from fundrecon.sources.landing import read_landed_files
 from fundrecon.sources.position_files import accepted_position_rows, classify_files, upsert_position_files
-from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
+from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, SOURCE_FILE, read_table
 from fundrecon.sources.warehouse import (append_rows, create_tables, read_warehouse_table,
                                          stored_positions, write_new_version)
 
 SUMMARY_SCHEMA = "step string, target string, rows bigint"
-#: ``first_id`` and ``last_id`` delimit a loaded file's rows in ``funds_report``; null for files without rows.
-LOG_SCHEMA = "file_path string, fund string, report_date date, reason string, first_id bigint, last_id bigint"
+#: The load log and the quarantine have a row for each file.
+LOG_SCHEMA = "file_path string, fund string, report_date date, reason string"
 
 
 def _log(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -55,44 +55,50 @@ def load_step_catalogue(prog_name: DataFrame, dependency_rule: DataFrame, wareho
     return dependency_rule.sparkSession.read.parquet(path).count()
 
 
+def quarantine(verdicts: DataFrame, warehouse: str) -> int:
+    """Note the rejected files among ``verdicts`` with their reason, each once; returns how many are new."""
+    spark = verdicts.sparkSession
+    known = _log(spark, warehouse, "quarantine")
+    rejected = checkpointed(verdicts.where(F.col("reason").isNotNull()).select("file_path", "fund", "report_date", "reason")
+                            .join(known, ["file_path", "reason"], "left_anti")
+                            .select("file_path", "fund", "report_date", "reason"))
+    rejected.write.mode("append").parquet(table_path(warehouse, "quarantine"))
+    return rejected.count()
+
+
 def ingest_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str) -> tuple[int, int]:
-    """Append every new acceptable file to ``funds_report`` and quarantine the rest.
+    """Add the rows of every new acceptable file to ``funds_report`` and quarantine the other files.
 
-    Files are noted before their rows are appended. If a load stops in between,
-    the next one first takes back what was written of those fund-months.
     Quarantined files are judged again by every load, since their fund may
-    have been registered meanwhile. Returns (rows appended, files newly
+    have been registered meanwhile. Returns (rows added, files newly
     quarantined).
     """
     spark = lines.sparkSession
-    done = _log(spark, warehouse, "load_log").select("file_path")
+    stored = read_warehouse_table(spark, warehouse, "funds_report", with_files=True)
+    # The log tells of files without rows; a load that stopped before writing it left its files in the table.
+    done = _log(spark, warehouse, "load_log").select("file_path").unionByName(
+        stored.select(F.col(SOURCE_FILE).alias("file_path")).where("file_path is not null").distinct())
     new_lines = lines.join(done, "file_path", "left_anti")
-    stored = read_warehouse_table(spark, warehouse, "funds_report")
-    unfinished = checkpointed(_log(spark, warehouse, "load_started").join(done, "file_path", "left_anti")
-                              .select("fund", F.col("report_date").alias("datetime")).distinct())
-    if not unfinished.isEmpty():
-        write_new_version(stored.join(unfinished, ["fund", "datetime"], "left_anti"), warehouse, "funds_report")
-        stored = read_warehouse_table(spark, warehouse, "funds_report")
     verdicts = checkpointed(classify_files(new_lines, fund_list, stored))
-    rows = accepted_position_rows(new_lines, verdicts)
     start = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = with_global_ordinal(rows, ["file_path", "line_no", "symbol", "security_name"], "_k")
-    numbered = checkpointed(numbered.withColumn("id", (start + F.col("_k")).cast("bigint")))
-    fresh = numbered.select(*FUNDS_REPORT_COLUMNS)
-    appended = fresh.count()
-    ids = numbered.groupBy("file_path").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    accepted = checkpointed(verdicts.where(F.col("reason").isNull()).join(ids, "file_path", "left").select(
-        "file_path", "fund", "report_date", F.lit(None).cast("string").alias("reason"), "first_id", "last_id"))
-    accepted.write.mode("append").parquet(table_path(warehouse, "load_started"))
-    append_rows(fresh, warehouse, "funds_report")
-    accepted.write.mode("append").parquet(table_path(warehouse, "load_log"))
-    rejected = checkpointed(verdicts.where(F.col("reason").isNotNull())
-                            .select("file_path", "fund", "report_date", "reason")
-                            .join(_log(spark, warehouse, "quarantine"), ["file_path", "reason"], "left_anti")
-                            .select("file_path", "fund", "report_date", "reason"))
-    quarantined = rejected.count()
-    rejected.write.mode("append").parquet(table_path(warehouse, "quarantine"))
-    return appended, quarantined
+    numbered = with_global_ordinal(accepted_position_rows(new_lines, verdicts),
+                                   ["file_path", "line_no", "symbol", "security_name"], "_k")
+    fresh = checkpointed(numbered.withColumn("id", (start + F.col("_k")).cast("bigint"))
+                         .withColumnRenamed("file_path", SOURCE_FILE).select(*FUNDS_REPORT_COLUMNS, SOURCE_FILE))
+    added = fresh.count()
+    if added:
+        append_rows(fresh, warehouse, "funds_report")
+    (verdicts.where(F.col("reason").isNull()).select("file_path", "fund", "report_date", "reason")
+     .write.mode("append").parquet(table_path(warehouse, "load_log")))
+    return added, quarantine(verdicts, warehouse)
+
+
+def upsert_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str) -> None:
+    """Replace the stored fund-months that acceptable files deliver, all or none, and quarantine the other files."""
+    spark = lines.sparkSession
+    quarantine(classify_files(lines, fund_list, None), warehouse)
+    stored = read_warehouse_table(spark, warehouse, "funds_report", with_files=True)
+    write_new_version(upsert_position_files(lines, fund_list, stored), warehouse, "funds_report")
 
 
 def reconcile_folder(folder: str, fund_list: DataFrame, quotes: DataFrame, warehouse: str) -> DataFrame:
@@ -104,14 +110,11 @@ def reconcile_folder(folder: str, fund_list: DataFrame, quotes: DataFrame, wareh
     """
     spark = fund_list.sparkSession
     ingest_landed_files(read_landed_files(spark, folder, "*.[cC][sS][vV]", relative=True), fund_list, warehouse)
-    matched = match_positions(read_warehouse_table(spark, warehouse, "funds_report"), month_end_prices(quotes))
-    files = _log(spark, warehouse, "load_log").select(
-        "file_path", F.col("fund").alias("_fund"), F.col("report_date").alias("_date"), "first_id", "last_id")
-    return (matched.join(files, (F.col("fund") == F.col("_fund")) & (F.col("datetime") == F.col("_date"))
-                         & F.col("id").between(F.col("first_id"), F.col("last_id")))
-            .select("file_path", "fund", "security_type", "security_name", "instrument_id", "ref_price",
-                    format_report_date(F.col("ref_date")).alias("ref_datetime"), "price",
-                    format_report_date(F.col("datetime")).alias("datetime"), "price_diff"))
+    stored = read_warehouse_table(spark, warehouse, "funds_report", with_files=True)
+    matched = match_positions(stored.where(F.col(SOURCE_FILE).isNotNull()), month_end_prices(quotes))
+    return matched.select(F.col(SOURCE_FILE).alias("file_path"), "fund", "security_type", "security_name", "instrument_id",
+                          "ref_price", format_report_date(F.col("ref_date")).alias("ref_datetime"), "price",
+                          format_report_date(F.col("datetime")).alias("datetime"), "price_diff")
 
 
 def warehouse_load_run(spark: SparkSession, lines: DataFrame, fund_list: DataFrame, prog_name: DataFrame,
@@ -145,10 +148,6 @@ def run_upsert_landed_files(spark: SparkSession, root: str, warehouse: str | Non
 
     The result is a new version of the table, which readers see as a whole.
     """
-    store, stored = stored_positions(spark, root, warehouse)
-    lines, funds = read_table(spark, root, "position_file_lines"), read_table(spark, root, "fund_list")
-    (classify_files(lines, funds, None).where(F.col("reason").isNotNull())
-     .select("file_path", "fund", "report_date", "reason")
-     .write.mode("append").parquet(table_path(store, "quarantine")))
-    write_new_version(upsert_position_files(lines, funds, stored), store, "funds_report")
+    store, _ = stored_positions(spark, root, warehouse)
+    upsert_landed_files(read_table(spark, root, "position_file_lines"), read_table(spark, root, "fund_list"), store)
     return read_warehouse_table(spark, store, "funds_report")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundrecon.operators.ordinal import with_global_ordinal
 from fundrecon.operators.positions import dedupe_funds_report
 from fundrecon.sources.position_files import ingest_position_files
-from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
+from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, SOURCE_FILE, read_table
 from fundrecon.sources.warehouse import read_warehouse_table, stored_positions, write_new_version
 
 
@@ -28,8 +28,8 @@ def with_landed_files(stored: DataFrame, lines: DataFrame, fund_list: DataFrame)
     new = with_global_ordinal(ingest_position_files(lines, fund_list, stored),
                               ["file_path", "line_no", "symbol", "security_name"], "_k")
     largest = stored.agg(F.max("id")).first()[0] or 0
-    return stored.select(*FUNDS_REPORT_COLUMNS).unionByName(
-        new.withColumn("id", F.col("_k") + largest).select(*FUNDS_REPORT_COLUMNS))
+    return stored.unionByName(new.withColumn("id", F.col("_k") + largest).withColumnRenamed("file_path", SOURCE_FILE)
+                              .select(*stored.columns))
 
 
 def maintain_positions_table(lines: DataFrame, fund_list: DataFrame, warehouse: str) -> DataFrame:
@@ -39,7 +39,8 @@ def maintain_positions_table(lines: DataFrame, fund_list: DataFrame, warehouse:
                lambda rows: rows.withColumn("security_name", tidy_spaces(F.col("security_name"))),
                dedupe_funds_report)
     for change in changes:
-        write_new_version(change(read_warehouse_table(spark, warehouse, "funds_report")), warehouse, "funds_report")
+        write_new_version(change(read_warehouse_table(spark, warehouse, "funds_report", with_files=True)), warehouse,
+                          "funds_report")
     return read_warehouse_table(spark, warehouse, "funds_report").select(*FUNDS_REPORT_COLUMNS)
 
 

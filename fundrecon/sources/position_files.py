@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundrecon.functions.dates import date_from_digit_runs, digit_runs
 from fundrecon.functions.money import exact
 from fundrecon.operators.ordinal import with_global_ordinal
-from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
+from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, SOURCE_FILE, read_table
 
 #: The header line a position file must start with; the fourth column names
 #: the identifier kind of the file, SEDOL or ISIN.
@@ -218,8 +218,9 @@ def upsert_position_files(lines: DataFrame, fund_list: DataFrame, funds_report:
     kept = funds_report.join(delivered, ["fund", "datetime"], "left_anti")
     start = funds_report.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = with_global_ordinal(new_rows, ["file_path", "line_no", "line"], "_k")
-    fresh = numbered.withColumn("id", (start + F.col("_k")).cast("bigint"))
-    return kept.select(*FUNDS_REPORT_COLUMNS).unionByName(fresh.select(*FUNDS_REPORT_COLUMNS))
+    fresh = numbered.withColumn("id", (start + F.col("_k")).cast("bigint")).withColumnRenamed("file_path", SOURCE_FILE)
+    columns = [*FUNDS_REPORT_COLUMNS, *(c for c in funds_report.columns if c == SOURCE_FILE)]
+    return kept.select(*columns).unionByName(fresh.select(*columns))
 
 
 def resent_file_changes(lines: DataFrame, fund_list: DataFrame, funds_report: DataFrame) -> DataFrame:

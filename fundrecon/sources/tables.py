@@ -45,6 +45,9 @@ SCHEMAS: dict[str, T.StructType] = {
                                 ("last_updated", S)),
 }
 
+#: Column of stored positions that names the file a row was loaded from; null for rows from elsewhere.
+SOURCE_FILE = "source_file"
+
 #: Table columns in the order a position row is written.
 FUNDS_REPORT_COLUMNS = [f.name for f in SCHEMAS["funds_report"].fields]
 

@@ -5,7 +5,13 @@ conditional updates and deletes, configured SQL sources and the
 Tables are Parquet folders under a warehouse root. Parquet has no in-place
 ``UPDATE``/``DELETE``, so a change is written as a new version of the table
 (``<table>/version=<n>``) and readers take the newest committed version; the
-version being read is never overwritten. The ``price_difference`` history keeps
+version being read is never overwritten. Inserts are staged in a folder of their
+own beside the version and belong to it from the moment they are complete, so an
+insert that stopped halfway is never read and can be repeated.
+
+Stored positions keep the name of the file they came from. It is written with
+the row, so files and rows stay linked through corrections, deletions and merges.
+The ``price_difference`` history keeps
 versions for each run time in the same way, so repeating a run replaces its
 rows and what a stopped attempt left is never read.
 """
@@ -22,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundrecon.session import checkpointed, committed, list_dir, table_path
-from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, SCHEMAS, read_table
+from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, S, SCHEMAS, SOURCE_FILE, read_table
 
 VERSION_PREFIX = "version="
 
@@ -33,6 +39,8 @@ VERSION_PREFIX = "version="
 PARTITIONING = {"funds_report": ["datetime"]}
 #: The table that is kept by run.
 HISTORY = "price_difference"
+#: Schemas of the tables as stored.
+STORED = SCHEMAS | {"funds_report": T.StructType([*SCHEMAS["funds_report"].fields, T.StructField(SOURCE_FILE, S)])}
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -69,36 +77,54 @@ def create_tables(spark: SparkSession, warehouse: str, names: list[str] | None =
         path = table_path(warehouse, name)
         if latest_version(spark, path) is not None:
             continue
-        _write(spark.createDataFrame([], SCHEMAS[name]), name, f"{path}/{VERSION_PREFIX}1", "append")
+        _write(spark.createDataFrame([], STORED[name]), name, next_version(spark, path), "errorifexists")
         made.append(name)
     return made
 
 
-def current_path(spark: SparkSession, warehouse: str, name: str) -> str:
-    """Folder of the newest version of table ``name``, created empty if the table is new."""
+def current_version(spark: SparkSession, warehouse: str, name: str) -> int:
+    """Number of the newest version of table ``name``, which is created empty if it is new."""
     path = table_path(warehouse, name)
     version = latest_version(spark, path)
     if version is None:
         create_tables(spark, warehouse, [name])
         version = latest_version(spark, path)
-    return f"{path}/{VERSION_PREFIX}{version}"
+    return version
+
+
+def _inserts(warehouse: str, name: str, version: int) -> str:
+    return f"{table_path(warehouse, name)}/inserts/{VERSION_PREFIX}{version}"
 
 
-def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The newest version of a warehouse table; of the history, that of every run."""
+def read_warehouse_table(spark: SparkSession, warehouse: str, name: str, with_files: bool = False) -> DataFrame:
+    """The newest version of a warehouse table with all complete inserts; of the history, that of every run.
+
+    ``with_files`` adds the column that names the file of each position.
+    """
     if name == HISTORY:
         root = table_path(warehouse, f"{name}/runs")
         newest = [(f"{root}/{run}", latest_version(spark, f"{root}/{run}")) for run in list_dir(spark, root)]
         paths = [f"{path}/{VERSION_PREFIX}{n}" for path, n in newest if n is not None]
         return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(current_path(spark, warehouse, name))
+    columns = (STORED if with_files else SCHEMAS)[name].names
+    version = current_version(spark, warehouse, name)
+    rows = spark.read.schema(STORED[name]).parquet(f"{table_path(warehouse, name)}/{VERSION_PREFIX}{version}").select(*columns)
+    staged = _inserts(warehouse, name, version)
+    done = [f"{staged}/{VERSION_PREFIX}{n}" for n in _versions(spark, staged) if committed(spark, f"{staged}/{VERSION_PREFIX}{n}")]
+    if not done:
+        return rows
+    return rows.unionByName(spark.read.schema(STORED[name]).option("basePath", staged).parquet(*done).select(*columns))
 
 
 def append_rows(df: DataFrame, warehouse: str, name: str) -> str:
-    """Append rows (conformed to the table) to the newest version of ``name``."""
-    path = current_path(df.sparkSession, warehouse, name)
-    _write(conform(df, name), name, path, "append")
-    return path
+    """Add rows (conformed to the table) to the newest version of ``name``, all or none; returns their folder.
+
+    They are staged in a new folder, which readers take in once its write has committed.
+    """
+    spark = df.sparkSession
+    target = next_version(spark, _inserts(warehouse, name, current_version(spark, warehouse, name)))
+    _write(conform(df, name, STORED), name, target, "errorifexists")
+    return target
 
 
 def write_new_version(df: DataFrame, warehouse: str, name: str) -> str:
@@ -110,18 +136,18 @@ def write_new_version(df: DataFrame, warehouse: str, name: str) -> str:
     spark = df.sparkSession
     path = table_path(warehouse, name)
     target = next_version(spark, path)
-    _write(conform(df, name), name, target, "errorifexists")
+    _write(conform(df, name, STORED), name, target, "errorifexists")
     return target
 
 
 # ------------------------------------------------------------ row changes
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, schemas: Mapping[str, T.StructType] = SCHEMAS) -> DataFrame:
     """Columns of table ``name`` in its order and types; missing columns become null.
 
     Unknown columns are an error rather than silently dropped.
     """
-    schema = SCHEMAS[name]
+    schema = schemas[name]
     unknown = set(df.columns) - {f.name for f in schema.fields}
     if unknown:
         raise ValueError(f"columns not in {name}: {sorted(unknown)}")
@@ -159,20 +185,20 @@ def delete_rows(df: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
 
 
 def insert_records(records: DataFrame, warehouse: str, name: str) -> DataFrame:
-    """Append caller-supplied records to table ``name``, conformed to its schema; returns them as stored.
+    """Add caller-supplied records to table ``name``, all or none, conformed to its schema; returns them as stored.
 
     In tables with an ``id`` the records get new ones above the table's own
     largest, in the order of their other columns.
     """
     from fundrecon.operators.ordinal import with_global_ordinal
-    rows = conform(records, name)
+    rows = conform(records, name, STORED)
     if "id" in rows.columns:
         largest = read_warehouse_table(records.sparkSession, warehouse, name).agg(F.max("id")).first()[0] or 0
         numbered = with_global_ordinal(rows.drop("id"), [c for c in rows.columns if c != "id"], "_k")
-        rows = conform(numbered.withColumn("id", F.col("_k") + largest).drop("_k"), name)
+        rows = conform(numbered.withColumn("id", F.col("_k") + largest).drop("_k"), name, STORED)
     rows = checkpointed(rows)
     append_rows(rows, warehouse, name)
-    return rows
+    return rows.select(*SCHEMAS[name].names)
 
 
 # ------------------------------------------------------------ price_difference history
@@ -243,7 +269,7 @@ def _read_back(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stored_positions(spark: SparkSession, root: str, warehouse: str | None) -> tuple[str, DataFrame]:
-    """The warehouse to change and its positions.
+    """The warehouse to change and its positions, with the files they came from.
 
     Without a ``warehouse`` a new one is made. One that has no positions yet
     adopts those under ``root`` as its first version.
@@ -252,7 +278,7 @@ def stored_positions(spark: SparkSession, root: str, warehouse: str | None) -> t
     store = warehouse or table_path(warehouse_dir(spark), f"stores/{uuid.uuid4().hex}")
     if latest_version(spark, table_path(store, "funds_report")) is None:
         write_new_version(read_table(spark, root, "funds_report"), store, "funds_report")
-    return store, read_warehouse_table(spark, store, "funds_report")
+    return store, read_warehouse_table(spark, store, "funds_report", with_files=True)
 
 
 def run_update_positions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -294,7 +320,7 @@ def run_insert_rows(spark: SparkSession, root: str, warehouse: str | None = None
     store, stored = stored_positions(spark, root, warehouse)
     new = ingest_position_files(read_table(spark, root, "position_file_lines"),
                                 read_table(spark, root, "fund_list"), stored)
-    return insert_records(new.drop("file_path", "line_no"), store, "funds_report")
+    return insert_records(new.drop("line_no").withColumnRenamed("file_path", SOURCE_FILE), store, "funds_report")
 
 
 # ------------------------------------------------------------ reference SQL

@@ -4,10 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
-from fundrecon.operators.quotes import conform_quotes
-from fundrecon.plans.loading import reconcile_folder, run_warehouse_load_run
+from pyspark.sql import functions as F
+
+from fundrecon.operators.quotes import conform_quotes, read_quotes
+from fundrecon.plans.closing import landing_month, month_end, run_monthly_close_runs, run_restate_fund_months
+from fundrecon.plans.loading import (ingest_landed_files, reconcile_folder, run_upsert_landed_files, run_warehouse_load_run,
+                                     upsert_landed_files)
 from fundrecon.plans.reporting import run_fund_report_run
 from fundrecon.plans.upkeep import run_maintain_positions_table
+from fundrecon.sources.landing import read_landed_files
 from fundrecon.sources.position_files import ingest_position_files, reject_position_files
 from fundrecon.sources.tables import SCHEMAS, read_table
 from fundrecon.sources.warehouse import read_warehouse_table
@@ -90,3 +95,65 @@ def test_folder_of_csv_files_is_loaded_once_and_reconciled(spark, tables):
         assert read_warehouse_table(spark, store, "funds_report").count() == 4
         assert [(r.file_path, r.reason) for r in spark.read.parquet(f"{store}/quarantine").collect()] == [
             ("in/Nobody.2023-06-30.csv", "no_fund")]
+        # Replacing the month by the same files changes neither the rows nor their files.
+        upsert_landed_files(read_landed_files(spark, folder, "*.[cC][sS][vV]", relative=True), funds, store)
+
+
+def test_load_that_stopped_before_its_log(spark, tables):
+    """The rows were added but the files not noted: the next load must not take them for another delivery."""
+    store = tempfile.mkdtemp(prefix="load-")
+    lines, funds = read_table(spark, tables, "position_file_lines"), read_table(spark, tables, "fund_list")
+    added, rejected = ingest_landed_files(lines, funds, store)
+    os.rename(f"{store}/load_log", f"{store}/load_log-lost")
+    assert added > 0 and ingest_landed_files(lines, funds, store) == (0, 0)
+    assert spark.read.parquet(f"{store}/quarantine").count() == rejected
+
+
+def test_rejects_of_repeated_upserts_are_noted_once(spark, tables):
+    store = tempfile.mkdtemp(prefix="upsert-")
+    rows = run_upsert_landed_files(spark, tables, store).drop("id").collect()
+    noted = spark.read.parquet(f"{store}/quarantine").count()
+    again = run_upsert_landed_files(spark, tables, store).drop("id").collect()
+    assert rows and sorted(again, key=repr) == sorted(rows, key=repr)
+    assert spark.read.parquet(f"{store}/quarantine").count() == noted
+
+
+def test_monthly_closes_go_on_after_a_stop(spark, tables):
+    whole, stopped = tempfile.mkdtemp(prefix="close-"), tempfile.mkdtemp(prefix="close-")
+    rows = sorted(run_monthly_close_runs(spark, tables, whole).collect(), key=repr)
+    assert rows and sorted(run_monthly_close_runs(spark, tables, whole).collect(), key=repr) == rows
+    # One close was lost after its rows had been stored, and only that one is made again.
+    month = max(r.run_month for r in rows)
+    os.rename(f"{whole}/closes/{month:%Y-%m}", f"{stopped}/lost")
+    assert sorted(run_monthly_close_runs(spark, tables, whole).collect(), key=repr) == rows
+    assert read_warehouse_table(spark, whole, "price_difference").count() == len(rows)
+
+
+def test_closes_use_the_prices_known_by_then(spark, tables):
+    store = tempfile.mkdtemp(prefix="close-")
+    rows = run_monthly_close_runs(spark, tables, store).toPandas()
+    lines, funds, loaded = (read_table(spark, tables, t) for t in ("position_file_lines", "fund_list", "funds_report"))
+    taken = {(r.fund, r.datetime) for r in loaded.select("fund", "datetime").distinct().collect()}
+    landed = ingest_position_files(lines, funds, loaded.limit(0)).withColumn("m", landing_month(F.col("file_path"))).toPandas()
+    quotes = read_quotes(spark, tables).where("ref_date is not null").toPandas()
+    expected = 0
+    for month in sorted(landed["m"].dropna().unique()):
+        own = landed[landed["m"] == month]
+        own = own[[key not in taken for key in zip(own["fund"], own["datetime"])]]
+        known = quotes[quotes["received_at"].dt.date <= month_end(month)]
+        priced = {(k, i, d.year, d.month) for k, i, d in zip(known["security_type"], known["instrument_id"], known["ref_date"])}
+        expected += sum((k, i, d.year, d.month) in priced for k, i, d in zip(own["financial_type"], own["symbol"], own["datetime"]))
+        taken |= set(zip(own["fund"], own["datetime"]))
+    assert len(rows) == expected > 0
+
+
+def test_restating_twice_changes_nothing_more(spark, tables):
+    store, run_ts = tempfile.mkdtemp(prefix="restate-"), dt.datetime(2024, 1, 31, 18)
+    first = run_restate_fund_months(spark, tables, store, run_ts).toPandas()
+    again = run_restate_fund_months(spark, tables, store, run_ts).toPandas()
+    figures = ("positions", "unmatched", "breaks", "total_pl")
+    assert len(first) == len(again) > 0 and any((first[f"{c}_before"] != first[f"{c}_after"]).any() for c in figures)
+    key = ["fund", "datetime"]
+    first, again = first.sort_values(key, ignore_index=True), again.sort_values(key, ignore_index=True)
+    for c in figures:
+        assert again[f"{c}_before"].equals(again[f"{c}_after"]) and again[f"{c}_after"].equals(first[f"{c}_after"])

@@ -38,8 +38,9 @@ def test_wins_sum_to_dates(spark, tables):
 def test_repartitioning_changes_nothing(spark, tables):
     fr = read_table(spark, tables, "funds_report")
     q = quotes.read_quotes(spark, tables)
-    a = reconcile.price_reconciliation(fr, q)
-    b = reconcile.price_reconciliation(fr.repartition(7, "symbol"), q.repartition(5))
+    run_ts = dt.datetime(2024, 1, 31, 18, 0, 0)
+    a = reconcile.price_reconciliation(fr, q, run_ts)
+    b = reconcile.price_reconciliation(fr.repartition(7, "symbol"), q.repartition(5), run_ts)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     c = performance.best_fund_monthly(fr.repartition(11))
     assert sorted(c.collect()) == sorted(performance.best_fund_monthly(fr).collect())

@@ -155,3 +155,29 @@ def test_unfinished_run_is_not_read(spark, store):
     os.remove(f"{path}/_SUCCESS")
     assert wh.append_price_difference(rows, store, run_ts).count() == rows.count()
     assert wh.read_warehouse_table(spark, store, "price_difference").count() == rows.count()
+
+
+def test_insert_that_stopped_halfway_is_repeated_as_a_whole(spark, tables, store):
+    """Half of the rows were written, but the insert was never completed."""
+    missing = wh.run_insert_rows(spark, tables, tempfile.mkdtemp(prefix="fundrecon-wh-"))
+    _, before = wh.stored_positions(spark, tables, store)
+    half = missing.limit(missing.count() // 2)
+    os.remove(f"{wh.append_rows(half, store, 'funds_report')}/_SUCCESS")
+    assert half.count() > 0 and wh.read_warehouse_table(spark, store, "funds_report").count() == before.count()
+    inserted = wh.run_insert_rows(spark, tables, store)
+    assert _rows(inserted) == _rows(missing)
+    assert _rows(wh.read_warehouse_table(spark, store, "funds_report")) == _rows(before.drop("source_file").unionByName(missing))
+
+
+def test_positions_keep_their_file_through_changes(spark, store):
+    root = data_dir("sf0.001")
+    wh.run_insert_rows(spark, root, store)
+
+    def files():
+        stored = wh.read_warehouse_table(spark, store, "funds_report", with_files=True)
+        return {r.id: r.source_file for r in stored.where("source_file is not null").collect()}
+
+    before = files()
+    wh.run_update_positions(spark, root, store)
+    wh.run_delete_fund_month(spark, root, store)
+    assert before and files() == before
