@@ -162,14 +162,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep: str = "largest") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns kept."""
-    owners = text_owners(docs, id_col, text_col, keep).select(
-        F.col("keep_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_sha256"))
+    owners = text_owners(docs, id_col, text_col, keep).select("keep_id", F.col("text_sha256").alias("keep_sha256"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("own_id"), _sha256(text_col).alias("own_sha256"))
     # Joined by identifier, not by text: each owner meets its own row only, however many copies a text has.
-    once = Window.partitionBy("_keep_id", "_keep_sha256").orderBy(F.lit(0))
-    return (docs.join(owners, docs[id_col].cast("long").eqNullSafe(F.col("_keep_id"))
-                      & (_sha256(text_col) == F.col("_keep_sha256")))
-            .withColumn("_copy", F.row_number().over(once)).where(F.col("_copy") == 1)
-            .select(*[docs[c] for c in docs.columns]))
+    once = Window.partitionBy("keep_id", "keep_sha256").orderBy(F.lit(0))
+    return (rows.join(owners, F.col("own_id").eqNullSafe(F.col("keep_id")) & (F.col("own_sha256") == F.col("keep_sha256")))
+            .withColumn("copy", F.row_number().over(once)).where("copy = 1").select("row.*"))
 
 
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

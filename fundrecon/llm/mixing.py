@@ -2,8 +2,10 @@
 
 Iterative proportional fitting finds a weight for every combination of source,
 language and topic, so that the weighted tokens meet the target share of every
-source, every language and every topic. Documents are then drawn with
-probabilities in proportion to their combination's weight.
+source, every language and every topic. Each combination then gives that part of
+its tokens: its documents stand in an order that a hash fixes, and those before
+the point where the wanted tokens are reached are drawn. That point comes from
+sums over narrow ranges of the hash, so no task needs a whole combination.
 
 Sources can be very many, languages and topics are short lists. A round
 therefore solves the sources inside one Spark aggregation and brings only a
@@ -12,11 +14,12 @@ language-by-topic table to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +31,14 @@ TOPICS = 8
 #: Targets are natural shares raised to this power: 1 leaves the mixture as it is, 0 makes all shares equal.
 FLATTENING = 0.8
 _NONE = "\x00"
+#: Ranges of the hash that orders the documents of a combination.
+RANGES = 4096
+#: Combinations whose limits are sent to all tasks (about 60 bytes each); more are joined by a shuffle.
+LIMITS_SENT = 500_000
 
 
-def with_topic(docs: DataFrame, name: str = "_topic", topics: int = TOPICS) -> DataFrame:
-    """``docs`` plus a topic number taken from the vocabulary.
+def with_topic(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """``row, topic``: each row of ``docs`` as a whole, and a topic number taken from its vocabulary.
 
     Every distinct word votes for or against each topic by the bits of its
     hash, so texts with much vocabulary in common get the same topic.
@@ -40,38 +47,50 @@ def with_topic(docs: DataFrame, name: str = "_topic", topics: int = TOPICS) -> D
         bits = np.arange(8, 8 + topics, dtype=np.uint64)
         for batch in batches:
             found = [int((((np.unique(w)[:, None] >> bits) & np.uint64(1)).sum(axis=0)).argmax()) if len(w) else 0
-                     for w in words_by_text(texts_of(batch["text"]), fold_case=True)]
-            yield batch.append_column(name, pa.array(found, pa.int32()))
+                     for w in words_by_text(texts_of(batch["row"].field("text")), fold_case=True)]
+            yield pa.record_batch([batch["row"], pa.array(found, pa.int32())], ["row", "topic"])
 
-    return docs.mapInArrow(apply, T.StructType([*docs.schema.fields, T.StructField(name, T.IntegerType())]))
+    return docs.select(F.struct("*").alias("row")).mapInArrow(
+        apply, T.StructType([T.StructField("row", docs.schema), T.StructField("topic", T.IntegerType())]))
 
 
-def _target(sizes: np.ndarray, power: float) -> np.ndarray:
-    return sizes ** power / max((sizes ** power).sum(), 1e-300)
+def _target(values: np.ndarray, sizes: np.ndarray, power: float, stated: Mapping) -> np.ndarray:
+    """The wanted share of each value: as stated, and flattened natural shares of what that leaves for the others."""
+    known = np.array([stated.get(v, np.nan) for v in values.tolist()], dtype=float)
+    others = np.where(np.isnan(known), sizes ** power, 0)
+    left = max(1 - sum(stated.values()), 0) if others.sum() else 0
+    wanted = np.where(np.isnan(known), left * others / max(others.sum(), 1e-300), known)
+    return wanted / max(wanted.sum(), 1e-300)
 
 
-def mixture_weights(cells: DataFrame, power: float = FLATTENING, tolerance: float = 1e-3, rounds: int = 50
-                    ) -> DataFrame:
+def mixture_weights(cells: DataFrame, power: float = FLATTENING, tolerance: float = 1e-3, rounds: int = 50,
+                    targets: Mapping[str, Mapping] | None = None) -> DataFrame:
     """``source, lang, topic, n, weight`` for every row of ``cells`` (``source, lang, topic, n`` tokens).
 
     A weight is the factor by which the combination's tokens have to change.
-    Stops when every target is met to ``tolerance``.
+    ``targets`` are explained at ``mix_sources``. Stops when every target is met
+    to ``tolerance``.
     """
-    spark = cells.sparkSession
+    spark, targets = cells.sparkSession, targets or {}
     pairs = cells.groupBy("lang", "topic").agg(F.sum("n").alias("n")).orderBy("lang", "topic").toPandas()
     if not len(pairs):
         return cells.withColumn("weight", F.lit(1.0))
     langs, lang_of = np.unique(pairs["lang"], return_inverse=True)
     topics, topic_of = np.unique(pairs["topic"], return_inverse=True)
     n = pairs["n"].to_numpy(dtype=float)
-    want_lang = _target(np.bincount(lang_of, n), power)
-    want_topic = _target(np.bincount(topic_of, n), power)
+    want_lang = _target(langs, np.bincount(lang_of, n), power, targets.get("lang", {}))
+    want_topic = _target(topics, np.bincount(topic_of, n), power, targets.get("topic", {}))
     places = F.broadcast(spark.createDataFrame(
         [(r.lang, int(r.topic), i) for i, r in enumerate(pairs.itertuples())], "lang string, topic int, place int"))
     sources = (cells.join(places, ["lang", "topic"]).groupBy("source")
                .agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "topic", "place", "n")).alias("own")))
-    sources = checkpointed(sources.withColumn("wanted", F.pow("total", F.lit(power))))
-    whole = sources.agg(F.sum("wanted")).first()[0]
+    stated = targets.get("source", {})
+    known = F.broadcast(spark.createDataFrame([(str(k), float(v)) for k, v in stated.items()], "source string, stated double"))
+    sources = checkpointed(sources.join(known, "source", "left"))
+    natural = F.when(F.col("stated").isNull(), F.pow("total", F.lit(power)))
+    others = sources.agg(F.sum(natural)).first()[0] or 1.0
+    sources = sources.withColumn("wanted", F.coalesce("stated", natural / others * max(1 - sum(stated.values()), 0)))
+    whole = sources.agg(F.sum("wanted")).first()[0] or 1.0
     factor = np.ones(len(pairs))
 
     def solved() -> DataFrame:
@@ -108,31 +127,65 @@ def draw_scale(weights: DataFrame, share: float) -> float:
     return high
 
 
-def mix_sources(docs: DataFrame, share: float = 0.8, power: float = FLATTENING) -> DataFrame:
+def draw_limits(placed: DataFrame, weights: DataFrame, share: float) -> DataFrame:
+    """``source, lang, topic, below``: the part of the hash range (0 to ``RANGES``) that each combination gives.
+
+    ``placed``: ``source, lang, topic, range, n`` tokens. What a combination
+    misses by, since documents are whole or it has no more to give, is made up
+    by the next one of its source.
+    """
+    cell = ["source", "lang", "topic"]
+    scale = draw_scale(weights, share)
+
+    def limits(rows: pd.DataFrame) -> pd.DataFrame:
+        found, missing = [], 0.0
+        rows = rows.sort_values(["chance", "lang", "topic", "range"], ascending=[False, True, True, True])
+        for (_, lang, topic), own in rows.groupby(["chance", "lang", "topic"], sort=False):
+            n = own["n"].to_numpy()
+            reached = np.cumsum(n)
+            wanted = missing + own["chance"].iloc[0] * reached[-1]
+            # A range is drawn if that brings the tokens closer to what is wanted.
+            taken = int(np.searchsorted(reached - n / 2, wanted, side="right"))
+            missing = wanted - (reached[taken - 1] if taken else 0)
+            found.append((own["source"].iloc[0], lang, topic, int(own["range"].iloc[taken - 1]) + 1 if taken else 0))
+        return pd.DataFrame(found, columns=[*cell, "below"])
+
+    # A source has a row for each language, topic and range at most.
+    return (placed.join(weights.select(*cell, (F.col("weight") * scale).alias("chance")), cell)
+            .groupBy("source").applyInPandas(limits, "source string, lang string, topic int, below int"))
+
+
+def mix_sources(docs: DataFrame, share: float = 0.8, power: float = FLATTENING,
+                targets: Mapping[str, Mapping] | None = None) -> DataFrame:
     """Draw ``share`` of the tokens of ``docs`` so that sources, languages and topics meet their targets.
 
     ``docs`` has ``doc_id, text, source, lang`` and any other columns, which are
-    kept. Rows without a source or language form a source or language of their
-    own; a text's tokens are taken as a quarter of its bytes, 1 at least. The
-    draw depends on identifier and text alone, so it is repeatable, and equal
-    rows share their fate.
+    kept. ``targets`` can state shares (0 to 1) for values of ``source``,
+    ``lang`` and ``topic``, as in ``{"source": {"books": 0.4}}``; the other
+    values divide what is left by their natural shares raised to ``power``. A
+    combination gives at most all of its tokens, so a target beyond them is
+    missed, and the more so the larger ``share`` is.
+
+    Rows without a source or language form a source or language of their own; a
+    text's tokens are taken as a quarter of its bytes, 1 at least. The draw
+    depends on identifier and text alone, so it is repeatable, and equal rows
+    share their fate.
     """
-    def group(column: str):
-        return F.coalesce(F.col(column).cast("string"), F.lit(_NONE))
-
-    columns = docs.columns
-    placed = with_topic(docs)
-    tokens = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1))
-    cells = checkpointed(placed.groupBy(group("source").alias("source"), group("lang").alias("lang"),
-                                        F.col("_topic").alias("topic")).agg(F.sum(tokens).cast("double").alias("n")))
-    weights = checkpointed(mixture_weights(cells, power))
-    scale = draw_scale(weights, share)
-    chances = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"),
-                             F.col("topic").alias("_cell_topic"), F.least(F.lit(1.0), F.col("weight") * scale).alias("_chance"))
-    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
-    return (placed.join(chances, (group("source") == F.col("_source")) & (group("lang") == F.col("_lang"))
-                        & (F.col("_topic") == F.col("_cell_topic")))
-            .where(drawn < F.col("_chance")).select(*[placed[c] for c in columns]))
+    def group(column: str) -> Column:
+        return F.coalesce(F.col(f"row.{column}").cast("string"), F.lit(_NONE)).alias(column)
+
+    tokens = F.greatest(F.ceil(F.coalesce(F.octet_length("row.text"), F.lit(0)) / 4), F.lit(1))
+    place = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit("mix")), F.lit(RANGES)).cast("int").alias("range")
+    rows = with_topic(docs)
+    placed = checkpointed(rows.select(group("source"), group("lang"), "topic", place, tokens.alias("n"))
+                          .groupBy("source", "lang", "topic", "range").agg(F.sum("n").cast("double").alias("n")))
+    cells = placed.groupBy("source", "lang", "topic").agg(F.sum("n").alias("n"))
+    weights = checkpointed(mixture_weights(cells, power, targets=targets))
+    limits = checkpointed(draw_limits(placed, weights, share))
+    if limits.count() <= LIMITS_SENT:
+        limits = F.broadcast(limits)
+    return (rows.select("row", group("source"), group("lang"), "topic", place).join(limits, ["source", "lang", "topic"])
+            .where("range < below").select("row.*"))
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,11 @@ compares the rows of a few bands within blocks of bounded size, which joins
 most of such a group. Later only buckets that still hold different groups are
 looked at, and only rows of different groups are compared there, again in
 blocks that are spread over tasks.
+
+Pages built on one template share many shingles, and so buckets, without being
+near copies. Rows of a large bucket are therefore compared only if they also
+share a rare shingle. Sorted by frequency, two sets that are similar enough
+have one in common among the first of each, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ BANDS, BAND_ROWS = 32, 4
 BATCH = 32
 #: Bands of the first round, and rows of a bucket that are compared with each other in one piece.
 FIRST_BANDS, BLOCK_ROWS = 4, 256
+#: Counters for the frequency of shingles (as a power of two). Shingles that share one change the order, not the result.
+COUNTER_BITS = 18
 
 _FACTORS = np.random.default_rng(75).integers(0, 2**32, (BANDS * BAND_ROWS, 2), dtype=np.uint64).astype(np.uint32) | 1
 
@@ -83,23 +90,17 @@ def _is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def links_in_cell(groups: list[int], signatures: np.ndarray, sets: list[np.ndarray], bounds: list[int],
-                  percent: int) -> list[tuple[int, int]]:
+                  percent: int, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that join the rows of a cell as far as any pair of them is similar.
 
     ``groups`` names the group each row belongs to already; rows of one group
-    are not compared. One link between two groups is enough.
+    are not compared, nor are rows of one of the ``blocks``. One link between
+    two groups is enough.
     """
-    root = {g: g for g in groups}
-
-    def find(g: int) -> int:
-        while root[g] != g:
-            root[g] = root[root[g]]
-            g = root[g]
-        return g
-
-    links = []
+    root, links = np.array(groups, dtype=np.int64), []
     for i in range(1, len(groups)):
-        others = np.array([j for j in range(i) if find(groups[j]) != find(groups[i])], dtype=np.int64)
+        apart = root[:i] != root[i]
+        others = np.flatnonzero(apart if blocks is None else apart & (blocks[:i] != blocks[i]))
         agreed = np.zeros(len(others), dtype=np.int64)
         for step, bound in enumerate(bounds):
             part = slice(step * BATCH, (step + 1) * BATCH)
@@ -108,10 +109,9 @@ def links_in_cell(groups: list[int], signatures: np.ndarray, sets: list[np.ndarr
             if not len(others):
                 break
         for j in others[np.argsort(-agreed, kind="stable")]:
-            a, b = find(groups[i]), find(groups[j])
-            if a != b and _is_similar(sets[i], sets[j], percent):
-                root[max(a, b)] = min(a, b)
+            if root[i] != root[j] and _is_similar(sets[i], sets[j], percent):
                 links.append((groups[i], groups[j]))
+                root[root == root[j]] = root[i]
     return links
 
 
@@ -147,23 +147,28 @@ def _shingles(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _links(cells: DataFrame, bounds: list[int], percent: int) -> DataFrame:
-    """Links found in the cells: rows of ``bucket, low, high, grp, signature, shingles``."""
+    """Links found in the cells: rows of ``bucket, low, high, own, grp, signature, shingles``.
+
+    A cell of two blocks (``low`` and ``high``) compares the rows of one with those of the other.
+    """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, groups, signatures, sets = None, [], [], []
+        last, groups, blocks, signatures, sets = None, [], [], [], []
 
         def found() -> pa.RecordBatch:
             pairs = links_in_cell(groups, np.frombuffer(b"".join(signatures), np.uint32).reshape(len(groups), -1),
-                                  sets, bounds, percent) if len(groups) > 1 else []
+                                  sets, bounds, percent, np.array(blocks) if last[1] != last[2] else None
+                                  ) if len(groups) > 1 else []
             return pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
             keys = zip(*(batch[c].to_pylist() for c in ("bucket", "low", "high")))
-            for key, group, own, shingles in zip(keys, batch["grp"].to_pylist(), batch["signature"].to_pylist(),
-                                                 batch["shingles"].to_pylist()):
+            for key, block, group, own, shingles in zip(keys, *(batch[c].to_pylist() for c in (
+                    "own", "grp", "signature", "shingles"))):
                 if key != last:
                     yield found()
-                    last, groups, signatures, sets = key, [], [], []
+                    last, groups, blocks, signatures, sets = key, [], [], [], []
                 groups.append(group)
+                blocks.append(block)
                 signatures.append(own)
                 sets.append(np.frombuffer(shingles, np.uint64))
         yield found()
@@ -176,7 +181,7 @@ def _first_cells(rows: DataFrame, block_rows: int) -> DataFrame:
     """Every bucket's rows dealt to blocks of about ``block_rows``, each compared on its own."""
     sizes = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks"))
-    return rows.join(sizes, "bucket").select("bucket", block.alias("low"), block.alias("high"), "doc_id",
+    return rows.join(sizes, "bucket").select("bucket", *(block.alias(c) for c in ("low", "high", "own")), "doc_id",
                                              F.col("doc_id").alias("grp"))
 
 
@@ -199,9 +204,42 @@ def _mixed_cells(rows: DataFrame, block_rows: int) -> DataFrame:
         .otherwise(F.col("core") + F.pmod(mixed, F.col("rest"))))
     others = F.sequence(F.when(F.col("own") < F.col("core"), F.col("core")).otherwise(F.lit(0).cast("long")),
                         F.col("core") + F.col("rest") - 1)
-    return (placed.withColumn("other", F.explode(others)).where("other <> own")
+    return (placed.withColumn("other", F.explode(others))
             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "doc_id", "grp"))
+                    "own", "doc_id", "grp"))
+
+
+def _rare_shingles(rows: DataFrame, percent: int) -> DataFrame:
+    """``bucket, doc_id, grp``: each row once for each of its rarest shingles, of which similar sets share one.
+
+    ``rows``: ``doc_id, grp, shingles``. A set of n shingles that has a share of
+    ``percent`` in common with another one cannot miss it among its first
+    n - n * percent / 100 + 1 in an order that holds for all sets.
+    """
+    mask = np.uint64((1 << COUNTER_BITS) - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        for batch in batches:
+            for own in batch["shingles"].to_pylist():
+                np.add.at(total, np.frombuffer(own, np.uint64) & mask, 1)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    counted = (rows.select("shingles").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+               .toPandas())
+    frequency = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    frequency[counted["place"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, group, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "grp", "shingles"))):
+                own = np.frombuffer(own, np.uint64)
+                first = own[np.lexsort((own, frequency[own & mask]))][:len(own) - -(-len(own) * percent // 100) + 1]
+                yield pa.record_batch([pa.array(first.view(np.int64)), *(pa.array(np.full(len(first), x)) for x in (doc, group))],
+                                      ["bucket", "doc_id", "grp"])
+
+    return rows.mapInArrow(place, "bucket long, doc_id long, grp long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, size: int = 5,
@@ -232,7 +270,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first = linked(_first_cells(rows.where(F.col("band") < FIRST_BANDS), block_rows))
     grouped = rows.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("grp"))
-    second = linked(_mixed_cells(grouped, block_rows))
+    mixed = checkpointed(grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("grp").alias("a"), F.max("grp").alias("b"))
+                         .where("a <> b").select("bucket", (F.col("n") > block_rows).alias("large")))
+    cells = _mixed_cells(grouped.join(mixed.where("not large"), "bucket").select(*grouped.columns), block_rows)
+    if not mixed.where("large").isEmpty():
+        crowded = grouped.join(mixed.where("large"), "bucket").select("doc_id", "grp").distinct()
+        rare = checkpointed(_rare_shingles(crowded.join(sets, "doc_id").select("doc_id", "grp", "shingles"), percent))
+        cells = cells.unionByName(_mixed_cells(rare, block_rows))
+    second = linked(cells)
     groups = (classes.select(*equal, "member")
               .join(first.select(F.col("node").alias("member"), F.col("component").alias("one")), "member", "left")
               .withColumn("one", F.coalesce("one", "member"))
@@ -245,8 +290,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) without all but the first document of each group."""
-    kept = near_copies(docs, **options).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = near_copies(docs, **options).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(kept, F.col("row.doc_id").cast("long").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ def prose(seed: int, words: int) -> str:
 
 @pytest.fixture(scope="session")
 def docs(spark):
-    """Documents with copies, near copies, shared passages, nulls, ties and a column named like a result."""
+    """Documents with copies, near copies, shared passages, nulls, ties and columns named like results and helpers."""
     passage = prose(900, 90)
     rows = [(i, prose(i, 60 + i), "en", "a") for i in range(12)]
     words = prose(3, 200).split()
@@ -27,8 +27,10 @@ def docs(spark):
              (54, "  \n\t ", "en", "b"), (55, "one two", "en", "b"), (56, "one two", "en", "b"),
              (57, "word " * 3000, "en", "b"), (58, prose(8, 20_000), "de", "c"), (59, "ü\xa0 x\n\n  y　z", "de", "c"),
              (None, prose(77, 70), "en", "a"), (60, prose(78, 70), "en", "a"), (60, prose(78, 70), "en", "a")]
-    return spark.createDataFrame([(*r, True, 0.5) for r in rows],
-                                 "doc_id long, text string, lang string, source string, kept boolean, score double")
+    names = ("_source", "_lang", "_topic", "_copy", "_keep_id", "_kept_id", "keep_id", "row", "topic", "range")
+    return spark.createDataFrame([(*r, True, 0.5, *range(len(names))) for r in rows],
+                                 "doc_id long, text string, lang string, source string, kept boolean, score double, "
+                                 + ", ".join(f"{n} int" for n in names))
 
 
 @pytest.fixture(scope="session")

@@ -113,3 +113,20 @@ def test_repeated_passages(docs, no_docs, texts, group_runs):
                   for r in rp.without_repeats(docs, group_runs=group_runs).collect()), key=repr)
     assert got == want and sum(r[2] for r in want) > 0
     assert rp.without_repeats(no_docs).count() == 0
+
+
+def test_near_copies_among_pages_of_one_template(spark):
+    """Crowded buckets are searched by rare shingles: every link is found, and no page of its own is joined."""
+    rng, rows = np.random.default_rng(12), []
+    template = [[f"t{k}-{i}" for i in range(50)] for k in range(4)]
+    for i in range(400):
+        words = [w for part in template for w in [*part, *(f"w{x}" for x in rng.integers(0, 10**6, 15))]]
+        rows.append((i, " ".join(words)))
+        if i % 10 == 0:  # a copy with a few other words, and one of the copy
+            for n in (1000, 2000):
+                words[int(rng.integers(len(words)))] = f"e{n + i}"
+                rows.append((n + i, " ".join(words)))
+    found = nc.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), block_rows=32).collect()
+    _, want = _components(rows)
+    assert {r.doc_id: r.component_id for r in found} == dict(zip([i for i, _ in rows], want))
+    assert len(set(want)) == 400

@@ -129,6 +129,28 @@ def test_mixing_meets_targets(spark, docs):
         natural = weights.groupby(column)["n"].sum() ** 0.5
         reached = (weights["n"] * weights["weight"]).groupby(weights[column]).sum() / weights["n"].sum()
         assert np.allclose(reached, natural / natural.sum(), atol=5e-3)
+    stated = {"source": {"s1": 0.5}, "lang": {"a": 0.1}}
+    weights = mixing.mixture_weights(cells, power=0.5, targets=stated).toPandas()
+    reached = {c: (weights["n"] * weights["weight"]).groupby(weights[c]).sum() / weights["n"].sum() for c in stated}
+    assert abs(reached["source"]["s1"] - 0.5) < 5e-3 and abs(reached["lang"]["a"] - 0.1) < 5e-3
     drawn = mixing.mix_sources(docs)
     assert drawn.columns == docs.columns and 0 < drawn.count() <= docs.count()
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_drawn_tokens_meet_their_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(i + 70_000, rng.randint(5, 60)), rng.choice("aaaabbc"), rng.choice(["en", "en", "en", "de", "fr"]), 1, 2)
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _source int, range int")
+    targets = {"source": {"a": 0.4, "b": 0.4, "c": 0.2}, "lang": {"en": 0.5}}
+    drawn = mixing.mix_sources(docs, share=0.4, targets=targets)
+    assert drawn.columns == docs.columns
+
+    def shares(frame, column):
+        sizes = frame.groupBy(column).agg(F.sum(F.ceil(F.length("text") / 4)).alias("n")).toPandas().set_index(column)["n"]
+        return sizes / sizes.sum()
+
+    for column, wanted in targets.items():
+        before, after = shares(docs, column), shares(drawn, column)
+        assert all(abs(after[v] - w) < min(0.01, abs(before[v] - w)) for v, w in wanted.items())
