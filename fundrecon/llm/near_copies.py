@@ -14,8 +14,8 @@ looked at, and only rows of different groups are compared there, again in
 blocks that are spread over tasks.
 
 Pages built on one template share many shingles, and so buckets, without being
-near copies. Rows of a large bucket are therefore compared only if they also
-share a rare shingle. Sorted by frequency, two sets that are similar enough
+near copies. Where large buckets would cause many comparisons, their rows are
+compared only if they also share a rare shingle. Sorted by frequency, two sets that are similar enough
 have one in common among the first of each, so no link is lost.
 """
 
@@ -185,8 +185,10 @@ def _first_cells(rows: DataFrame, block_rows: int) -> DataFrame:
                                              F.col("doc_id").alias("grp"))
 
 
-def _mixed_cells(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Cells that bring rows of different groups together, for buckets that hold several groups.
+def _mixed_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """``bucket, own, first, last, doc_id, grp``: each row's block, and the blocks that it is to be compared with.
+
+    Cells that bring rows of different groups together, for buckets that hold several groups.
 
     The rows of a bucket's largest group and all its other rows are cut into
     blocks. A cell is a pair of blocks, of which one at most belongs to the
@@ -202,13 +204,21 @@ def _mixed_cells(rows: DataFrame, block_rows: int) -> DataFrame:
     placed = rows.join(sizes, "bucket").withColumn(
         "own", F.when(F.col("grp") == F.col("top"), F.pmod(mixed, F.col("core")))
         .otherwise(F.col("core") + F.pmod(mixed, F.col("rest"))))
-    others = F.sequence(F.when(F.col("own") < F.col("core"), F.col("core")).otherwise(F.lit(0).cast("long")),
-                        F.col("core") + F.col("rest") - 1)
-    return (placed.withColumn("other", F.explode(others))
+    return placed.select("bucket", "own", F.when(F.col("own") < F.col("core"), F.col("core")).otherwise(F.lit(0)).alias("first"),
+                         (F.col("core") + F.col("rest") - 1).alias("last"), "doc_id", "grp")
+
+
+def _mixed_cells(blocks: DataFrame) -> DataFrame:
+    """Each row once for every cell of two blocks that it is part of."""
+    return (blocks.withColumn("other", F.explode(F.sequence("first", "last")))
             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                     "own", "doc_id", "grp"))
 
 
+def _rows_sent(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
+
+
 def _rare_shingles(rows: DataFrame, percent: int) -> DataFrame:
     """``bucket, doc_id, grp``: each row once for each of its rarest shingles, of which similar sets share one.
 
@@ -272,11 +282,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("grp"))
     mixed = checkpointed(grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("grp").alias("a"), F.max("grp").alias("b"))
                          .where("a <> b").select("bucket", (F.col("n") > block_rows).alias("large")))
-    cells = _mixed_cells(grouped.join(mixed.where("not large"), "bucket").select(*grouped.columns), block_rows)
+    cells = _mixed_cells(_mixed_blocks(grouped.join(mixed.where("not large"), "bucket").select(*grouped.columns), block_rows))
     if not mixed.where("large").isEmpty():
-        crowded = grouped.join(mixed.where("large"), "bucket").select("doc_id", "grp").distinct()
-        rare = checkpointed(_rare_shingles(crowded.join(sets, "doc_id").select("doc_id", "grp", "shingles"), percent))
-        cells = cells.unionByName(_mixed_cells(rare, block_rows))
+        large = grouped.join(mixed.where("large"), "bucket").select(*grouped.columns)
+        crowded = large.select("doc_id", "grp").distinct().join(sets, "doc_id").select("doc_id", "grp", "shingles")
+        rare = checkpointed(_mixed_blocks(_rare_shingles(crowded, percent), block_rows))
+        # Both ways find every link. One large group with a few rows beside it needs fewer rows by its buckets.
+        by_bucket = _mixed_blocks(large, block_rows)
+        cells = cells.unionByName(_mixed_cells(min(by_bucket, rare, key=_rows_sent)))
     second = linked(cells)
     groups = (classes.select(*equal, "member")
               .join(first.select(F.col("node").alias("member"), F.col("component").alias("one")), "member", "left")

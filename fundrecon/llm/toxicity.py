@@ -65,11 +65,22 @@ def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None, labelle
     ``wanted`` is a bit for each ending of a hash; expressions without their bit are left out.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
-
-        def added_up() -> Iterator[pa.RecordBatch]:
-            for label, parts in held.items():
-                found, rows = np.unique(np.concatenate(parts), return_counts=True)
+        new: dict[int, list[np.ndarray]] = {}
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def add_up() -> int:
+            """Bring all expressions of a label together; returns how many are held."""
+            for label, parts in new.items():
+                known, rows = held.get(label, (np.empty(0, np.uint64), np.empty(0, np.int64)))
+                found, place = np.unique(np.concatenate([known, *parts]), return_inverse=True)
+                total = np.bincount(place[len(known):], minlength=len(found))
+                total[place[:len(known)]] += rows
+                held[label] = found, total
+            new.clear()
+            return sum(len(found) for found, _ in held.values())
+
+        def hand_over() -> Iterator[pa.RecordBatch]:
+            for label, (found, rows) in held.items():
                 for at in range(0, len(found), 1 << 16):
                     own = found[at:at + (1 << 16)].view(np.int64)
                     yield pa.record_batch([pa.array(own), pa.array(np.full(len(own), label, np.int32)),
@@ -83,12 +94,14 @@ def expression_counts(docs: DataFrame, wanted: np.ndarray | None = None, labelle
                 if wanted is not None:
                     place = found & np.uint64(8 * len(wanted) - 1)
                     found = found[(wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                held.setdefault(label, []).append(np.unique(found))
-                size += len(held[label][-1])
+                new.setdefault(label, []).append(np.unique(found))
+                size += len(new[label][-1])
                 if size > _HELD:
-                    yield from added_up()
                     size = 0
-        yield from added_up()
+                    if add_up() > _HELD:
+                        yield from hand_over()
+        add_up()
+        yield from hand_over()
 
     return docs.mapInArrow(apply, "expression long, label int, rows long")
 
