@@ -116,7 +116,7 @@ def test_repeated_passages(docs, no_docs, texts, group_runs):
 
 
 def test_near_copies_among_pages_of_one_template(spark):
-    """Crowded buckets are searched by rare shingles: every link is found, and no page of its own is joined."""
+    """Every link is found in crowded buckets, and no page of its own is joined."""
     rng, rows = np.random.default_rng(12), []
     template = [[f"t{k}-{i}" for i in range(50)] for k in range(4)]
     for i in range(400):
