@@ -32,6 +32,8 @@ from fundrecon.sources.tables import parquet_path
 ROWS_PER_CLASS = 25_000
 #: A class count is discounted by this share of its expected value and this many standard deviations.
 SHARE, DEVIATIONS = 1.0, 4.0
+#: Standard deviations for the look at the labelled rows alone, before the corpus is counted.
+LABELLED_DEVIATIONS = 2.0
 #: Expressions that a task adds up before it hands them over.
 _HELD = 1 << 20
 #: Bytes of a word's beginning.
@@ -151,9 +153,9 @@ class ToxicityModel:
         found = dict(map(tuple, docs.select("doc_id").join(labels, "doc_id").groupBy("label").count().collect()))
         sizes = {"toxic": max(found.get(1, 0), 1), "ordinary": max(found.get(0, 0), 1)}
 
-        def excess(column: str, expected: Column) -> Column:
+        def excess(column: str, expected: Column, deviations: float = DEVIATIONS) -> Column:
             """What a class count exceeds its expected value by, after the discount; it never falls short by more."""
-            discount = expected * SHARE + F.sqrt(expected + 0.25) * DEVIATIONS
+            discount = expected * SHARE + F.sqrt(expected + 0.25) * deviations
             return F.greatest(F.col(column) - expected - discount, F.lit(0.0))
 
         def smoothed(column: str) -> Column:
@@ -161,12 +163,16 @@ class ToxicityModel:
             return (expected + excess(column, expected)) / sizes[column] + 1e-3
 
         # The labelled rows are part of the corpus, so their share of it is the least that can be expected.
-        least = (F.col("toxic") + F.col("ordinary")) / total
+        # An expression that is as common in the class as in all labelled rows is no evidence either, whatever the
+        # corpus holds; without this test every expression that many labelled rows hold would be counted.
+        labelled = F.col("toxic") + F.col("ordinary")
+        least, usual = labelled / total, labelled / sum(sizes.values())
         classes = checkpointed(
             class_counts(docs, labels).groupBy("expression")
             .agg(*(F.sum(F.when(F.col("label") == y, F.col("rows")).otherwise(0)).alias(c)
                    for c, y in (("toxic", 1), ("ordinary", 0))))
-            .where(F.greatest(*(excess(c, least * n) for c, n in sizes.items())) > 0))
+            .where(F.greatest(*(F.least(excess(c, least * n), excess(c, usual * n, LABELLED_DEVIATIONS))
+                                for c, n in sizes.items())) > 0))
         corpus = (expression_counts(docs.select(F.lit(0).alias("label"), "text"), _filter_of(classes))
                   .groupBy("expression").agg(F.sum("rows").alias("rows")))
         ratios = (corpus.join(classes, "expression")
