@@ -24,7 +24,10 @@ from fundrecon.sources.landing import read_landed_files
 from fundrecon.sources.position_files import accepted_position_rows, classify_files, upsert_position_files
 from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, SOURCE_FILE, read_table
 from fundrecon.sources.warehouse import (append_rows, create_tables, read_warehouse_table,
-                                         stored_positions, write_new_version)
+                                         stored_positions, with_new_ids, write_new_version)
+from fundrecon.streaming.ingest import (VERDICT_FILE_SCHEMA, read_accepted_files, read_file_verdicts,
+                                        read_ingested_rows, start_position_ingest)
+from fundrecon.streaming.latest import BATCH
 
 SUMMARY_SCHEMA = "step string, target string, rows bigint"
 #: The load log and the quarantine have a row for each file.
@@ -101,6 +104,46 @@ def upsert_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str)
     write_new_version(upsert_position_files(lines, fund_list, stored), warehouse, "funds_report")
 
 
+def store_streamed_positions(spark: SparkSession, output: str, warehouse: str) -> int:
+    """Bring ``funds_report`` up to what the stream with this ``output`` has accepted; returns the rows written.
+
+    Only files that got lines since they were last stored are looked at. Their
+    rows go in all or none, in place of those stored from the same files, so a
+    call that stopped is made good by the next one. Rejected files are
+    quarantined with their newest reason.
+    """
+    log = f"{output.rstrip('/')}/stored"
+    accepted = read_accepted_files(spark, output)
+    if list_dir(spark, log):
+        accepted = accepted.join(spark.read.schema(accepted.schema).parquet(log), ["file_path", BATCH], "left_anti")
+    accepted = checkpointed(accepted)
+    fresh = with_new_ids(read_ingested_rows(spark, output, accepted).drop("line_no")
+                         .withColumnRenamed("file_path", SOURCE_FILE), warehouse, "funds_report")
+    stored = read_warehouse_table(spark, warehouse, "funds_report", with_files=True)
+    files = accepted.select(F.col("file_path").alias(SOURCE_FILE))
+    if not stored.join(files, SOURCE_FILE, "left_semi").isEmpty():
+        write_new_version(stored.join(files, SOURCE_FILE, "left_anti").unionByName(fresh), warehouse, "funds_report")
+    elif not fresh.isEmpty():
+        append_rows(fresh, warehouse, "funds_report")
+    accepted.write.mode("append").parquet(log)
+    quarantine(read_file_verdicts(spark, output, VERDICT_FILE_SCHEMA), warehouse)
+    return fresh.count()
+
+
+def load_streamed_lines(spark: SparkSession, lines_dir: str, fund_list: DataFrame, warehouse: str, output: str,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> int:
+    """Stream the lines that landed in ``lines_dir`` since the last call into ``funds_report``; returns the rows written.
+
+    A fund-month counts as loaded if rows of it came from anywhere but this
+    stream, so a file whose last lines arrive after a restart is still completed.
+    """
+    own = read_file_verdicts(spark, output).select(F.col("file_path").alias(SOURCE_FILE))
+    others = read_warehouse_table(spark, warehouse, "funds_report", with_files=True).join(own, SOURCE_FILE, "left_anti")
+    start_position_ingest(spark, lines_dir, fund_list, others, output, checkpoint,
+                          max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return store_streamed_positions(spark, output, warehouse)
+
+
 def reconcile_folder(folder: str, fund_list: DataFrame, quotes: DataFrame, warehouse: str) -> DataFrame:
     """Load the CSV files under ``folder`` and reconcile all positions of ``warehouse`` that came from files.
 

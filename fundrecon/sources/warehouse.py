@@ -184,8 +184,8 @@ def delete_rows(df: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
     return df.where(~all_hold(conditions))
 
 
-def insert_records(records: DataFrame, warehouse: str, name: str) -> DataFrame:
-    """Add caller-supplied records to table ``name``, all or none, conformed to its schema; returns them as stored.
+def with_new_ids(records: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Records conformed to table ``name``, written down so that they keep their new ids.
 
     In tables with an ``id`` the records get new ones above the table's own
     largest, in the order of their other columns.
@@ -196,7 +196,12 @@ def insert_records(records: DataFrame, warehouse: str, name: str) -> DataFrame:
         largest = read_warehouse_table(records.sparkSession, warehouse, name).agg(F.max("id")).first()[0] or 0
         numbered = with_global_ordinal(rows.drop("id"), [c for c in rows.columns if c != "id"], "_k")
         rows = conform(numbered.withColumn("id", F.col("_k") + largest).drop("_k"), name, STORED)
-    rows = checkpointed(rows)
+    return checkpointed(rows)
+
+
+def insert_records(records: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Add caller-supplied records to table ``name``, all or none, with new ids; returns them as stored."""
+    rows = with_new_ids(records, warehouse, name)
     append_rows(rows, warehouse, name)
     return rows.select(*SCHEMAS[name].names)
 

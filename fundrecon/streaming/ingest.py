@@ -108,24 +108,29 @@ def start_position_ingest(spark: SparkSession, lines_dir: str, fund_list: DataFr
     return writer.start()
 
 
-def read_file_verdicts(spark: SparkSession, output: str) -> DataFrame:
+def read_file_verdicts(spark: SparkSession, output: str, schema: T.StructType = VERDICT_SCHEMA) -> DataFrame:
     """The newest verdict of every file: null reason means loaded."""
-    return read_latest(spark, _paths(output)["verdicts"], VERDICT_SCHEMA, ["file_path"])
+    return read_latest(spark, _paths(output)["verdicts"], schema, ["file_path"])
 
 
-def read_ingested_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Rows of every file whose newest verdict accepts it, from that verdict's batch."""
-    paths = _paths(output)
-    row_schema = _row_schema()
-    if not list_dir(spark, paths["verdicts"]):
-        return spark.createDataFrame([], row_schema)
-    verdicts = read_batches(spark, paths["verdicts"], VERDICT_SCHEMA)
+def read_accepted_files(spark: SparkSession, output: str) -> DataFrame:
+    """``file_path, batch_id`` of every file whose newest verdict accepts it, with that verdict's batch."""
+    path = _paths(output)["verdicts"]
+    if not list_dir(spark, path):
+        return spark.createDataFrame([], f"file_path string, {BATCH} bigint")
+    verdicts = read_batches(spark, path, VERDICT_SCHEMA)
     newest = verdicts.groupBy("file_path").agg(F.max(BATCH).alias(BATCH))
-    accepted = verdicts.join(newest, ["file_path", BATCH], "left_semi").where(F.col("reason").isNull())
-    if not list_dir(spark, paths["rows"]):
-        return spark.createDataFrame([], row_schema)
-    rows = read_batches(spark, paths["rows"], row_schema)
-    return rows.join(accepted.select("file_path", BATCH), ["file_path", BATCH], "left_semi").select(*ROW_COLUMNS)
+    return (verdicts.join(newest, ["file_path", BATCH], "left_semi").where(F.col("reason").isNull())
+            .select("file_path", BATCH))
+
+
+def read_ingested_rows(spark: SparkSession, output: str, files: DataFrame | None = None) -> DataFrame:
+    """Rows of the accepted ``files`` (default: all of them), from the batch of their newest verdict."""
+    path = _paths(output)["rows"]
+    if not list_dir(spark, path):
+        return spark.createDataFrame([], _row_schema())
+    accepted = read_accepted_files(spark, output) if files is None else files
+    return read_batches(spark, path, _row_schema()).join(accepted, ["file_path", BATCH], "left_semi").select(*ROW_COLUMNS)
 
 
 #: After every line has arrived the stream holds the batch load of the landed files.

@@ -1,13 +1,16 @@
 """Streaming jobs: the final result equals the batch result, across a restart."""
 
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundrecon.operators import quotes, reconcile
+from fundrecon.plans import loading
 from fundrecon.sources import position_files as pf
 from fundrecon.sources.tables import read_table
+from fundrecon.sources.warehouse import read_warehouse_table, stored_positions
 from fundrecon.streaming.breaks import read_price_breaks, start_price_breaks
 from fundrecon.streaming.ingest import read_file_verdicts, read_ingested_rows, start_position_ingest
 from fundrecon.streaming.latest import read_latest, write_batch
@@ -84,6 +87,34 @@ def test_position_ingest_stream_matches_batch(spark, tables, duck_cache):
     assert_same_rows(rejected, duck_cache(tables).sql(pf.REJECT_POSITION_FILES_SQL))
 
 
+def test_streamed_positions_are_stored_once(spark, tables, duck_cache):
+    base = tempfile.mkdtemp(prefix="stream-store-")
+    lines, funds = read_table(spark, tables, "position_file_lines"), read_table(spark, tables, "fund_list")
+    chunk = F.pmod(F.xxhash64("file_path", "line_no", "line"), F.lit(2))
+    folder, out, ckpt = f"{base}/lines", f"{base}/out", f"{base}/ckpt"
+    store, before = stored_positions(spark, tables, f"{base}/warehouse")
+
+    _land(lines, chunk, folder, [0])
+    first = loading.load_streamed_lines(spark, folder, funds, store, out, ckpt)
+    _land(lines, chunk, folder, [1])  # the other lines of the same files
+    loading.load_streamed_lines(spark, folder, funds, store, out, ckpt)
+    # A call that stopped after it had stored its rows: they are written again in place of themselves.
+    shutil.move(f"{out}/stored", f"{out}/forgotten")
+    again = loading.store_streamed_positions(spark, out, store)
+    assert 0 < first < again and loading.store_streamed_positions(spark, out, store) == 0
+
+    expected = duck_cache(tables).sql(pf.INGEST_POSITION_FILES_SQL)
+    stored = read_warehouse_table(spark, store, "funds_report", with_files=True)
+    assert stored.count() == stored.select("id").distinct().count() == before.count() + again
+    added = stored.where("source_file IS NOT NULL").withColumnRenamed("source_file", "file_path")
+    columns = [c for c in read_ingested_rows(spark, out).columns if c != "line_no"]
+    assert added.select(columns).exceptAll(read_ingested_rows(spark, out).select(columns)).isEmpty()
+    assert_same_rows(read_ingested_rows(spark, out), expected)
+    rejected = duck_cache(tables).sql(pf.REJECT_POSITION_FILES_SQL).fetchall()
+    quarantined = {r.file_path for r in spark.read.parquet(f"{store}/quarantine").collect()}
+    assert {r[0] for r in rejected} <= quarantined
+
+
 def test_replayed_batch_replaces_what_a_stopped_attempt_left(spark):
     root = tempfile.mkdtemp(prefix="stream-replay-")
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
