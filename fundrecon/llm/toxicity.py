@@ -163,15 +163,15 @@ class ToxicityModel:
             return (expected + excess(column, expected)) / sizes[column] + 1e-3
 
         # The labelled rows are part of the corpus, so their share of it is the least that can be expected.
-        # An expression that is as common in the class as in all labelled rows is no evidence either, whatever the
-        # corpus holds; without this test every expression that many labelled rows hold would be counted.
-        labelled = F.col("toxic") + F.col("ordinary")
-        least, usual = labelled / total, labelled / sum(sizes.values())
+        least = (F.col("toxic") + F.col("ordinary")) / total
+        # An expression that is as common in the other class is no evidence either, whatever the corpus holds;
+        # without this test every expression that many labelled rows hold would be counted.
+        usual = {"toxic": F.col("ordinary") / sizes["ordinary"], "ordinary": F.col("toxic") / sizes["toxic"]}
         classes = checkpointed(
             class_counts(docs, labels).groupBy("expression")
             .agg(*(F.sum(F.when(F.col("label") == y, F.col("rows")).otherwise(0)).alias(c)
                    for c, y in (("toxic", 1), ("ordinary", 0))))
-            .where(F.greatest(*(F.least(excess(c, least * n), excess(c, usual * n, LABELLED_DEVIATIONS))
+            .where(F.greatest(*(F.least(excess(c, least * n), excess(c, usual[c] * n, LABELLED_DEVIATIONS))
                                 for c, n in sizes.items())) > 0))
         corpus = (expression_counts(docs.select(F.lit(0).alias("label"), "text"), _filter_of(classes))
                   .groupBy("expression").agg(F.sum("rows").alias("rows")))
