@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundrecon.operators.graph import peel, shortest_reach
+from fundrecon.operators.graph import cycle_nodes, peel, shortest_reach
 from fundrecon.session import checkpointed
 from fundrecon.operators.ordinal import with_ordinal_within
 from fundrecon.sources.tables import read_table
@@ -74,7 +74,7 @@ def prerequisite_ids(dependency_rule: DataFrame) -> DataFrame:
 def rule_dispatch_order(dependency_rule: DataFrame, prog_name: DataFrame) -> DataFrame:
     """The dispatch listing: rules per unit by prerequisite, then rule number, with names."""
     rules = distinct_rules(dependency_rule).join(step_names(prog_name), [UNIT, "step_seq_id"], "left")
-    numbered = with_ordinal_within(rules, [UNIT], "step_dep_id", ["rule_id", "step_seq_id"], "seq")
+    numbered = with_ordinal_within(rules, [UNIT], ["step_dep_id", "rule_id", "step_seq_id"], "seq")
     return numbered.select(*RULE_COLUMNS, "step_prog_name", F.col("seq").cast("int"))
 
 
@@ -97,20 +97,10 @@ def step_levels(dependency_rule: DataFrame) -> DataFrame:
 
 
 def _on_cycle(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``unit_nbr, node`` of the given nodes that reach themselves through edges among them.
-
-    Nodes with no path into a cycle are peeled away first, so the search only
-    runs from the (usually few) nodes left.
-    """
+    """``unit_nbr, node`` of the given nodes that reach themselves through edges among them."""
     inner = (edges.join(nodes.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_semi")
              .join(nodes, [UNIT, "node"], "left_semi"))
-    acyclic = peel(nodes, inner).select(UNIT, "node")
-    rest = checkpointed(nodes.join(acyclic, [UNIT, "node"], "left_anti"))
-    rest_edges = (inner.join(rest, [UNIT, "node"], "left_semi")
-                  .join(rest.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_semi"))
-    reach = shortest_reach(rest_edges.select(UNIT, F.col("node").alias("src"), F.col("prereq").alias("dst")),
-                           rest.select(UNIT, F.col("node").alias("origin")))
-    return reach.where(F.col("origin") == F.col("node")).select(UNIT, "node")
+    return cycle_nodes(inner.select(UNIT, F.col("node").alias("src"), F.col("prereq").alias("dst")))
 
 
 def invalid_dependencies(dependency_rule: DataFrame, prog_name: DataFrame) -> DataFrame:

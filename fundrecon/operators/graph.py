@@ -7,8 +7,9 @@ of graphs. Round results are checkpointed to the session's checkpoint folder,
 which cuts the lineage (no plan grows with the round count) and lets a
 round's input survive the loss of an executor.
 
-Both algorithms stop on cyclic input: ``peel`` never resolves a node on or
-behind a cycle, and ``shortest_reach`` only expands pairs it has not found.
+All algorithms stop on cyclic input: ``peel`` never resolves a node on or
+behind a cycle, ``cycle_nodes`` takes found cycles away, and
+``shortest_reach`` only expands pairs it has not found.
 """
 
 from __future__ import annotations
@@ -81,6 +82,68 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None) -
     return out.select(*cols)
 
 
+def _largest_before(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """``unit_nbr, node, value``: the largest value among a node and all nodes with a path to it.
+
+    Only nodes whose value has just grown send it on, one edge further a round.
+    """
+    state = checkpointed(values.select(GRAPH, "node", "value", F.lit(True).alias("grown")))
+    while not state.where("grown").isEmpty():
+        sent = (state.where("grown").withColumnRenamed("node", "src").join(edges, [GRAPH, "src"])
+                .select(GRAPH, F.col("dst").alias("node"), "value", F.lit(None).alias("old")))
+        state = checkpointed(
+            state.select(GRAPH, "node", "value", F.col("value").alias("old")).unionByName(sent)
+            .groupBy(GRAPH, "node").agg(F.max("value").alias("value"), F.max("old").alias("old"))
+            .select(GRAPH, "node", "value", (F.col("value") > F.col("old")).alias("grown")))
+    return state.select(GRAPH, "node", "value")
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """The edges left after nodes without a way in or without a way out are taken away until none remains."""
+    edges = checkpointed(edges)
+    left = edges.count()
+    while left:
+        entered = edges.select(GRAPH, F.col("dst").alias("src")).distinct()
+        departed = edges.select(GRAPH, F.col("src").alias("dst")).distinct()
+        edges = checkpointed(edges.join(entered, [GRAPH, "src"], "left_semi")
+                             .join(departed, [GRAPH, "dst"], "left_semi"))
+        before, left = left, edges.count()
+        if left == before:
+            break
+    return edges
+
+
+def cycle_nodes(edges: DataFrame) -> DataFrame:
+    """``unit_nbr, node`` of all nodes that reach themselves over ``edges`` (``unit_nbr, src, dst``).
+
+    Strongly connected components by colouring: every node takes the largest
+    node that reaches it as its colour. The nodes of a colour that lead back to
+    the node it is named after are that node's component. Components are taken
+    away and the rest is coloured again. State is one row a node; pairs of
+    nodes are never listed.
+    """
+    edges = edges.select(GRAPH, "src", "dst").distinct()
+    found = edges.where("src = dst").select(GRAPH, F.col("src").alias("node"))
+    rest = _without_dead_ends(edges.where("src <> dst"))
+    while not rest.isEmpty():
+        nodes = rest.select(GRAPH, F.col("src").alias("node")).distinct()
+        colours = _largest_before(rest, nodes.withColumn("value", F.col("node")))
+        same_colour = (rest.join(colours.select(GRAPH, F.col("node").alias("src"), F.col("value").alias("colour")),
+                                 [GRAPH, "src"])
+                       .join(colours.select(GRAPH, F.col("node").alias("dst"), F.col("value").alias("colour")),
+                             [GRAPH, "dst", "colour"]))
+        back = checkpointed(same_colour.select(GRAPH, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        leads_back = _largest_before(back, colours.select(
+            GRAPH, "node", (F.col("value") == F.col("node")).cast("int").alias("value"))).where("value = 1")
+        members = checkpointed(leads_back.select(GRAPH, "node").join(colours, [GRAPH, "node"]))
+        several = members.groupBy(GRAPH, "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        found = found.unionByName(members.join(several, [GRAPH, "value"], "left_semi").select(GRAPH, "node"))
+        rest = _without_dead_ends(
+            rest.join(members.select(GRAPH, F.col("node").alias("src")), [GRAPH, "src"], "left_anti")
+            .join(members.select(GRAPH, F.col("node").alias("dst")), [GRAPH, "dst"], "left_anti"))
+    return found.distinct()
+
+
 def shortest_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Breadth-first search from many origins at once.
 

@@ -1,17 +1,20 @@
-"""Global 1-based row numbers without funnelling all rows into one task.
+"""1-based row numbers without funnelling all rows, or a large group, into one task.
 
 A window with no partition (``row_number().over(Window.orderBy(...))``) moves
-every row into a single task. Here the frame is range-partitioned by the order
-and sorted within partitions (a distributed sort), each row takes its
-position inside its partition, and each partition is offset by the sizes of
-the partitions before it. Only one small row per partition is combined
-centrally. The sorted frame is checkpointed to the session's checkpoint
-folder so that the counts and the rows come from the same materialised
-partitions, and so that the numbering survives the loss of an executor.
+every row into a single task, and one partitioned by a group moves a large
+group there. Here the frame is range-partitioned by the order and sorted
+within partitions (a distributed sort), each row takes its position inside its
+partition, and each partition is offset by the sizes of the partitions before
+it. Only one small row per partition (and group) is combined centrally. The
+sorted frame is checkpointed to the session's checkpoint folder so that the
+counts and the rows come from the same materialised partitions, and so that
+the numbering survives the loss of an executor.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,16 +24,19 @@ from fundrecon.session import checkpointed
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
+def _sorted_ranges(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over all partitions, plus each row's partition ``_part`` and 0-based place ``_local`` in it."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                        .withColumn("_mid", F.monotonically_increasing_id())
+                        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+                        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+
+
 def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordinal",
                         partitions: int | None = None) -> DataFrame:
     """``df`` plus a bigint column ``name``: the row's 1-based position in ``order``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                    .withColumn("_mid", F.monotonically_increasing_id())
-                    .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    sorted_parts = checkpointed(sorted_parts)
+    sorted_parts = _sorted_ranges(df, order, partitions)
     sizes = sorted_parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
@@ -38,21 +44,19 @@ def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "o
             .select(*df.columns, (F.col("_offset") + F.col("_local") + 1).alias(name)))
 
 
-def with_ordinal_within(df: DataFrame, group: list[str], bucket: str, order: list[str],
-                        name: str = "ordinal") -> DataFrame:
-    """1-based position of each row within ``group``, ordered by ``bucket`` then ``order``.
+def with_ordinal_within(df: DataFrame, group: list[str], order: list[str], name: str = "ordinal") -> DataFrame:
+    """``df`` plus a bigint column ``name``: the row's 1-based position in ``order`` within its ``group``.
 
-    Two-level numbering: rows are numbered inside each ``(group, bucket)``
-    (a window partition bounded by one bucket value) and shifted by the row
-    counts of the group's earlier buckets, which come from a small table with
-    one row per bucket. A large group is therefore spread over many tasks.
+    A group that spans several ranges of the sort is numbered range by range:
+    a row's place in its range is shifted by the group's rows in earlier ones.
+    Null is a group value like any other.
     """
-    keys = [*group, bucket]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.orderBy(bucket) if not group else Window.partitionBy(*group).orderBy(bucket)
-    offsets = sizes.select(*keys, (F.sum("_bucket_rows").over(running.rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)) - F.col("_bucket_rows")).alias("_bucket_offset"))
-    inner = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (df.withColumn("_in_bucket", inner)
-            .join(offsets, keys, "left")
-            .select(*df.columns, (F.col("_bucket_offset") + F.col("_in_bucket")).alias(name)))
+    ranges = _sorted_ranges(df, [*group, *order])
+    pieces = ranges.groupBy("_part", *group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select(F.col("_part").alias("_piece"), *[F.col(c).alias(f"_of_{c}") for c in group],
+                           (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same_piece = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group],
+                        F.col("_part") == F.col("_piece"))
+    return ranges.join(shifts, same_piece).select(
+        *df.columns, (F.col("_local") + F.col("_shift") + 1).alias(name))

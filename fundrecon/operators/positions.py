@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from fundrecon.functions.identifiers import isin_valid, sedol_valid
 from fundrecon.functions.money import exact
-from fundrecon.operators.ordinal import with_global_ordinal, with_ordinal_within
+from fundrecon.operators.ordinal import with_global_ordinal
 from fundrecon.operators.quotes import BONDS
 from fundrecon.sources.tables import FUNDS_REPORT_COLUMNS, read_table
 
@@ -139,13 +139,11 @@ def fund_names(funds_report: DataFrame) -> DataFrame:
 def instrument_history(funds_report: DataFrame, symbol: str = "KVT") -> DataFrame:
     """All positions in one instrument in date order (then fund, then id), numbered.
 
-    Numbering is two-level so no single task holds the instrument: rows are
-    numbered within their report date (bounded by the funds holding it that
-    day) and offset by the row counts of earlier dates.
+    The numbers come from a distributed sort, so no single task holds the instrument.
     """
     rows = (funds_report.where(F.col("symbol") == symbol)
             .select("id", "fund", "financial_type", "datetime", "price", "quantity", "market_value"))
-    return with_ordinal_within(rows, [], "datetime", ["fund", "id"], "seq").withColumn("seq", F.col("seq").cast("int"))
+    return with_global_ordinal(rows, ["datetime", "fund", "id"], "seq").withColumn("seq", F.col("seq").cast("int"))
 
 
 def holding_changes(funds_report: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from fundrecon.operators import dependencies as dep
+from fundrecon.operators.graph import cycle_nodes
+from fundrecon.operators.ordinal import with_ordinal_within
 from fundrecon.sources.tables import read_table
 from tests import graph_reference as ref
 
@@ -117,3 +119,24 @@ def test_critical_path_chain(spark):
     # step 2 costs (20 + 40) / 2 = 30; step 3 has no success: 0; step 4 costs 90.
     assert row[0].critical_seconds == pytest.approx(100.0)
     assert row[0].depth == 3 and row[0].steps == 4
+
+
+def test_cycles_that_touch(spark):
+    """Cycles behind each other, joined by a path, sharing a step or waiting for themselves, in two units."""
+    waits = {1: [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 9), (9, 6), (6, 7), (7, 6), (7, 8), (8, 10)],
+             2: [(1, 2), (2, 1), (2, 3), (3, 2), (4, 1), (3, 5), (5, 5), (5, 6)]}
+    edges = spark.createDataFrame([(u, a, b) for u, pairs in waits.items() for a, b in pairs] * 2,
+                                  "unit_nbr int, src int, dst int")
+    got = sorted(map(tuple, cycle_nodes(edges).collect()))
+    assert got == [(1, 1), (1, 2), (1, 3), (1, 6), (1, 7), (2, 1), (2, 2), (2, 3), (2, 5)]
+    assert cycle_nodes(edges.where("src < dst")).isEmpty() and cycle_nodes(edges.limit(0)).isEmpty()
+
+
+def test_numbers_within_large_groups(spark):
+    """One group holds most rows, so that it spans several ranges; null is a group too."""
+    rows = [(None if i % 11 == 0 else 1 if i % 7 else i % 5, i * 37 % 1000, i) for i in range(3000)]
+    got = with_ordinal_within(spark.createDataFrame(rows, "grp int, place int, id int"), ["grp"], ["place", "id"])
+    want = []
+    for group in {r[0] for r in rows}:
+        want += [(*r, n) for n, r in enumerate(sorted((r for r in rows if r[0] == group), key=lambda r: r[1:]), 1)]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
