@@ -164,15 +164,15 @@ class ToxicityModel:
 
         # The labelled rows are part of the corpus, so their share of it is the least that can be expected.
         least = (F.col("toxic") + F.col("ordinary")) / total
-        # An expression that is as common in the other class is no evidence either, whatever the corpus holds;
-        # without this test every expression that many labelled rows hold would be counted.
-        usual = {"toxic": F.col("ordinary") / sizes["ordinary"], "ordinary": F.col("toxic") / sizes["toxic"]}
+        # Nor is an expression that ordinary rows hold as often. Only toxic rows single expressions out: ordinary texts
+        # are most of a corpus, so what they alone hold never exceeds its discounted share of the corpus.
+        usual = F.col("ordinary") / sizes["ordinary"]
         classes = checkpointed(
             class_counts(docs, labels).groupBy("expression")
             .agg(*(F.sum(F.when(F.col("label") == y, F.col("rows")).otherwise(0)).alias(c)
                    for c, y in (("toxic", 1), ("ordinary", 0))))
-            .where(F.greatest(*(F.least(excess(c, least * n), excess(c, usual[c] * n, LABELLED_DEVIATIONS))
-                                for c, n in sizes.items())) > 0))
+            .where(F.least(excess("toxic", least * sizes["toxic"]),
+                           excess("toxic", usual * sizes["toxic"], LABELLED_DEVIATIONS)) > 0))
         corpus = (expression_counts(docs.select(F.lit(0).alias("label"), "text"), _filter_of(classes))
                   .groupBy("expression").agg(F.sum("rows").alias("rows")))
         ratios = (corpus.join(classes, "expression")
