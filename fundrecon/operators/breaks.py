@@ -6,10 +6,10 @@ month-end quote, dates kept as dates, ``price_diff = price - ref_price``).
 * Per-date top-k uses ``row_number() <= k``, which Spark plans with a
   partial ``WindowGroupLimit`` before the shuffle, so a report date with many
   positions sends only k rows per task.
-* Exact medians do not gather an instrument's breaks in one task: rows are
-  range-partitioned by ``(instrument, value)`` (a hot instrument spans many
-  partitions), numbered globally, and the middle ranks are picked by
-  arithmetic on each instrument's first position and count.
+* Exact medians do not gather an instrument's breaks in one task: equal values
+  are counted, the distinct ones are range-partitioned by ``(instrument,
+  value)`` (a hot instrument spans many partitions), and the middle ranks are
+  picked by running totals of the counts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundrecon.operators.ordinal import with_global_ordinal
+from fundrecon.operators.ordinal import exact_group_median
 from fundrecon.operators.quotes import month_end_prices, read_quotes
 from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, match_positions, reconcilable_positions
 from fundrecon.session import checkpointed
@@ -68,13 +68,10 @@ def price_break_cause(matched: DataFrame, funds_report: DataFrame, tolerance: fl
     of its funds; with fewer than three funds the cause stays unclear.
     """
     key = ["security_type", "instrument_id", "year", "month"]
-    reported = (reconcilable_positions(funds_report).where(F.col("price").isNotNull())
-                .select(*key, "fund", "price").distinct()
-                .groupBy(*key, "fund").agg(F.collect_list("price").alias("prices"))
-                .groupBy(*key).agg(F.count(F.lit(1)).alias("funds"),
-                                   F.array_sort(F.flatten(F.collect_list("prices"))).alias("prices")))
-    n = F.size("prices")
-    middle = (F.get("prices", F.floor((n - 1) / 2).cast("int")) + F.get("prices", F.floor(n / 2).cast("int"))) / 2
+    reported = checkpointed(reconcilable_positions(funds_report).where(F.col("price").isNotNull())
+                            .select(*key, "fund", "price").distinct())
+    funds = (reported.select(*key, "fund").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("funds"))
+             .join(exact_group_median(reported, key, "price", "consensus"), key))
     broken = matched.where(_abs_diff() > F.lit(tolerance) * F.abs(F.col("ref_price")))
 
     def agrees(price: str):
@@ -82,7 +79,7 @@ def price_break_cause(matched: DataFrame, funds_report: DataFrame, tolerance: fl
 
     cause = (F.when(F.col("funds") < 3, "unclear").when(agrees("ref_price") & ~agrees("price"), "fund")
              .when(agrees("price") & ~agrees("ref_price"), "reference").otherwise("unclear"))
-    return (broken.join(reported.select(*key, "funds", middle.alias("consensus")), key)
+    return (broken.join(funds, key)
             .select("id", "fund", "security_type", "instrument_id", "datetime", "price", "ref_price", "funds",
                     "consensus", cause.alias("cause")))
 
@@ -104,18 +101,6 @@ def persistent_price_breaks(matched: DataFrame, tolerance: float = 0.01, min_mon
             .select(*holding, F.col("months").cast("int"), "first_month", "last_month"))
 
 
-def exact_group_median(values: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts)."""
-    ranked = with_global_ordinal(values.select(*group, value), [*group, value], "_pos")
-    bounds = ranked.groupBy(*group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    rank = F.col("_pos") - F.col("_first") + 1
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor((F.col("_n") + 2) / 2)
-    return (ranked.join(bounds, group)
-            .where((rank == lo) | (rank == hi))
-            .groupBy(*group).agg(F.avg(value).alias(name)))
-
-
 def price_break_outliers(matched: DataFrame, k: float = 5.0) -> DataFrame:
     """Reconciled rows whose break is more than ``k`` median absolute deviations from
     the instrument's median break.

@@ -44,19 +44,42 @@ def with_global_ordinal(df: DataFrame, order: list[str | Column], name: str = "o
             .select(*df.columns, (F.col("_offset") + F.col("_local") + 1).alias(name)))
 
 
+def _with_pieces(ranges: DataFrame, group: list[str], size: Column) -> DataFrame:
+    """``ranges`` plus what is known of each row's piece, the part of its ``group`` that lies in its range.
+
+    ``_first``: place of the piece's first row. ``_before``, ``_total``: the ``size`` of the group's earlier
+    pieces and of all of them. Null is a group value like any other.
+    """
+    pieces = ranges.groupBy("_part", *group).agg(F.min("_local").alias("_first"), size.alias("_size"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    known = pieces.select(F.col("_part").alias("_piece"), *[F.col(c).alias(f"_of_{c}") for c in group], "_first",
+                          F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+                          F.sum("_size").over(whole).alias("_total"))
+    return ranges.join(known, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group],
+                                     F.col("_part") == F.col("_piece")))
+
+
 def with_ordinal_within(df: DataFrame, group: list[str], order: list[str], name: str = "ordinal") -> DataFrame:
     """``df`` plus a bigint column ``name``: the row's 1-based position in ``order`` within its ``group``.
 
     A group that spans several ranges of the sort is numbered range by range:
     a row's place in its range is shifted by the group's rows in earlier ones.
-    Null is a group value like any other.
     """
-    ranges = _sorted_ranges(df, [*group, *order])
-    pieces = ranges.groupBy("_part", *group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = pieces.select(F.col("_part").alias("_piece"), *[F.col(c).alias(f"_of_{c}") for c in group],
-                           (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    same_piece = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group],
-                        F.col("_part") == F.col("_piece"))
-    return ranges.join(shifts, same_piece).select(
-        *df.columns, (F.col("_local") + F.col("_shift") + 1).alias(name))
+    placed = _with_pieces(_sorted_ranges(df, [*group, *order]), group, F.count(F.lit(1)))
+    return placed.select(*df.columns, (F.col("_local") - F.col("_first") + F.col("_before") + 1).alias(name))
+
+
+def exact_group_median(values: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
+
+    Equal values are counted first, so the sort holds each value once and no
+    range is larger than its share of distinct values.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = _with_pieces(_sorted_ranges(counts, [*group, value]), group, F.sum("_n"))
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part", *group).orderBy("_local"))
+    ranked = placed.withColumn("_last", last)
+    middle = [F.floor((F.col("_total") + k) / 2) for k in (1, 2)]
+    holds = [(F.col("_last") - F.col("_n") < rank) & (rank <= F.col("_last")) for rank in middle]
+    return ranked.where(holds[0] | holds[1]).groupBy(*group).agg(F.avg(value).alias(name))
