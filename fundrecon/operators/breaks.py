@@ -146,9 +146,13 @@ def break_anomaly_model(matched: DataFrame, score_from: date | None = None,
     with ``z = (rel - mean) / stddev``; ``anomaly`` flags |z| > ``threshold``
     when the instrument has ``min_history`` training rows and a non-zero
     spread. Instruments without history are scored null.
+
+    The newest month, the model and the scores all read the reconciled breaks,
+    so these are materialised once.
     """
-    rel = (matched.where(F.col("price_diff").isNotNull() & (F.col("ref_price") != 0))
-           .withColumn("rel_break", F.col("price_diff") / F.abs(F.col("ref_price"))))
+    rel = checkpointed(matched.where(F.col("price_diff").isNotNull() & (F.col("ref_price") != 0))
+                       .select("fund", *INSTRUMENT, "datetime", "price", "ref_price",
+                               (F.col("price_diff") / F.abs(F.col("ref_price"))).alias("rel_break")))
     if score_from is None:
         cutoff = rel.select(F.trunc(F.max("datetime"), "month")).scalar()
     else:

@@ -85,7 +85,8 @@ def normalised_name(name):
 
 def instrument_name_conflicts(funds_report: DataFrame) -> DataFrame:
     """Instruments reported under two or more names after normalising spacing and case."""
-    names = (funds_report.where(F.col("financial_type") != CASH)
+    names = (funds_report.where((F.col("financial_type") != CASH) & F.col("security_name").isNotNull())
+             .select("financial_type", "symbol", "security_name").distinct()
              .select("financial_type", "symbol", normalised_name(F.col("security_name")).alias("name"))
              .where(F.col("name").isNotNull()).distinct())
     return (names.groupBy("financial_type", "symbol")
