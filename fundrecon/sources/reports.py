@@ -2,38 +2,48 @@
 
 A report holds the reconciliation rows of one fund, asset class and
 instrument in position-date order. The export is one distributed write:
-rows are hash-partitioned by the report keys, sorted within partitions, and
-written with ``partitionBy`` so that each report is one folder (one file)
-under a run-stamped export folder. A report is bounded by its instrument's
-months and repeats, so one task per report is enough, while the reports
-themselves spread over all tasks.
+rows are hash-partitioned by the report keys and sorted within partitions, and
+each task writes its reports one after the other, each as one file in a folder
+of its own (``fund=.../report_class=.../instrument_id=...``) under a run-stamped
+export folder. A report is bounded by its instrument's months and repeats, so
+one task per report is enough, while the reports themselves spread over all
+tasks.
+
+There are as many files as reports, so nothing is done for each file outside
+the tasks: the export keeps a list of its reports, and readers share out that
+list instead of looking for the files.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from fundrecon.functions.dates import format_report_date
 from fundrecon.operators.breaks import read_matched
 from fundrecon.operators.quotes import EQUITIES
 from fundrecon.operators.reconcile import MATCHED_POSITIONS_SQL, SQL_RUN_TIME, run_stamp
-from fundrecon.session import table_path, warehouse_dir
+from fundrecon.session import mark_committed, table_path, warehouse_dir
 from fundrecon.sources.warehouse import next_version
 
 REPORT_KEYS = ["fund", "report_class", "instrument_id"]
 EXPORT_COLUMNS = ["row_number", "ref_price", "ref_datetime", "price", "datetime", "price_diff"]
-EXPORT_SCHEMA = T.StructType([
-    T.StructField("row_number", T.IntegerType()), T.StructField("ref_price", T.DoubleType()),
-    T.StructField("ref_datetime", T.StringType()), T.StructField("price", T.DoubleType()),
-    T.StructField("datetime", T.StringType()), T.StructField("price_diff", T.DoubleType()),
-    T.StructField("fund", T.StringType()), T.StructField("report_class", T.StringType()),
-    T.StructField("instrument_id", T.StringType()),
-])
+EXPORT_SCHEMA = ("row_number int, ref_price double, ref_datetime string, price double, datetime string, "
+                 "price_diff double")
+#: The export's list of reports: their keys, and each one's file below the export folder.
+REPORT_LIST = "_reports"
+REPORT_LIST_SCHEMA = "fund string, report_class string, instrument_id string, file string"
+#: Characters that cannot stand in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_READ_BYTES = 1 << 20
 
 
 def report_class(security_type):
@@ -74,6 +84,58 @@ def export_folder(root: str, run_ts: datetime | None) -> str:
     return table_path(root, f"reconciliation_{run_stamp(run_ts)}")
 
 
+def report_file(*key: str | None) -> str:
+    """A report's file below the export folder, in partition folders that Spark and Hive read as columns.
+
+    They have no folder of their own for an empty text, which shares that of null; the file's name tells them apart.
+    """
+    folders = [f"{name}={_ESCAPED.sub(lambda m: f'%{ord(m[0]):02X}', value) if value else '__HIVE_DEFAULT_PARTITION__'}"
+               for name, value in zip(REPORT_KEYS, key)]
+    empty = "".join(f"-no-{name}" for name, value in zip(REPORT_KEYS, key) if value == "")
+    return "/".join([*folders, f"report{empty}.csv"])
+
+
+def _file_system(folder: str):
+    """Arrow's file system for ``folder`` (local or mounted folders, HDFS, S3, GCS), and the folder's path there."""
+    from pyarrow import fs
+
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), folder.removeprefix("file:")
+
+
+def write_report_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the ``line`` texts of each report to its file under ``folder``; returns the list of reports.
+
+    A report's lines must follow each other in one partition. A file appears
+    under its name when it is complete, so a repeated task replaces it as a whole.
+    """
+    header = (",".join(EXPORT_COLUMNS) + "\n").encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _file_system(folder)
+
+        def reports() -> Iterator[dict]:
+            rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+            for key, report in groupby(rows, key=lambda row: row[:-1]):
+                file = report_file(*key)
+                parent, _, name = f"{root}/{file}".rpartition("/")
+                system.create_dir(parent, recursive=True)
+                unfinished = f"{parent}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished, buffer_size=1 << 16) as out:
+                    out.write(header)
+                    for row in report:
+                        out.write(f"{row[-1]}\n".encode())
+                system.move(unfinished, f"{parent}/{name}")
+                yield dict(zip(REPORT_KEYS, key), file=file)
+
+        schema = pa.schema([(name, pa.string()) for name in (*REPORT_KEYS, "file")])
+        for part in batched(reports(), 1000):
+            yield pa.RecordBatch.from_pylist(list(part), schema)
+
+    return lines.select(*REPORT_KEYS, "line").mapInArrow(write, REPORT_LIST_SCHEMA)
+
+
 def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None,
                    tasks: int | None = None) -> str:
     """Write one CSV report per fund, class and instrument; returns the export folder.
@@ -86,23 +148,37 @@ def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None
     spark = matched.sparkSession
     folder = next_version(spark, export_folder(root, run_ts))
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (report_rows(matched, n).sortWithinPartitions(*REPORT_KEYS, "row_number")
-     .write.option("header", True).partitionBy(*REPORT_KEYS).csv(folder))
+    lines = (report_rows(matched, n).sortWithinPartitions(*REPORT_KEYS, "row_number")
+             .select(*REPORT_KEYS, F.to_csv(F.struct(*EXPORT_COLUMNS)).alias("line")))
+    write_report_files(lines, folder).write.parquet(f"{folder}/{REPORT_LIST}")
+    mark_committed(spark, folder)
     return folder
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every exported row read back, with its report keys.
-
-    The report folders sit at a fixed depth (one level per report key), so
-    they are addressed with one wildcard per level: the thousands of matched
-    folders are then listed by a distributed job instead of one recursive
-    walk on the driver. ``basePath`` keeps the keys as columns.
-    """
-    leaves = "/".join("*" for _ in REPORT_KEYS)
-    return (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("basePath", folder)
-            .csv(f"{folder.rstrip('/')}/{leaves}")
-            .select(*REPORT_KEYS, *EXPORT_COLUMNS))
+    """Every exported row read back from the report files, with its report keys."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _file_system(folder)
+        schema = pa.schema([(name, pa.string()) for name in (*REPORT_KEYS, "line")])
+        held, size = [], 0
+        for report in (r for batch in batches for r in batch.to_pylist()):
+            key = [report[name] for name in REPORT_KEYS]
+            with system.open_input_stream(f"{root}/{report['file']}") as file:
+                lines = file.read().decode().splitlines()[1:]
+            held += [(*key, line) for line in lines]
+            size += sum(map(len, lines))
+            if size > _READ_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*held)], schema=schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*held)], schema=schema)
+
+    # The list is small beside the reports it stands for, so it is dealt out by number and not by size.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = (spark.read.schema(REPORT_LIST_SCHEMA).parquet(f"{folder.rstrip('/')}/{REPORT_LIST}").repartition(n, "file")
+             .mapInArrow(read, "fund string, report_class string, instrument_id string, line string"))
+    return (lines.withColumn("_r", F.from_csv("line", EXPORT_SCHEMA))
+            .select(*REPORT_KEYS, *(F.col(f"_r.{c}").alias(c) for c in EXPORT_COLUMNS)))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -133,6 +133,23 @@ def test_report_export_round_trip(spark, tables, store):
     assert reports.report_rows(matched, 8).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_many_reports_are_read_in_few_tasks(spark, store):
+    """Work for each report is done in shared tasks, and keys come back as they were, also those no folder can be named after."""
+    # Made-up positions, one a report.
+    odd = ["a/b", "50%", "x=1", "q'\"s", " ", "", "é", "[c]", "back\\slash"]
+    rows = [("F", "Equities", name, dt.date(2023, 6, 30), 1.5, dt.date(2023, 6, 29), 1.0, 0.5)
+            for name in odd + [f"S{i}" for i in range(400)]]
+    matched = spark.createDataFrame(rows, "fund string, security_type string, instrument_id string, datetime date, "
+                                          "price double, ref_date date, ref_price double, price_diff double")
+    folder = reports.export_reports(matched, store, dt.datetime(2024, 3, 2))
+    back = reports.read_reports(spark, folder)
+    assert back.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(
+        ("F", "Equities", r[2], 1, 1.0, "2023-Jun-29", 1.5, "2023-Jun-30", 0.5) for r in rows)
+    # Each report is a file of its own, which Spark's reader finds by its folder.
+    assert spark.read.option("header", True).csv(folder).groupBy("instrument_id").count().count() == len(rows)
+
+
 def test_changes_build_on_each_other(spark, store):
     """Rows that were inserted survive an update and a deletion of other rows."""
     root = data_dir("sf0.001")
