@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -61,14 +61,18 @@ def reconcilable_positions(funds_report: DataFrame, funds: list[str] | None = No
                     *(c for c in funds_report.columns if c == SOURCE_FILE)))
 
 
-def match_positions(funds_report: DataFrame, month_end: DataFrame, funds: list[str] | None = None) -> DataFrame:
+def match_positions(funds_report: DataFrame, month_end: DataFrame, funds: list[str] | None = None,
+                    by: dict[str, Column] | None = None) -> DataFrame:
     """Positions joined to their month-end quote, with dates kept as dates.
 
+    ``by`` names further columns of ``month_end`` that must equal a value of the position; they are kept.
+
     Columns: id, fund, security_type, security_name, instrument_id, price,
     datetime (position date), year, month, ref_date, ref_price, price_diff.
     """
-    quotes = month_end.select(*MONTH_KEYS, "ref_date", "ref_price")
-    return (reconcilable_positions(funds_report, funds).join(quotes, MONTH_KEYS, "inner")
+    by = by or {}
+    quotes = month_end.select(*MONTH_KEYS, *by, "ref_date", "ref_price")
+    return (reconcilable_positions(funds_report, funds).withColumns(by).join(quotes, [*MONTH_KEYS, *by], "inner")
             .withColumn("price_diff", F.col("price") - F.col("ref_price")))
 
 

@@ -2,7 +2,8 @@
 
 A close takes the position files that landed in one month, stores them, and
 reconciles them with the prices known by the end of that month. Months that
-have not been closed yet are caught up, earliest first. A restatement takes in
+have not been closed yet are caught up together, with the outcome of closing
+them one after the other, earliest first. A restatement takes in
 corrected files for months already stored and shows what they changed.
 
 Both can stop anywhere and be run again: rows are stored all or none and name
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from fundrecon.functions.money import exact
 from fundrecon.operators.positions import dedupe_funds_report
-from fundrecon.operators.quotes import EQUITIES, month_end_prices, read_quotes
-from fundrecon.operators.reconcile import RECONCILED_CLASSES, match_positions, reconciliation_rows
+from fundrecon.operators.quotes import EQUITIES, MONTH_KEYS, month_end_prices, read_quotes
+from fundrecon.operators.reconcile import (RECONCILED_CLASSES, match_positions, reconcilable_positions,
+                                           reconciliation_rows)
 from fundrecon.plans.loading import ingest_landed_files, upsert_landed_files
 from fundrecon.session import checkpointed, list_dir, table_path
 from fundrecon.sources.position_files import classify_files
@@ -43,23 +45,39 @@ def month_end(month: date) -> date:
     return (month.replace(day=28) + timedelta(days=4)).replace(day=1) - timedelta(days=1)
 
 
-def close_month(month: date, lines: DataFrame, fund_list: DataFrame, quotes: DataFrame, warehouse: str) -> None:
-    """Store the files that landed in ``month`` and reconcile them with the quotes received by its end.
+def prices_known_by(quotes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Month-end prices of the ``positions`` as known at the end of each one's ``run_month``.
 
-    The breaks are added to the history under the month's last second, and
+    The quotes are reduced to one pick for each month of receipt before the
+    runs choose among those received in time.
+    """
+    received = month_end_prices(quotes.withColumn("received", F.trunc("received_at", "month")), "received")
+    wanted = reconcilable_positions(positions).withColumn("run_month", landing_month(F.col(SOURCE_FILE))).select(
+        "run_month", *MONTH_KEYS).distinct()
+    in_time = received.join(wanted, MONTH_KEYS).where(F.col("received") <= F.col("run_month"))
+    return month_end_prices(in_time, "run_month")
+
+
+def close_months(months: list[date], lines: DataFrame, fund_list: DataFrame, quotes: DataFrame, warehouse: str) -> None:
+    """Store the files that landed in each of ``months`` and reconcile them with the quotes received by its end.
+
+    The breaks are added to the history under their month's last second, and
     written with their files as the month's close, which marks it as done.
     """
     spark = lines.sparkSession
-    ingest_landed_files(lines.where(landing_month(F.col("file_path")) == F.lit(month)), fund_list, warehouse)
+    ingest_landed_files(lines.where(landing_month(F.col("file_path")).isin(months)), fund_list, warehouse,
+                        landing_month(F.col("file_path")))
     stored = read_warehouse_table(spark, warehouse, "funds_report", with_files=True)
-    known = quotes.where(F.to_date("received_at") <= F.lit(month_end(month)))
-    matched = checkpointed(match_positions(stored.where(landing_month(F.col(SOURCE_FILE)) == F.lit(month)),
-                                           month_end_prices(known)))
-    run_ts = datetime.combine(month_end(month), time(23, 59, 59))
-    append_price_difference(reconciliation_rows(matched, run_ts), warehouse, run_ts)
-    closed = matched.withColumnRenamed(SOURCE_FILE, "file_path").withColumn("run_month", F.lit(month))
+    landed = stored.where(landing_month(F.col(SOURCE_FILE)).isin(months))
+    matched = checkpointed(match_positions(landed, prices_known_by(quotes, landed),
+                                           by={"run_month": landing_month(F.col(SOURCE_FILE))}))
     columns = [c.split()[0] for c in CLOSE_SCHEMA.split(", ")]
-    closed.select(*columns).write.parquet(next_version(spark, table_path(warehouse, f"closes/{month:%Y-%m}")))
+    for month in sorted(months):
+        own = matched.where(F.col("run_month") == F.lit(month))
+        run_ts = datetime.combine(month_end(month), time(23, 59, 59))
+        append_price_difference(reconciliation_rows(own, run_ts), warehouse, run_ts)
+        own.withColumnRenamed(SOURCE_FILE, "file_path").select(*columns).write.parquet(
+            next_version(spark, table_path(warehouse, f"closes/{month:%Y-%m}")))
 
 
 def monthly_close_runs(lines: DataFrame, fund_list: DataFrame, quotes: DataFrame, warehouse: str) -> DataFrame:
@@ -70,11 +88,11 @@ def monthly_close_runs(lines: DataFrame, fund_list: DataFrame, quotes: DataFrame
     """
     spark = lines.sparkSession
     months = [r[0] for r in lines.select(landing_month(F.col("file_path")).alias("m")).where("m is not null")
-              .distinct().orderBy("m").collect()]
+              .distinct().collect()]
     root = table_path(warehouse, "closes")
-    for month in months:
-        if latest_version(spark, f"{root}/{month:%Y-%m}") is None:
-            close_month(month, lines, fund_list, quotes, warehouse)
+    due = [month for month in months if latest_version(spark, f"{root}/{month:%Y-%m}") is None]
+    if due:
+        close_months(due, lines, fund_list, quotes, warehouse)
     newest = [(f"{root}/{name}", latest_version(spark, f"{root}/{name}")) for name in list_dir(spark, root)]
     paths = [f"{path}/{VERSION_PREFIX}{n}" for path, n in newest if n is not None]
     return spark.read.schema(CLOSE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CLOSE_SCHEMA)

@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fundrecon.operators.quotes import conform_quotes, read_quotes
-from fundrecon.plans.closing import landing_month, month_end, run_monthly_close_runs, run_restate_fund_months
+from fundrecon.plans.closing import (landing_month, month_end, monthly_close_runs, run_monthly_close_runs,
+                                     run_restate_fund_months)
 from fundrecon.plans.loading import (ingest_landed_files, reconcile_folder, run_upsert_landed_files, run_warehouse_load_run,
                                      upsert_landed_files)
 from fundrecon.plans.reporting import run_fund_report_run
@@ -147,6 +148,31 @@ def test_closes_use_the_prices_known_by_then(spark, tables):
     assert len(rows) == expected > 0
 
 
+def test_months_are_caught_up_in_one_load_as_if_one_by_one(spark):
+    store = tempfile.mkdtemp(prefix="close-")
+    header = "FINANCIAL TYPE,SYMBOL,SECURITY NAME,SEDOL,PRICE,QUANTITY,REALISED P/L,MARKET VALUE"
+    # Files made up for this test. July's has no rows, so August's two are loaded and September's comes too late.
+    files = {"inbox/2023/07/Alder.2023-06-30.csv": [], "inbox/2023/08/Alder.2023-06-30.csv": ["Equities,AA,A,,10,1,0,10"],
+             "inbox/2023/08/b/Alder.2023-06-30.csv": ["Equities,AA,A,,12,1,0,12"],
+             "inbox/2023/09/Alder.2023-06-30.csv": ["Equities,AA,A,,13,1,0,13"],
+             "inbox/2023/09/Alder.2023-05-31.csv": ["Equities,AA,A,,14,1,0,14"],
+             "inbox/2023/10/Birch.2023-06-30.csv": ["Equities,AA,A,,15,1,0,15"]}
+    lines = spark.createDataFrame([(path, i, line) for path, rows in files.items() for i, line in enumerate([header, *rows])],
+                                  SCHEMAS["position_file_lines"])
+    funds = spark.createDataFrame([(name, dt.date(2020, 1, 1)) for name in ("Alder", "Birch")], SCHEMAS["fund_list"])
+    quotes = conform_quotes(spark.createDataFrame(
+        [("AA", "6/28/2023", 1.0, 1, dt.datetime(2023, 8, 31, 23)), ("AA", "6/29/2023", 2.0, 2, dt.datetime(2023, 9, 1)),
+         ("AA", "5/30/2023", 3.0, 3, dt.datetime(2023, 10, 1))], SCHEMAS["equity_prices"]),
+        spark.createDataFrame([], SCHEMAS["bond_prices"]))
+    for _ in range(2):
+        rows = monthly_close_runs(lines, funds, quotes, store).collect()
+        assert sorted((r.run_month.month, r.price, r.ref_price) for r in rows) == [(8, 10.0, 1.0), (8, 12.0, 1.0), (10, 15.0, 2.0)]
+        assert sorted(r.price for r in read_warehouse_table(spark, store, "funds_report").collect()) == [10.0, 12.0, 14.0, 15.0]
+        assert [tuple(r) for r in spark.read.parquet(f"{store}/quarantine").select("file_path", "reason").collect()] == [
+            ("inbox/2023/09/Alder.2023-06-30.csv", "already_loaded")]
+    assert os.listdir(f"{store}/funds_report/inserts/version=1") == ["version=1"]
+
+
 def test_restating_twice_changes_nothing_more(spark, tables):
     store, run_ts = tempfile.mkdtemp(prefix="restate-"), dt.datetime(2024, 1, 31, 18)
     first = run_restate_fund_months(spark, tables, store, run_ts).toPandas()
