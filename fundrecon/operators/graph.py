@@ -7,6 +7,9 @@ of graphs. Round results are checkpointed to the session's checkpoint folder,
 which cuts the lineage (no plan grows with the round count) and lets a
 round's input survive the loss of an executor.
 
+The joins of the rounds shuffle both sides (``shuffled``): broadcasting a round's nodes would send
+them through the driver, in every round anew and more of them in larger tables.
+
 All algorithms stop on cyclic input: ``peel`` never resolves a node on or
 behind a cycle, ``cycle_nodes`` takes found cycles away, and
 ``shortest_reach`` only expands pairs it has not found.
@@ -22,6 +25,11 @@ from fundrecon.session import checkpointed
 GRAPH = "unit_nbr"
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that is never broadcast."""
+    return df.hint("merge")
+
+
 def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Topological levels: a node whose prerequisites all resolved gets 1 + their highest level.
 
@@ -40,11 +48,11 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None) -
     deps = checkpointed(edges.select(GRAPH, "node", "prereq").distinct())
     indegree = deps.groupBy(*keys).agg(F.count(F.lit(1)).alias("_missing"))
     state = (nodes.select(*keys).distinct()
-             .join(indegree, keys, "left")
+             .join(shuffled(indegree), keys, "left")
              .select(*keys, F.coalesce("_missing", F.lit(0)).alias("_missing"),
                      F.lit(0).alias("_best_level"), F.lit(0.0).alias("_best_finish")))
     if weights is not None:
-        state = state.join(weights.select(*keys, "weight"), keys, "left")
+        state = state.join(shuffled(weights.select(*keys, "weight")), keys, "left")
     else:
         state = state.withColumn("weight", F.lit(0.0))
     state = checkpointed(state.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)))
@@ -62,7 +70,7 @@ def peel(nodes: DataFrame, edges: DataFrame, weights: DataFrame | None = None) -
         # Each edge leaving a newly resolved node lowers its waiting node's count by one.
         # Stacking these decrements under the pending rows and grouping once gives the
         # new state with a single shuffle per round.
-        reached = deps.join(frontier.select(GRAPH, F.col("node").alias("prereq"), "level", "finish"),
+        reached = deps.join(shuffled(frontier.select(GRAPH, F.col("node").alias("prereq"), "level", "finish")),
                             [GRAPH, "prereq"]).select(
             *keys, F.lit(-1).alias("_missing"), F.col("level").alias("_best_level"),
             F.col("finish").alias("_best_finish"), F.lit(0.0).alias("weight"), F.lit(False).alias("_pending"))
@@ -89,7 +97,7 @@ def _largest_before(edges: DataFrame, values: DataFrame) -> DataFrame:
     """
     state = checkpointed(values.select(GRAPH, "node", "value", F.lit(True).alias("grown")))
     while not state.where("grown").isEmpty():
-        sent = (state.where("grown").withColumnRenamed("node", "src").join(edges, [GRAPH, "src"])
+        sent = (state.where("grown").withColumnRenamed("node", "src").join(shuffled(edges), [GRAPH, "src"])
                 .select(GRAPH, F.col("dst").alias("node"), "value", F.lit(None).alias("old")))
         state = checkpointed(
             state.select(GRAPH, "node", "value", F.col("value").alias("old")).unionByName(sent)
@@ -105,8 +113,8 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     while left:
         entered = edges.select(GRAPH, F.col("dst").alias("src")).distinct()
         departed = edges.select(GRAPH, F.col("src").alias("dst")).distinct()
-        edges = checkpointed(edges.join(entered, [GRAPH, "src"], "left_semi")
-                             .join(departed, [GRAPH, "dst"], "left_semi"))
+        edges = checkpointed(edges.join(shuffled(entered), [GRAPH, "src"], "left_semi")
+                             .join(shuffled(departed), [GRAPH, "dst"], "left_semi"))
         before, left = left, edges.count()
         if left == before:
             break
@@ -128,6 +136,7 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
     while not rest.isEmpty():
         nodes = rest.select(GRAPH, F.col("src").alias("node")).distinct()
         colours = _largest_before(rest, nodes.withColumn("value", F.col("node")))
+        colours = shuffled(colours)
         same_colour = (rest.join(colours.select(GRAPH, F.col("node").alias("src"), F.col("value").alias("colour")),
                                  [GRAPH, "src"])
                        .join(colours.select(GRAPH, F.col("node").alias("dst"), F.col("value").alias("colour")),
@@ -139,8 +148,8 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
         several = members.groupBy(GRAPH, "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         found = found.unionByName(members.join(several, [GRAPH, "value"], "left_semi").select(GRAPH, "node"))
         rest = _without_dead_ends(
-            rest.join(members.select(GRAPH, F.col("node").alias("src")), [GRAPH, "src"], "left_anti")
-            .join(members.select(GRAPH, F.col("node").alias("dst")), [GRAPH, "dst"], "left_anti"))
+            rest.join(shuffled(members.select(GRAPH, F.col("node").alias("src"))), [GRAPH, "src"], "left_anti")
+            .join(shuffled(members.select(GRAPH, F.col("node").alias("dst"))), [GRAPH, "dst"], "left_anti"))
     return found.distinct()
 
 
@@ -158,13 +167,13 @@ def shortest_reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     distance = 0
     while not frontier.isEmpty():
         distance += 1
-        nxt = (frontier.join(steps.withColumnRenamed("src", "node"), [GRAPH, "node"])
+        nxt = (frontier.join(shuffled(steps.withColumnRenamed("src", "node")), [GRAPH, "node"])
                .select(GRAPH, "origin", F.col("dst").alias("node")).distinct())
         if parts:
             seen = parts[0].select(GRAPH, "origin", "node")
             for part in parts[1:]:
                 seen = seen.unionByName(part.select(GRAPH, "origin", "node"))
-            nxt = nxt.join(seen, [GRAPH, "origin", "node"], "left_anti")
+            nxt = nxt.join(shuffled(seen), [GRAPH, "origin", "node"], "left_anti")
         nxt = checkpointed(nxt.withColumn("distance", F.lit(distance)))
         parts.append(nxt)
         frontier = nxt.select(GRAPH, "origin", "node")

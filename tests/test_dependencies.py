@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from fundrecon.operators import dependencies as dep
-from fundrecon.operators.graph import cycle_nodes
+from fundrecon.operators.graph import cycle_nodes, peel
 from fundrecon.operators.ordinal import with_ordinal_within
 from fundrecon.sources.tables import read_table
 from tests import graph_reference as ref
@@ -132,6 +132,21 @@ def test_cycles_that_touch(spark):
     assert cycle_nodes(edges.where("src < dst")).isEmpty() and cycle_nodes(edges.limit(0)).isEmpty()
 
 
+def test_rounds_broadcast_nothing(spark):
+    # Made-up rules: a chain, a step that waits for it, and a cycle. No table is small enough to be broadcast here.
+    edges = spark.createDataFrame([(1, step, wait) for step, wait in [(2, 1), (3, 2), (4, 1), (5, 6), (6, 5), (7, 5)]],
+                                  "unit_nbr int, node int, prereq int")
+    nodes = spark.createDataFrame([(1, i) for i in range(1, 8)], "unit_nbr int, node int")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        levels = peel(nodes, edges)
+        cyclic = cycle_nodes(edges.withColumnsRenamed({"node": "src", "prereq": "dst"}))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted((r.node, r.level) for r in levels.collect()) == [(1, 1), (2, 2), (3, 3), (4, 2)]
+    assert sorted(r.node for r in cyclic.collect()) == [5, 6]
+
+
 def test_numbers_within_large_groups(spark):
     """One group holds most rows, so that it spans several ranges; null is a group too."""
     rows = [(None if i % 11 == 0 else 1 if i % 7 else i % 5, i * 37 % 1000, i) for i in range(3000)]
