@@ -122,6 +122,15 @@ def upsert_landed_files(lines: DataFrame, fund_list: DataFrame, warehouse: str)
     write_new_version(upsert_position_files(lines, fund_list, stored), warehouse, "funds_report")
 
 
+def rows_not_from(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Stored positions that came from none of the ``files`` (column ``source_file``).
+
+    Those that came from no file at all stay out of the join, which would bring them together in one task.
+    """
+    named = F.col(SOURCE_FILE).isNotNull()
+    return stored.where(named).join(files, SOURCE_FILE, "left_anti").unionByName(stored.where(~named))
+
+
 def store_streamed_positions(spark: SparkSession, output: str, warehouse: str) -> int:
     """Bring ``funds_report`` up to what the stream with this ``output`` has accepted; returns the rows written.
 
@@ -140,7 +149,7 @@ def store_streamed_positions(spark: SparkSession, output: str, warehouse: str) -
     stored = read_warehouse_table(spark, warehouse, "funds_report", with_files=True)
     files = accepted.select(F.col("file_path").alias(SOURCE_FILE))
     if not stored.join(files, SOURCE_FILE, "left_semi").isEmpty():
-        write_new_version(stored.join(files, SOURCE_FILE, "left_anti").unionByName(fresh), warehouse, "funds_report")
+        write_new_version(rows_not_from(stored, files).unionByName(fresh), warehouse, "funds_report")
     elif not fresh.isEmpty():
         append_rows(fresh, warehouse, "funds_report")
     accepted.write.mode("append").parquet(log)
@@ -156,7 +165,7 @@ def load_streamed_lines(spark: SparkSession, lines_dir: str, fund_list: DataFram
     stream, so a file whose last lines arrive after a restart is still completed.
     """
     own = read_file_verdicts(spark, output).select(F.col("file_path").alias(SOURCE_FILE))
-    others = read_warehouse_table(spark, warehouse, "funds_report", with_files=True).join(own, SOURCE_FILE, "left_anti")
+    others = rows_not_from(read_warehouse_table(spark, warehouse, "funds_report", with_files=True), own)
     start_position_ingest(spark, lines_dir, fund_list, others, output, checkpoint,
                           max_files_per_trigger=max_files_per_trigger).awaitTermination()
     return store_streamed_positions(spark, output, warehouse)

@@ -115,6 +115,22 @@ def test_streamed_positions_are_stored_once(spark, tables, duck_cache):
     assert {r[0] for r in rejected} <= quarantined
 
 
+def test_positions_without_a_file_stay_spread(spark):
+    """They all have the same empty join key, and are most of a table that was not loaded from files."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    stored = spark.range(0, 1000, 1, 8).select("id", F.when(F.col("id") % 100 == 0, F.col("id").cast("string")).alias("source_file"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        left = loading.rows_not_from(stored, spark.createDataFrame([("100",), ("200",)], "source_file string"))
+        sizes = [r["count"] for r in left.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 998 and max(sizes) < 200
+
+
 def test_replayed_batch_replaces_what_a_stopped_attempt_left(spark):
     root = tempfile.mkdtemp(prefix="stream-replay-")
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
