@@ -122,7 +122,7 @@ def test_global_ordinal_matches_sort(spark):
 def test_ordinal_within_matches_window(spark):
     rng = np.random.default_rng(2)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 300), "b": rng.integers(0, 5, 300), "v": np.arange(300)})
-    got = with_ordinal_within(spark.createDataFrame(pdf), ["g"], "b", ["v"], "n").toPandas()
+    got = with_ordinal_within(spark.createDataFrame(pdf), ["g"], ["b", "v"], "n").toPandas()
     pdf["n"] = pdf.sort_values(["b", "v"]).groupby("g").cumcount() + 1
     merged = got.merge(pdf, on=["g", "b", "v"], suffixes=("", "_want"))
     assert len(merged) == 300 and (merged["n"] == merged["n_want"]).all()
