@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundrecon.operators.graph import cycle_nodes, peel, shortest_reach
+from fundrecon.operators.graph import cycle_nodes, peel, shortest_reach, shuffled
 from fundrecon.session import checkpointed
 from fundrecon.operators.ordinal import with_ordinal_within
 from fundrecon.sources.tables import read_table
@@ -98,37 +98,42 @@ def step_levels(dependency_rule: DataFrame) -> DataFrame:
 
 def _on_cycle(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``unit_nbr, node`` of the given nodes that reach themselves through edges among them."""
-    inner = (edges.join(nodes.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_semi")
-             .join(nodes, [UNIT, "node"], "left_semi"))
+    inner = (edges.join(shuffled(nodes.withColumnRenamed("node", "prereq")), [UNIT, "prereq"], "left_semi")
+             .join(shuffled(nodes), [UNIT, "node"], "left_semi"))
     return cycle_nodes(inner.select(UNIT, F.col("node").alias("src"), F.col("prereq").alias("dst")))
 
 
+def _marked(steps: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """``steps`` plus a column ``name``: true for those among the (distinct) ``nodes``, else null."""
+    return steps.join(shuffled(nodes.select(UNIT, "node", F.lit(True).alias(name))), [UNIT, "node"], "left")
+
+
 def invalid_dependencies(dependency_rule: DataFrame, prog_name: DataFrame) -> DataFrame:
     """Steps that would stop the scheduler, with the reason.
 
     'unnamed': no program name. For steps without a level, exactly one of
     'unknown_prerequisite' (waits directly for a value that is no step of its
     unit), 'cycle' (reaches itself through waits) or 'blocked'.
+
+    What is known of a step is marked on its row by shuffled joins, so no list
+    of steps passes through the driver.
     """
     steps = checkpointed(steps_of(dependency_rule))
     edges = checkpointed(waits(dependency_rule))
     names = prog_name.select(UNIT, F.col("step_seq_id").alias("node")).distinct()
-    unnamed = steps.join(names, [UNIT, "node"], "left_anti").withColumn("reason", F.lit("unnamed"))
-
-    levelled = peel(steps, edges).select(UNIT, "node")
-    stuck = checkpointed(steps.join(levelled, [UNIT, "node"], "left_anti"))
-    unknown = (edges.join(steps.withColumnRenamed("node", "prereq"), [UNIT, "prereq"], "left_anti")
+    unknown = (edges.join(shuffled(steps.withColumnRenamed("node", "prereq")), [UNIT, "prereq"], "left_anti")
                .select(UNIT, "node").distinct())
-    stuck_unknown = stuck.join(unknown, [UNIT, "node"], "left_semi")
-    others = stuck.join(unknown, [UNIT, "node"], "left_anti")
+    marked = _marked(_marked(steps, names, "named"), unknown, "waits_for_unknown")
+    marked = checkpointed(_marked(marked, peel(steps, edges), "levelled"))
     # A cycle may run through a step that also waits for an unknown one.
-    cyclic = _on_cycle(stuck, edges).join(others, [UNIT, "node"], "left_semi")
-    labelled = (stuck_unknown.withColumn("reason", F.lit("unknown_prerequisite"))
-                .unionByName(cyclic.withColumn("reason", F.lit("cycle")))
-                .unionByName(others.join(cyclic, [UNIT, "node"], "left_anti")
-                             .withColumn("reason", F.lit("blocked"))))
-    return (unnamed.unionByName(labelled)
-            .select(UNIT, F.col("node").alias("step_seq_id"), "reason"))
+    cyclic = _on_cycle(marked.where(F.col("levelled").isNull()).select(UNIT, "node"), edges)
+    unnamed = F.when(F.col("named").isNull(), "unnamed")
+    stuck = F.when(F.col("levelled").isNull(),
+                   F.when(F.col("waits_for_unknown"), "unknown_prerequisite")
+                   .when(F.col("on_cycle"), "cycle").otherwise("blocked"))
+    return (_marked(marked, cyclic, "on_cycle")
+            .select(UNIT, F.col("node").alias("step_seq_id"),
+                    F.explode(F.array_compact(F.array(unnamed, stuck))).alias("reason")))
 
 
 def transitive_prerequisites(dependency_rule: DataFrame) -> DataFrame:

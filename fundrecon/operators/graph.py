@@ -146,7 +146,7 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
             GRAPH, "node", (F.col("value") == F.col("node")).cast("int").alias("value"))).where("value = 1")
         members = checkpointed(leads_back.select(GRAPH, "node").join(colours, [GRAPH, "node"]))
         several = members.groupBy(GRAPH, "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        found = found.unionByName(members.join(several, [GRAPH, "value"], "left_semi").select(GRAPH, "node"))
+        found = found.unionByName(members.join(shuffled(several), [GRAPH, "value"], "left_semi").select(GRAPH, "node"))
         rest = _without_dead_ends(
             rest.join(shuffled(members.select(GRAPH, F.col("node").alias("src"))), [GRAPH, "src"], "left_anti")
             .join(shuffled(members.select(GRAPH, F.col("node").alias("dst"))), [GRAPH, "dst"], "left_anti"))

@@ -147,6 +147,17 @@ def test_rounds_broadcast_nothing(spark):
     assert sorted(r.node for r in cyclic.collect()) == [5, 6]
 
 
+def test_reasons_broadcast_nothing(small, spark):
+    rules, names, _ = small
+    expected = ref.invalid_dependencies(_rules_rows(rules), _named(names))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = dep.invalid_dependencies(rules, names).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_numbers_within_large_groups(spark):
     """One group holds most rows, so that it spans several ranges; null is a group too."""
     rows = [(None if i % 11 == 0 else 1 if i % 7 else i % 5, i * 37 % 1000, i) for i in range(3000)]
