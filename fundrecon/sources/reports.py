@@ -38,9 +38,9 @@ REPORT_KEYS = ["fund", "report_class", "instrument_id"]
 EXPORT_COLUMNS = ["row_number", "ref_price", "ref_datetime", "price", "datetime", "price_diff"]
 EXPORT_SCHEMA = ("row_number int, ref_price double, ref_datetime string, price double, datetime string, "
                  "price_diff double")
-#: The export's list of reports: their keys, and each one's file below the export folder.
+#: The export's list of reports: their keys, each one's file below the export folder, and its number of rows.
 REPORT_LIST = "_reports"
-REPORT_LIST_SCHEMA = "fund string, report_class string, instrument_id string, file string"
+REPORT_LIST_SCHEMA = "fund string, report_class string, instrument_id string, file string, rows bigint"
 #: Characters that cannot stand in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _READ_BYTES = 1 << 20
@@ -122,14 +122,15 @@ def write_report_files(lines: DataFrame, folder: str) -> DataFrame:
                 parent, _, name = f"{root}/{file}".rpartition("/")
                 system.create_dir(parent, recursive=True)
                 unfinished = f"{parent}/.{uuid.uuid4().hex}"
+                n = 0
                 with system.open_output_stream(unfinished, buffer_size=1 << 16) as out:
                     out.write(header)
-                    for row in report:
+                    for n, row in enumerate(report, start=1):
                         out.write(f"{row[-1]}\n".encode())
                 system.move(unfinished, f"{parent}/{name}")
-                yield dict(zip(REPORT_KEYS, key), file=file)
+                yield dict(zip(REPORT_KEYS, key), file=file, rows=n)
 
-        schema = pa.schema([(name, pa.string()) for name in (*REPORT_KEYS, "file")])
+        schema = pa.schema([*((name, pa.string()) for name in (*REPORT_KEYS, "file")), ("rows", pa.int64())])
         for part in batched(reports(), 1000):
             yield pa.RecordBatch.from_pylist(list(part), schema)
 
@@ -155,6 +156,12 @@ def export_reports(matched: DataFrame, root: str, run_ts: datetime | None = None
     return folder
 
 
+def exported_rows(spark: SparkSession, folder: str) -> int:
+    """The number of rows in all reports of an export, from its list of reports."""
+    reports = spark.read.schema(REPORT_LIST_SCHEMA).parquet(f"{folder.rstrip('/')}/{REPORT_LIST}")
+    return reports.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported row read back from the report files, with its report keys."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from fundrecon.plans.closing import (landing_month, month_end, monthly_close_run
                                      run_restate_fund_months)
 from fundrecon.plans.loading import (ingest_landed_files, reconcile_folder, run_upsert_landed_files, run_warehouse_load_run,
                                      upsert_landed_files)
+from fundrecon.plans import reporting
 from fundrecon.plans.reporting import run_fund_report_run
 from fundrecon.plans.upkeep import run_maintain_positions_table
 from fundrecon.sources.landing import read_landed_files
@@ -52,6 +54,32 @@ def test_reporting_run(spark, tables):
     assert read_warehouse_table(spark, store, "price_difference").count() == out["reports"][1]
 
 
+def test_reporting_run_writes_its_outputs_at_the_same_time(spark, monkeypatch):
+    positions = spark.createDataFrame(
+        [(1, "F", "Equities", "A", "Name", 2.0, 1.0, dt.date(2023, 5, 31))],
+        "id long, fund string, financial_type string, symbol string, security_name string, price double, "
+        "realised_pl double, datetime date")
+    quotes = spark.createDataFrame([("Equities", "A", dt.date(2023, 5, 30), 1.5, 1)],
+                                   "security_type string, instrument_id string, ref_date date, ref_price double, "
+                                   "quote_id long")
+    stored, export, append = threading.Event(), reporting.export_reports, reporting.append_price_difference
+
+    def export_after_history(*args):
+        assert stored.wait(120), "the history waits for the reports"
+        return export(*args)
+
+    def append_and_tell(*args):
+        rows = append(*args)
+        stored.set()
+        return rows
+
+    monkeypatch.setattr(reporting, "export_reports", export_after_history)
+    monkeypatch.setattr(reporting, "append_price_difference", append_and_tell)
+    out = _summary(reporting.fund_report_run(spark, positions, quotes, tempfile.mkdtemp(prefix="report-"),
+                                             dt.datetime(2024, 2, 29), write_history=True))
+    assert out["reports"][1] == out["price_difference"][1] == 1
+
+
 def test_upkeep_inserts_tidies_and_deduplicates(spark, tables):
     store = tempfile.mkdtemp(prefix="upkeep-")
     lines, funds, before = (read_table(spark, tables, t) for t in ("position_file_lines", "fund_list", "funds_report"))

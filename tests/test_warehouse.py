@@ -117,6 +117,7 @@ def test_report_export_round_trip(spark, tables, store):
     key = ["fund", "report_class", "instrument_id", "ref_price", "ref_datetime", "price", "datetime",
            "price_diff"]
     assert _rows(back.select(*key)) == _rows(expected.select(*key))
+    assert reports.exported_rows(spark, folder) == matched.count()
     # Within a report, row numbers run 1..n and follow the position dates.
     per = back.withColumn("_d", F.to_date("datetime", "yyyy-MMM-dd")).collect()
     groups = {}
