@@ -36,7 +36,8 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.LongType())])
     rows = spark.read.schema(full).parquet(root)
     last = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return rows.join(last, [BATCH, ATTEMPT], "left_semi").select(*schema.fieldNames(), BATCH)
+    # One short row per batch is broadcast: a shuffle would bring all rows of a batch into one task.
+    return rows.join(F.broadcast(last), [BATCH, ATTEMPT], "left_semi").select(*schema.fieldNames(), BATCH)
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from fundrecon.sources.tables import read_table
 from fundrecon.sources.warehouse import read_warehouse_table, stored_positions
 from fundrecon.streaming.breaks import read_price_breaks, start_price_breaks
 from fundrecon.streaming.ingest import read_file_verdicts, read_ingested_rows, start_position_ingest
-from fundrecon.streaming.latest import read_latest, write_batch
+from fundrecon.streaming.latest import read_batches, read_latest, write_batch
 from fundrecon.streaming.month_end import read_month_end_prices, start_month_end_prices
 from tests.compare import assert_same_rows
 
@@ -140,3 +140,22 @@ def test_replayed_batch_replaces_what_a_stopped_attempt_left(spark):
     for _ in range(2):
         write_batch(batch, root, 0)
         assert sorted(map(tuple, read_latest(spark, root, batch.schema, ["k"]).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_rows_of_one_batch_stay_spread(spark):
+    """A stream has few batches, so a task that reads a whole one reads a large share of the output."""
+    root = tempfile.mkdtemp(prefix="stream-spread-")
+    batch = spark.range(0, 8000, 1, 8)
+    write_batch(batch, root, 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "16k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = read_batches(spark, root, batch.schema)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 8000 and max(sizes) <= 1000
